@@ -22,10 +22,10 @@ _PC = r"([A-Za-z0-9]+)_([A-Za-z0-9]+)__?CONT_"
 DRIVE_RE = "^" + _PC + _TS
 SEGMENT_BODY = _PC + _TS + "-" + _TS
 SEGMENT_RE = "^" + SEGMENT_BODY + "$"
-SENSOR_RE = "^(" + _PC.replace("(", "(?:") + "[0-9]{8}T[0-9]{6}-[0-9]{8}T[0-9]{6})_([A-Z]{2,4})$"
-VERSION_RE = (
-    "^((?:" + _PC.replace("(", "(?:") + "[0-9]{8}T[0-9]{6}-[0-9]{8}T[0-9]{6})_[A-Z]{2,4})_([0-9]{4})$"
-)
+# groups: 1 segment id, 2 project, 3 car, 4 start, 5 end, 6 sensor type
+SENSOR_RE = "^(" + SEGMENT_BODY + ")_([A-Z]{2,4})$"
+# groups: 1 sensor id, 2 segment id, 3 project, 4 car, 5 start, 6 end, 7 sensor type, 8 version
+VERSION_RE = "^((" + SEGMENT_BODY + ")_([A-Z]{2,4}))_([0-9]{4})$"
 
 
 def parse_ts(text: Column) -> Column:
@@ -63,6 +63,40 @@ def segment_parts(stem: Column) -> dict[str, Column]:
     }
 
 
+def sensor_parts(stem: Column) -> dict[str, Column]:
+    """Parts of a sensor id ``{segment}_{TYPE}``; both segment times must be real."""
+    start = parse_ts(_group(stem, SENSOR_RE, 4))
+    end = parse_ts(_group(stem, SENSOR_RE, 5))
+    ok = stem.rlike(SENSOR_RE) & start.isNotNull() & end.isNotNull()
+    return {
+        "valid": F.coalesce(ok, F.lit(False)),
+        "segment_id": F.when(ok, F.regexp_extract(stem, SENSOR_RE, 1)),
+        "project": F.when(ok, F.regexp_extract(stem, SENSOR_RE, 2)),
+        "car": F.when(ok, F.regexp_extract(stem, SENSOR_RE, 3)),
+        "start": F.when(ok, start),
+        "end": F.when(ok, end),
+        "sensor_type": F.when(ok, F.regexp_extract(stem, SENSOR_RE, 6)),
+    }
+
+
+def version_parts(stem: Column) -> dict[str, Column]:
+    """Parts of a sensor version id ``{sensor}_{NNNN}``; both segment times must be real."""
+    start = parse_ts(_group(stem, VERSION_RE, 5))
+    end = parse_ts(_group(stem, VERSION_RE, 6))
+    ok = stem.rlike(VERSION_RE) & start.isNotNull() & end.isNotNull()
+    return {
+        "valid": F.coalesce(ok, F.lit(False)),
+        "sensor_id": F.when(ok, F.regexp_extract(stem, VERSION_RE, 1)),
+        "segment_id": F.when(ok, F.regexp_extract(stem, VERSION_RE, 2)),
+        "project": F.when(ok, F.regexp_extract(stem, VERSION_RE, 3)),
+        "car": F.when(ok, F.regexp_extract(stem, VERSION_RE, 4)),
+        "start": F.when(ok, start),
+        "end": F.when(ok, end),
+        "sensor_type": F.when(ok, F.regexp_extract(stem, VERSION_RE, 7)),
+        "version": F.when(ok, F.regexp_extract(stem, VERSION_RE, 8)),
+    }
+
+
 def stem_of(name: Column) -> Column:
     """File name without its last extension (names without a dot are kept whole)."""
     return F.when(name.contains("."), F.regexp_replace(name, r"\.[^.]*$", "")).otherwise(name)
