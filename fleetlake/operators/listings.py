@@ -87,13 +87,15 @@ def folder_stats(folders: DataFrame, path_col: str, entries: DataFrame, prefix:
 def leaf_files(entries: DataFrame, root: str) -> DataFrame:
     """Files under ``root`` whose directory has no subdirectory.
 
-    A directory has a subdirectory when a directory entry names it as parent, or when any
-    entry's parent lies directly below it (a subdirectory seen only through its contents).
+    A directory has a subdirectory when a directory entry names it as parent, or when
+    some entry lies deeper below it (a subdirectory seen only through its contents).
+    Only distinct parent paths, not entries, are exploded into their ancestors.
     """
     e = distinct_entries(entries).filter(
         (F.col("parent") == root) | F.col("parent").startswith(root.rstrip("/") + "/"))
-    with_subdir = e.filter(F.col("is_dir")).select(F.col("parent").alias("p")).unionByName(
-        e.select(dirname(F.col("parent")).alias("p"))).distinct()
+    parents = e.select("parent").distinct()
+    deeper = parents.select(F.explode(ancestors(dirname(F.col("parent")))).alias("p"))
+    with_subdir = e.filter(F.col("is_dir")).select(F.col("parent").alias("p")).unionByName(deeper).distinct()
     files = e.filter(~F.col("is_dir")).select("parent", "name", "size")
     return files.join(with_subdir, files.parent == with_subdir.p, "left_anti")
 
