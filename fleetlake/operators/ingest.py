@@ -116,9 +116,12 @@ def verify(folders: DataFrame, entries: DataFrame, catalogue: DataFrame) -> Data
     f = f.join(cat, "drive_id", "left").withColumn("catalogued", F.coalesce("catalogued", F.lit(False)))
     f = folder_stats(f, "source_path", entries, "source")
     f = folder_stats(f, "target_path", entries, "target")
-    e = distinct_entries(entries).select("parent", "name")
-    src_names = f.select("root", "drive_id", "target_path", F.col("source_path").alias("parent")).join(e, "parent")
-    at_target = e.select(F.col("parent").alias("target_path"), "name", F.lit(True).alias("_there"))
+    src_dirs = f.select(F.col("source_path").alias("parent")).distinct()
+    tgt_dirs = f.select(F.col("target_path").alias("parent")).filter(F.col("parent").isNotNull()).distinct()
+    src_e = entries.join(src_dirs, "parent", "left_semi").select("parent", "name").distinct()
+    tgt_e = entries.join(tgt_dirs, "parent", "left_semi").select("parent", "name").distinct()
+    src_names = f.select("root", "drive_id", "target_path", F.col("source_path").alias("parent")).join(src_e, "parent")
+    at_target = tgt_e.select(F.col("parent").alias("target_path"), "name", F.lit(True).alias("_there"))
     missing = src_names.join(at_target, ["target_path", "name"], "left").groupBy("root", "drive_id").agg(
         F.count(F.when(F.col("_there").isNull(), 1)).alias("missing_count"))
     out = f.join(missing, ["root", "drive_id"], "left").withColumn(

@@ -70,9 +70,12 @@ def folder_stats(folders: DataFrame, path_col: str, entries: DataFrame, prefix:
     """Non-recursive size and count of the entries directly in each folder of ``folders``.
 
     Adds ``{prefix}_size`` and ``{prefix}_count`` (0 when the folder has no entries) and
-    ``{prefix}_listed`` (whether any entry sits in it).
+    ``{prefix}_listed`` (whether any entry sits in it). Entries are first cut to those
+    directly inside a wanted folder (a semi join, broadcast by AQE when the folder set is
+    measured small), so only they are de-duplicated and aggregated.
     """
-    e = distinct_entries(entries)
+    wanted = folders.select(F.col(path_col).alias("parent")).filter(F.col("parent").isNotNull()).distinct()
+    e = distinct_entries(entries.join(wanted, "parent", "left_semi"))
     counted = F.lit(1) if count_dirs else F.when(~F.col("is_dir"), 1)
     per_dir = e.groupBy(F.col("parent").alias(path_col)).agg(
         F.coalesce(F.sum(F.when(~F.col("is_dir"), F.col("size"))), F.lit(0)).cast("bigint").alias(f"{prefix}_size"),
@@ -150,8 +153,9 @@ def fingerprint(folders: DataFrame, path_col: str, entries: DataFrame) -> DataFr
     The name list of one folder is gathered in one task; a folder is one recording
     session's directory, whose entries are bounded by the session length.
     """
-    e = distinct_entries(entries)
-    per = e.join(folders.select(F.col(path_col).alias("parent")).distinct(), "parent", "left_semi").groupBy(
+    wanted = folders.select(F.col(path_col).alias("parent")).filter(F.col("parent").isNotNull()).distinct()
+    e = distinct_entries(entries.join(wanted, "parent", "left_semi"))
+    per = e.groupBy(
         F.col("parent").alias(path_col)).agg(
         F.coalesce(F.sum(F.when(~F.col("is_dir"), F.col("size"))), F.lit(0)).cast("bigint").alias("size"),
         F.count(F.lit(1)).cast("bigint").alias("count"),
@@ -171,20 +175,28 @@ def recursive_sizes(folders: DataFrame, path_col: str, entries: DataFrame, out:
     e = distinct_entries(entries).filter(~F.col("is_dir"))
     per_dir = e.groupBy("parent").agg(F.sum("size").alias("_bytes"))
     up = per_dir.select(F.explode(ancestors(F.col("parent"))).alias(path_col), "_bytes")
-    wanted = folders.select(path_col).distinct()
+    wanted = folders.select(path_col).filter(F.col(path_col).isNotNull()).distinct()
     sums = up.join(wanted, path_col, "left_semi").groupBy(path_col).agg(F.sum("_bytes").alias(out))
     return folders.join(sums, path_col, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
 
 
-def entries_below(folders: DataFrame, path_col: str, entries: DataFrame) -> DataFrame:
-    """Entries at or below each folder with their path relative to it.
+def folder_of_directories(folders: DataFrame, path_col: str, entries: DataFrame) -> DataFrame:
+    """``(parent, folder columns...)``: every listed directory at or below each folder.
 
-    Each distinct entry's parent is exploded into its ancestors and equi-joined to the
-    folder paths; ``rel_path`` is the entry path with the folder prefix removed.
+    Only distinct directories (not entries) are exploded into their ancestors before the
+    equi-join on the folder path, so the explode grows with the number of directories.
     """
-    e = distinct_entries(entries).select("parent", "name", "is_dir", "size", "digest")
-    up = e.select("*", F.explode(ancestors(F.col("parent"))).alias("_folder"))
-    j = up.join(folders.withColumnRenamed(path_col, "_folder"), "_folder")
+    dirs = entries.select("parent").distinct()
+    up = dirs.select("parent", F.explode(ancestors(F.col("parent"))).alias("_folder"))
+    return up.join(folders.withColumnRenamed(path_col, "_folder"), "_folder")
+
+
+def entries_below(folders: DataFrame, path_col: str, entries: DataFrame) -> DataFrame:
+    """Entries at or below each folder with their path relative to it (``rel_path``)."""
+    where = folder_of_directories(folders, path_col, entries)
+    e = distinct_entries(entries.join(where.select("parent").distinct(), "parent", "left_semi")).select(
+        "parent", "name", "is_dir", "size", "digest")
+    j = e.join(where, "parent")
     return j.withColumn("rel_path", F.expr("substring(concat(parent, '/', name), length(_folder) + 2)"))
 
 

@@ -70,7 +70,7 @@ def copy_progress(spark: SparkSession, base: str) -> DataFrame:
     e = _entries(spark, base)
     d = _drives(spark, base).select("drive_id", "source_path", "target_path")
     src = L.recursive_sizes(d, "source_path", e, "_src")
-    listed = L.distinct_entries(e).select(F.explode(ancestors(F.col("parent"))).alias("source_path")).distinct()
+    listed = e.select("parent").distinct().select(F.explode(ancestors(F.col("parent"))).alias("source_path")).distinct()
     src = src.join(listed, "source_path", "left_semi")
     both = L.recursive_sizes(src, "target_path", e, "_tgt")
     src_mb = (F.col("_src") / F.lit(L.MIB)).cast("double")
@@ -82,12 +82,10 @@ def copy_progress(spark: SparkSession, base: str) -> DataFrame:
 def diff_trees(spark: SparkSession, base: str) -> DataFrame:
     """Source folder against target for every catalogued drive with both listed."""
     e = _entries(spark, base)
-    parents = L.distinct_entries(e).select("parent")
+    listed = e.select("parent").distinct().select(F.explode(ancestors(F.col("parent"))).alias("_dir")).distinct()
     d = _drives(spark, base).select("drive_id", "source_path", "target_path")
-    has_src = d.join(parents.select(F.explode(ancestors(F.col("parent"))).alias("source_path")).distinct(),
-                     "source_path", "left_semi")
-    pairs = has_src.join(parents.select(F.explode(ancestors(F.col("parent"))).alias("target_path")).distinct(),
-                         "target_path", "left_semi")
+    has_src = d.join(listed.withColumnRenamed("_dir", "source_path"), "source_path", "left_semi")
+    pairs = has_src.join(listed.withColumnRenamed("_dir", "target_path"), "target_path", "left_semi")
     return L.diff_trees(pairs, e)
 
 
