@@ -336,3 +336,50 @@ def resolve_ports(events: DataFrame, rules: DataFrame | None = None) -> DataFram
     slot = F.coalesce(mapped, F.when(F.col("usb"), F.lit("Unknown")).otherwise(F.col("port_key")))
     return d.select("reader_id", "device_path", F.when(F.col("usb"), "usb").otherwise("cartridge").alias("kind"),
                     "port_key", slot.alias("slot"))
+
+
+def upload_runs(events: DataFrame) -> DataFrame:
+    """One row per copy run of a reader: a ``copy_start`` and the next ``copy_done`` or
+    ``copy_failed`` of the same reader in ``seq`` order (null stop while still copying).
+
+    The pairing is a ``lead`` over each reader's copy events, a sort per reader that
+    spills rather than gathers; a reader's copy events number a few per cartridge.
+    """
+    c = events.filter(F.col("action").isin("copy_start", "copy_done", "copy_failed")).select(
+        "reader_id", "seq", "ts", "action")
+    w = Window.partitionBy("reader_id").orderBy("seq")
+    nxt = c.withColumn("_next", F.lead(F.struct("action", "ts")).over(w))
+    starts = nxt.filter(F.col("action") == "copy_start")
+    ended = F.col("_next.action").isin("copy_done", "copy_failed")
+    return starts.select("reader_id", F.col("seq").alias("start_seq"), F.col("ts").alias("start"),
+                         F.when(ended, F.col("_next.ts")).alias("stop"),
+                         F.when(ended, F.regexp_replace(F.col("_next.action"), "^copy_", "")).alias("outcome"))
+
+
+def upload_ledger(runs: DataFrame, readers: DataFrame, cartridges: DataFrame) -> DataFrame:
+    """One ledger record per upload: start, stop, station, port, serial and megabytes.
+
+    The cartridge of a run is the one in the reader's station and device whose row was
+    next updated at or after the run stopped; it is found by an as-of fill over one
+    ordered union of runs and cartridge rows per slot. Megabytes come from the
+    cartridge's usage in GB (unknown usage gives null). ``record`` is the ledger line
+    ``start:stop:station:port:serial:size_mb`` with times as ``yyyyMMdd-HHmm``.
+    """
+    r = runs.join(readers.select("reader_id", F.col("hostname").alias("station"), "port", "device"), "reader_id")
+    slot = ["station", "device"]
+    u = r.select(*slot, F.coalesce("stop", "start").alias("_t"), F.lit(0).alias("_k"), "start_seq",
+                 F.lit(None).cast("string").alias("_serial"), F.lit(None).cast("double").alias("_usage"))
+    c = cartridges.select(F.col("ingest_station").alias("station"), "device", F.col("updated_at").alias("_t"),
+                          F.lit(1).alias("_k"), F.lit(None).cast("long").alias("start_seq"),
+                          F.col("cartridge_id").alias("_serial"), F.col("usage").alias("_usage"))
+    w = Window.partitionBy(*slot).orderBy("_t", "_k").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    nxt = F.first(F.when(F.col("_k") == 1, F.struct("_serial", "_usage")), ignorenulls=True).over(w)
+    found = u.unionByName(c).withColumn("_c", nxt).filter(F.col("_k") == 0).select(
+        "start_seq", F.col("_c._serial").alias("serial"), F.col("_c._usage").alias("_usage"))
+    out = r.join(found, "start_seq", "left")
+    mb = F.when(F.col("_usage") >= 0, F.round(F.col("_usage") * 1024).cast("bigint"))
+    fmt = "yyyyMMdd-HHmm"
+    record = F.concat_ws(":", F.date_format("start", fmt), F.coalesce(F.date_format("stop", fmt), F.lit("")),
+                         "station", "port", F.coalesce("serial", F.lit("")), F.coalesce(mb.cast("string"), F.lit("")))
+    return out.select("reader_id", "start", "stop", "outcome", "station", "port", "serial", mb.alias("size_mb"),
+                      record.alias("record"))

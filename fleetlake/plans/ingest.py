@@ -211,3 +211,12 @@ def copy_files_plan(spark: SparkSession, base: str, dry_run: bool = True, parall
 def resolve_ports(spark: SparkSession, base: str, rules: DataFrame | None = None) -> DataFrame:
     """Rack slot of every reader device path seen in the device events."""
     return I.resolve_ports(read_table(spark, base, "device_events"), rules)
+
+
+def upload_ledger(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The upload ledger of every copy run; with ``out`` written as ``:``-separated lines."""
+    runs = I.upload_runs(read_table(spark, base, "device_events"))
+    ledger = I.upload_ledger(runs, read_table(spark, base, "readers"), read_table(spark, base, "cartridges"))
+    if out:
+        ledger.select("record").write.mode("overwrite").text(os.path.join(out, "upload_ledger"))
+    return ledger
