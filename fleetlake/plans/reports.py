@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.model import DEFAULT_AS_OF, DEFAULT_LOOKBACK_DAYS
 from fleetlake.operators import reports as R
+from fleetlake.operators import ranking as RK
 from fleetlake.operators.current import latest
 from fleetlake.sources.tables import read_table
 
@@ -138,3 +139,40 @@ def cluster_brief(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_summary(spark: SparkSession, base: str) -> DataFrame:
     return R.cluster_summary(read_table(spark, base, "storage_clusters"))
+
+
+def top_terms(spark: SparkSession, base: str, table: str = "drives", key: str = "project_name", n: int = 10,
+              metric: str = "count", field: str | None = None, by_key: str | None = None) -> DataFrame:
+    """Top ``n`` values of ``key`` by a metric (``count``, or ``sum``/``avg``/``max`` of
+    ``field``), ties to the smaller value; ``by_key`` ``asc``/``desc`` orders by the value
+    itself. Null values form no bucket."""
+    df = read_table(spark, base, table)
+    agg = df.filter(F.col(key).isNotNull()).groupBy(key).agg(_metric(metric, field).alias("value"))
+    return RK.top_terms(agg, key, "value", n, by_key)
+
+
+def nested_terms(spark: SparkSession, base: str, table: str = "drives",
+                 levels: list[tuple[str, int, str | None]] | None = None, metric: str = "count",
+                 field: str | None = None) -> DataFrame:
+    """Terms within terms: each level keeps its top ``n`` per parent bucket, ranked on the
+    metric over all rows of that bucket."""
+    levels = levels or [("cluster_id", 5, None), ("ingest_station", 5, None), ("state", 3, None)]
+    return RK.nested_terms(read_table(spark, base, table), levels, _metric(metric, field), "value")
+
+
+def date_histogram(spark: SparkSession, base: str, table: str = "journal", field: str = "updated_at",
+                   interval: str = "day", key: str | None = None, n: int | None = None) -> DataFrame:
+    """Rows per non-empty time bucket, optionally split by ``key`` keeping the top ``n``
+    values of it within each bucket."""
+    df = read_table(spark, base, table).withColumn("bucket", RK.time_bucket(F.col(field), interval))
+    if key is None:
+        return df.groupBy("bucket").agg(F.count(F.lit(1)).alias("value"))
+    agg = df.filter(F.col(key).isNotNull()).groupBy("bucket", key).agg(F.count(F.lit(1)).alias("value"))
+    return RK.top_terms(agg, key, "value", n, partition=["bucket"]) if n else agg
+
+
+def _metric(metric: str, field: str | None):
+    if metric == "count":
+        return F.count(F.lit(1))
+    fn = {"sum": F.sum, "avg": F.avg, "max": F.max, "min": F.min}[metric]
+    return fn(F.col(field))

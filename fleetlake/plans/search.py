@@ -154,3 +154,18 @@ def paths_by_segment(spark: SparkSession, base: str, tag: str = "raining", limit
     s = read_table(spark, base, "sensors").filter(F.array_contains(F.col("tags"), tag)).select(
         "segment_id", F.concat(F.col("perm_path"), F.lit("/"), F.col("sensor_id"), F.lit(".dat")).alias("path"))
     return S.grouped_paths(s, "segment_id", [F.col("segment_id"), F.col("path")], limit)
+
+
+def scan_catalog(spark: SparkSession, base: str, table: str = "segments") -> DataFrame:
+    """Every stored document of one entity, across all month partitions, unordered."""
+    return read_table(spark, base, table)
+
+
+def search(spark: SparkSession, base: str, table: str = "segments",
+           where: str = "project_name = 'Z4' AND Weather = 'rain' AND VelocityMax >= 30",
+           columns: list[str] | None = None) -> DataFrame:
+    """Any predicate over one entity with a projection; the predicate is a SQL boolean
+    expression or a ``Column`` and reaches the Parquet scan where it names plain columns."""
+    df = read_table(spark, base, table)
+    pred = F.expr(where) if isinstance(where, str) else where
+    return df.filter(pred).select(*(columns or ["segment_id", "drive_id", "perm_path", "started_at"]))
