@@ -4,13 +4,17 @@ breakdown and continuous cartridge ingest."""
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlake.operators import ingest as I
 from fleetlake.operators.current import latest
-from fleetlake.operators.reports import active_ingestion
+from fleetlake.operators.ranking import top_terms
 from fleetlake.streaming.sources import read_batches, write_batch
 
 
@@ -29,56 +33,135 @@ def latest_batch_rows(batches: DataFrame, key: list[str]) -> DataFrame:
     return agg.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def active_breakdown_batch(out: str):
-    """``foreachBatch`` function keeping the current row per drive and the copying
-    breakdown by cluster and station up to date.
+DELTA_OUT = StructType([
+    StructField("cluster_id", StringType()), StructField("ingest_station", StringType()),
+    StructField("delta", LongType()),
+])
+CURRENT_STATE = StructType([
+    StructField("updated_us", LongType()), StructField("state", StringType()),
+    StructField("cluster_id", StringType()), StructField("ingest_station", StringType()),
+])
 
-    Batch N merges its rows into the snapshot of batch N-1 (newest ``updated_at`` per
-    drive wins), writes snapshot N and the breakdown of N; both are replaced if N runs
-    again.
-    """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        snap_path = os.path.join(out, "current")
-        prev = read_batches(spark, snap_path, upto=batch_id - 1)
-        rows = batch.select("drive_id", "cluster_id", "ingest_station", "state", "updated_at")
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+
+
+def _copying_delta(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    rows = pd.concat(frames)
+    us = rows["updated_at"].map(lambda t: pd.Timestamp(t).value // 1000)
+    rows = rows.assign(_us=us).sort_values(["_us", "state"], kind="mergesort")
+    last = rows.iloc[-1]
+    new = (int(last["_us"]), _none(last["state"]), _none(last["cluster_id"]), _none(last["ingest_station"]))
+    out = []
+    if state.exists:
+        old = tuple(state.get)
+        if new[0] <= old[0]:
+            return
+        if old[1] == "copying":
+            out.append((old[2], old[3], -1))
+    if new[1] == "copying":
+        out.append((new[2], new[3], 1))
+    state.update(new)
+    if out:
+        yield pd.DataFrame(out, columns=["cluster_id", "ingest_station", "delta"])
+
+
+def copying_deltas(drives: DataFrame) -> DataFrame:
+    """Changes to the number of copying drives per (cluster, station) as drive updates
+    arrive: a drive's newest row replaces its older one, taking it out of its old count
+    and into its new one. The current row of every drive stays in the state store,
+    spread over the executors; a row older than the stored one changes nothing."""
+    d = drives.select("drive_id", "updated_at", "state", "cluster_id", "ingest_station")
+    return d.groupBy("drive_id").applyInPandasWithState(
+        _copying_delta, DELTA_OUT, CURRENT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def breakdown_from_counts(counts: DataFrame, clusters: int = 5, stations: int = 5) -> DataFrame:
+    """The copying breakdown from counts per (cluster, station): the smallest cluster ids,
+    then each one's busiest stations, with the cluster's total."""
+    c = counts.filter(F.col("n") > 0)
+    by_cluster = c.filter(F.col("cluster_id").isNotNull()).groupBy("cluster_id").agg(
+        F.sum("n").cast("bigint").alias("cluster_count"))
+    kept = top_terms(by_cluster, "cluster_id", "cluster_count", clusters, by_key="asc")
+    st = c.join(kept.select("cluster_id"), "cluster_id", "left_semi").filter(F.col("ingest_station").isNotNull())
+    st = st.select("cluster_id", "ingest_station", F.col("n").cast("bigint").alias("drive_count"))
+    top = top_terms(st, "ingest_station", "drive_count", stations, partition=["cluster_id"])
+    return top.join(F.broadcast(kept), "cluster_id").select("cluster_id", "ingest_station", "drive_count",
+                                                            "cluster_count")
+
+
+def active_breakdown_batch(out: str):
+    """``foreachBatch`` function folding a micro-batch of count changes into the counts of
+    the previous batch (one row per cluster and station, a small table) and writing the
+    new counts and the breakdown; both are replaced if the batch runs again."""
+    def run(deltas: DataFrame, batch_id: int) -> None:
+        spark = deltas.sparkSession
+        counts_path = os.path.join(out, "counts")
+        prev = read_batches(spark, counts_path, upto=batch_id - 1)
+        d = deltas.select("cluster_id", "ingest_station", F.col("delta").alias("n"))
         if prev is not None:
-            prev = prev.filter(F.col("batch_id") == batch_id - 1).drop("batch_id")
-            rows = rows.unionByName(prev)
-        write_batch(latest(rows, "drive_id", [F.col("updated_at").desc(), F.col("state").desc()]), snap_path,
-                    batch_id)
-        cur = spark.read.parquet(os.path.join(snap_path, f"batch_id={batch_id}"))
-        write_batch(active_ingestion(cur.filter(F.col("state") == "copying")), os.path.join(out, "breakdown"),
-                    batch_id)
+            last = prev.agg(F.max("batch_id")).first()[0]
+            d = d.unionByName(prev.filter(F.col("batch_id") == last).select("cluster_id", "ingest_station", "n"))
+        counts = d.groupBy("cluster_id", "ingest_station").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
+        write_batch(counts, counts_path, batch_id)
+        cur = spark.read.parquet(os.path.join(counts_path, f"batch_id={batch_id}"))
+        write_batch(breakdown_from_counts(cur), os.path.join(out, "breakdown"), batch_id)
     return run
 
 
+LISTING_BUCKETS = 64
+
+
+def parent_bucket(parent) -> "F.Column":
+    """Hash bucket of a directory path; the stored listing is partitioned by it so that a
+    lookup of a few directories reads only their buckets (dynamic partition pruning)."""
+    return F.pmod(F.xxhash64(parent), F.lit(LISTING_BUCKETS))
+
+
 def ingest_batch(base_drives: DataFrame, clusters: DataFrame, out: str):
     """``foreachBatch`` function registering the drive folders of each batch of listings.
 
     A folder whose drive is in the catalogue, or was registered by an earlier batch, is
     not registered again; a drive seen on two cartridges of one batch is registered once.
-    Every registered drive is then verified against all listings seen so far, so a target
-    listed after its source still counts.
+
+    Verification is incremental: ``pending`` holds, per registered drive, the source names
+    not yet seen at its target. Each batch adds the new drives' source names, then drops
+    every pending name now listed at its target, looked up in the listings stored so far
+    (partitioned by a hash of the directory, so only the needed buckets are read). A
+    drive is verified once nothing is pending for it.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, os.path.join(out, "listing"), batch_id)
-        listing = read_batches(spark, os.path.join(out, "listing"), upto=batch_id).drop("batch_id")
+        listing_path = os.path.join(out, "listing")
+        target = os.path.join(listing_path, f"batch_id={batch_id}")
+        batch.withColumn("pb", parent_bucket(F.col("parent"))).write.mode("overwrite").partitionBy("pb").parquet(
+            target)
+        fresh = spark.read.parquet(target)
         reg_path = os.path.join(out, "drives")
         before = read_batches(spark, reg_path, upto=batch_id - 1)
         catalogue = base_drives.select("drive_id", "cluster_id", "size", "file_count", "target_path")
         if before is not None:
             catalogue = catalogue.unionByName(
                 before.select("drive_id", "cluster_id", "size", "file_count", "target_path"))
-        fresh = spark.read.parquet(os.path.join(out, "listing", f"batch_id={batch_id}"))
         reg = I.register_drives(I.cartridge_folders(fresh), fresh, catalogue, clusters).filter(
             F.col("outcome") == "registered")
         reg = latest(reg, "drive_id", [F.col("root").asc()])
         write_batch(reg.select("drive_id", "root", "source_path", "car_id", "project_name", "logged_at",
                                "cluster_id", "target_path", "size", "file_count"), reg_path, batch_id)
-        known = read_batches(spark, reg_path, upto=batch_id)
-        folders = known.select("root", "drive_id", "source_path", F.lit(True).alias("valid"))
-        checked = I.verify(folders, listing, known.select("drive_id", "target_path"))
-        write_batch(checked.select("drive_id", "verified"), os.path.join(out, "verified"), batch_id)
+        new = spark.read.parquet(os.path.join(reg_path, f"batch_id={batch_id}"))
+        names = fresh.select(F.col("parent").alias("source_path"), "name").distinct()
+        pending = new.select("drive_id", "source_path", "target_path").join(names, "source_path").drop("source_path")
+        prev = read_batches(spark, os.path.join(out, "pending"), upto=batch_id - 1)
+        if prev is not None:
+            last = prev.agg(F.max("batch_id")).first()[0]
+            pending = pending.unionByName(prev.filter(F.col("batch_id") == last).drop("batch_id"))
+        pending = pending.withColumn("pb", parent_bucket(F.col("target_path")))
+        listed = read_batches(spark, listing_path, upto=batch_id).select(
+            F.col("parent").alias("target_path"), "name", "pb")
+        still = pending.join(listed, ["pb", "target_path", "name"], "left_anti").drop("pb")
+        write_batch(still, os.path.join(out, "pending"), batch_id)
     return run
