@@ -35,7 +35,7 @@ def export_documents(spark: SparkSession, base: str, out: str | None = None) ->
     """Each segment as a flat JSON document; with ``out`` written as one set of text files."""
     docs = D.to_documents(read_table(spark, base, "segments"), "segment_id")
     if out:
-        docs.select("doc").write.mode("overwrite").text(os.path.join(out, "segments_json"))
+        docs.select("doc").write.mode("errorifexists").text(os.path.join(out, "segments_json"))
     return docs
 
 

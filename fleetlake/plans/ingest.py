@@ -218,5 +218,5 @@ def upload_ledger(spark: SparkSession, base: str, out: str | None = None) -> Dat
     runs = I.upload_runs(read_table(spark, base, "device_events"))
     ledger = I.upload_ledger(runs, read_table(spark, base, "readers"), read_table(spark, base, "cartridges"))
     if out:
-        ledger.select("record").write.mode("overwrite").text(os.path.join(out, "upload_ledger"))
+        ledger.select("record").write.mode("errorifexists").text(os.path.join(out, "upload_ledger"))
     return ledger

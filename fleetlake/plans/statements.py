@@ -11,10 +11,10 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 
 
-def reference_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))

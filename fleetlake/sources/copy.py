@@ -2,10 +2,11 @@
 
 A manifest has ``source``, ``target`` and ``size``. It is spread over ``parallelism``
 tasks by a hash of the target, so the copy load per task is bounded and a file is always
-copied by one task. Each copy goes to a temporary name beside the target and is renamed
-into place, so a task that Spark runs again (after a lost executor, or speculatively)
-leaves either the old file or the whole new one, never a partial file. A target that
-already holds a file of the expected size is skipped, which makes a restart resume.
+copied by one task. Each copy goes to a temporary name beside the target and is moved
+into place only while the target is absent, so a task that Spark runs again (after a
+lost executor, or speculatively) never leaves a partial file and never replaces a file.
+A target that already holds a file of the expected size is skipped, which makes a
+restart resume; one holding another file is reported and left as it is.
 
 Executors need shared access to both ends (the cartridge mount and the cluster area).
 """
@@ -30,28 +31,54 @@ OUTCOME_SCHEMA = StructType([
 ])
 
 
+def _place(tmp: str, target: str) -> bool:
+    """Move our temporary copy to ``target`` only if nothing is there; True if placed.
+
+    A hard link fails when the target exists, so an existing file is never replaced; on
+    file systems without links the rename happens only after checking the target is
+    still absent.
+    """
+    try:
+        os.link(tmp, target)
+    except FileExistsError:
+        return False
+    except OSError:
+        if os.path.exists(target):
+            return False
+        os.rename(tmp, target)
+        return True
+    os.remove(tmp)
+    return True
+
+
 def copy_one(source: str, target: str, size: int | None, attempts: int = 3, wait: float = 2.0,
              dry_run: bool = False) -> tuple[str, int, str]:
     """Copy one file; ``(outcome, attempts used, message)``.
 
-    Outcomes: ``copied``, ``skipped`` (target already complete), ``missing_source``,
-    ``planned`` (dry run) or ``failed`` after ``attempts`` tries ``wait`` seconds apart.
-    A missing source is not retried.
+    Outcomes: ``copied``, ``skipped`` (target already holds a file of the expected size),
+    ``target_differs`` (target holds another file, which is left untouched),
+    ``missing_source``, ``planned`` (dry run) or ``failed`` after ``attempts`` tries
+    ``wait`` seconds apart. A missing source is not retried.
     """
     if not os.path.isfile(source):
         return "missing_source", 0, "no such file"
     if dry_run:
         return "planned", 0, ""
-    if os.path.isfile(target) and (size is None or os.path.getsize(target) == size):
-        return "skipped", 0, ""
+    expected = os.path.getsize(source) if size is None else size
+    if os.path.exists(target):
+        same = os.path.isfile(target) and os.path.getsize(target) == expected
+        return ("skipped", 0, "") if same else ("target_differs", 0, "target exists with another size")
     last = ""
     for n in range(1, attempts + 1):
         tmp = f"{target}.part-{uuid.uuid4().hex[:8]}"
         try:
             os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
             shutil.copy2(source, tmp)
-            os.replace(tmp, target)
-            return "copied", n, ""
+            if _place(tmp, target):
+                return "copied", n, ""
+            os.remove(tmp)
+            same = os.path.isfile(target) and os.path.getsize(target) == expected
+            return ("skipped", n, "") if same else ("target_differs", n, "target appeared during the copy")
         except OSError as exc:
             last = str(exc)
             if os.path.exists(tmp):

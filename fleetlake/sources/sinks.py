@@ -1,13 +1,16 @@
 """Writing job results: whole tables to a new location, partitioned by month where the
-catalogue is, and appends to the journal. Writes overwrite their own target, so running a
-job again after a failure gives the same files."""
+catalogue is, and appends to the journal.
+
+A job never replaces data that is already there: writing to an existing location fails,
+so each run is given a new output folder, and appends only add files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

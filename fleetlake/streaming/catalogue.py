@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from fleetlake.operators import ingest as I
 from fleetlake.operators.current import latest
 from fleetlake.operators.ranking import top_terms
-from fleetlake.streaming.sources import read_batches, write_batch
+from fleetlake.streaming.sources import batch_folder, read_batches, write_batch
 
 
 def journal_window_counts(journal: DataFrame, size: str = "1 hour", delay: str = "1 day") -> DataFrame:
@@ -108,7 +108,7 @@ def active_breakdown_batch(out: str):
             d = d.unionByName(prev.filter(F.col("batch_id") == last).select("cluster_id", "ingest_station", "n"))
         counts = d.groupBy("cluster_id", "ingest_station").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
         write_batch(counts, counts_path, batch_id)
-        cur = spark.read.parquet(os.path.join(counts_path, f"batch_id={batch_id}"))
+        cur = batch_folder(spark, counts_path, batch_id)
         write_batch(breakdown_from_counts(cur), os.path.join(out, "breakdown"), batch_id)
     return run
 
@@ -137,10 +137,8 @@ def ingest_batch(base_drives: DataFrame, clusters: DataFrame, out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         listing_path = os.path.join(out, "listing")
-        target = os.path.join(listing_path, f"batch_id={batch_id}")
-        batch.withColumn("pb", parent_bucket(F.col("parent"))).write.mode("overwrite").partitionBy("pb").parquet(
-            target)
-        fresh = spark.read.parquet(target)
+        write_batch(batch.withColumn("pb", parent_bucket(F.col("parent"))), listing_path, batch_id, ["pb"])
+        fresh = batch_folder(spark, listing_path, batch_id).drop("pb")
         reg_path = os.path.join(out, "drives")
         before = read_batches(spark, reg_path, upto=batch_id - 1)
         catalogue = base_drives.select("drive_id", "cluster_id", "size", "file_count", "target_path")
@@ -152,7 +150,7 @@ def ingest_batch(base_drives: DataFrame, clusters: DataFrame, out: str):
         reg = latest(reg, "drive_id", [F.col("root").asc()])
         write_batch(reg.select("drive_id", "root", "source_path", "car_id", "project_name", "logged_at",
                                "cluster_id", "target_path", "size", "file_count"), reg_path, batch_id)
-        new = spark.read.parquet(os.path.join(reg_path, f"batch_id={batch_id}"))
+        new = batch_folder(spark, reg_path, batch_id)
         names = fresh.select(F.col("parent").alias("source_path"), "name").distinct()
         pending = new.select("drive_id", "source_path", "target_path").join(names, "source_path").drop("source_path")
         prev = read_batches(spark, os.path.join(out, "pending"), upto=batch_id - 1)

@@ -195,3 +195,15 @@ def test_directory_stats_counts_and_empty_dirs(spark, count_dirs, expected):
     ], "root string, parent string, name string, is_dir boolean, size bigint").withColumn("digest", F.lit(None).cast("string"))
     got = {r.path: (r.size, r.file_count) for r in L.directory_stats(e, count_dirs).collect()}
     assert got == {"/r": (3, expected), "/r/e": (0, 0)}
+
+
+def test_copy_files_never_replaces_a_different_target(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    (src / "a.vpcap").write_bytes(b"new content")
+    dst = tmp_path / "dst"
+    dst.mkdir()
+    (dst / "a.vpcap").write_bytes(b"old")
+    m = spark.createDataFrame([(str(src / "a.vpcap"), str(dst / "a.vpcap"), 11)], "source string, target string, size bigint")
+    assert [r.outcome for r in copy_files(m, wait=0).collect()] == ["target_differs"]
+    assert (dst / "a.vpcap").read_bytes() == b"old"
