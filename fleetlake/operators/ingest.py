@@ -208,7 +208,7 @@ def classify_workflows(cartridges: DataFrame, entries: DataFrame, sensor_mode: b
                        ingest_dir: str = "flc_ingest") -> DataFrame:
     """``CAR`` without sensor mode; else ``FLC_INGEST`` when the cartridge's ingest folder
     holds entries, otherwise ``FLC_EGEST``."""
-    inside = distinct_entries(entries).filter(
+    inside = distinct_entries(entries, with_root=True).filter(
         F.col("parent") == F.concat(F.col("root"), F.lit("/" + ingest_dir)))
     # a cartridge's mount root is any listing root whose last component is its id
     counts = inside.groupBy(F.substring_index(F.col("root"), "/", -1).alias("cartridge_id")).agg(
@@ -247,7 +247,7 @@ def route_usb_logs(entries: DataFrame, clusters: DataFrame, cluster_id: str, as_
 
 def usb_log_manifest(routes: DataFrame, entries: DataFrame) -> DataFrame:
     """Files under each routed device's ``LOG`` folder with their destination."""
-    e = distinct_entries(entries).filter(~F.col("is_dir"))
+    e = distinct_entries(entries, with_root=True).filter(~F.col("is_dir"))
     r = routes.filter(F.col("status") == "ok").select("root", "target", F.concat(F.col("root"), F.lit("/LOG")).alias(
         "_log"))
     j = e.join(r, (e.root == r.root) & ((e.parent == r._log) | e.parent.startswith(F.concat(r._log, F.lit("/")))))

@@ -21,16 +21,21 @@ from fleetlake.model import IGNORED_DIRECTORIES
 MIB = 1024.0 * 1024.0
 
 
-def distinct_entries(entries: DataFrame) -> DataFrame:
+def distinct_entries(entries: DataFrame, with_root: bool = False, with_digest: bool = False) -> DataFrame:
     """One row per listed path ``(parent, name)``; a path listed twice counts once.
 
-    Repeated listings of a path carry the same kind, size and digest; the greatest values
-    are kept so that the choice does not depend on partitioning.
+    Repeated listings of a path carry the same kind and size; the greatest are kept so the
+    choice does not depend on partitioning. Only fixed-width values are aggregated, so
+    Spark plans a hash aggregate with a map-side combine. ``with_root`` keeps the listing
+    root (a function of the directory) as part of the key; ``with_digest`` keeps the
+    greatest digest, which costs a sort-based aggregate, so it is meant for entries
+    already cut down to the folders of interest.
     """
-    return entries.groupBy("parent", "name").agg(
-        F.max("root").alias("root"), F.max("is_dir").alias("is_dir"), F.max("size").alias("size"),
-        F.max("digest").alias("digest"),
-    )
+    keys = ["parent", "name"] + (["root"] if with_root else [])
+    aggs = [F.max("is_dir").alias("is_dir"), F.max("size").alias("size")]
+    if with_digest:
+        aggs.append(F.max("digest").alias("digest"))
+    return entries.groupBy(*keys).agg(*aggs)
 
 
 def scan_directories(entries: DataFrame, ignore: list[str] | None = None,
@@ -194,7 +199,8 @@ def folder_of_directories(folders: DataFrame, path_col: str, entries: DataFrame)
 def entries_below(folders: DataFrame, path_col: str, entries: DataFrame) -> DataFrame:
     """Entries at or below each folder with their path relative to it (``rel_path``)."""
     where = folder_of_directories(folders, path_col, entries)
-    e = distinct_entries(entries.join(where.select("parent").distinct(), "parent", "left_semi")).select(
+    e = distinct_entries(entries.join(where.select("parent").distinct(), "parent", "left_semi"),
+                         with_digest=True).select(
         "parent", "name", "is_dir", "size", "digest")
     j = e.join(where, "parent")
     return j.withColumn("rel_path", F.expr("substring(concat(parent, '/', name), length(_folder) + 2)"))

@@ -90,9 +90,13 @@ def children(drive_ids: DataFrame, segments: DataFrame, sensors: DataFrame,
 
 def partition_of(versions: DataFrame, key: str = "sensorversion_id") -> DataFrame:
     """The month partition holding each id: ``ok`` with one row, ``ambiguous`` with more."""
-    agg = versions.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.min("month").alias("_m"))
+    # yyyy-MM as the integer yyyyMM keeps the aggregate buffer fixed-width (hash aggregate)
+    agg = versions.groupBy(key).agg(F.count(F.lit(1)).alias("rows"),
+                                    F.min(F.regexp_replace("month", "-", "").cast("int")).alias("_m"))
     one = F.col("rows") == 1
-    return agg.select(key, "rows", F.when(one, F.col("_m")).alias("month"),
+    month = F.concat(F.substring(F.col("_m").cast("string"), 1, 4), F.lit("-"),
+                     F.substring(F.col("_m").cast("string"), 5, 2))
+    return agg.select(key, "rows", F.when(one, month).alias("month"),
                       F.when(one, F.lit("ok")).otherwise(F.lit("ambiguous")).alias("status"))
 
 
