@@ -207,3 +207,24 @@ def test_copy_files_never_replaces_a_different_target(spark, tmp_path):
     m = spark.createDataFrame([(str(src / "a.vpcap"), str(dst / "a.vpcap"), 11)], "source string, target string, size bigint")
     assert [r.outcome for r in copy_files(m, wait=0).collect()] == ["target_differs"]
     assert (dst / "a.vpcap").read_bytes() == b"old"
+
+
+def test_upload_runs_pair_each_start_with_the_next_end(spark):
+    t = [dt.datetime(2024, 3, 1, 10, m) for m in range(8)]
+    ev = spark.createDataFrame([
+        (1, t[0], "h-md0", "add"), (2, t[1], "h-md0", "copy_start"), (3, t[2], "h-md0", "healthy"),
+        (4, t[3], "h-md0", "copy_done"), (5, t[4], "h-md0", "copy_start"), (6, t[5], "h-md0", "copy_failed"),
+        (7, t[6], "h-md0", "copy_start"), (8, t[7], "h-md1", "copy_done"),
+    ], "seq long, ts timestamp, reader_id string, action string")
+    runs = {r.start_seq: (r.outcome, r.stop) for r in I.upload_runs(ev).collect()}
+    assert runs == {2: ("done", t[3]), 5: ("failed", t[5]), 7: (None, None)}
+    readers = spark.createDataFrame([("h-md0", "h", "sas-phy0", "/dev/md0")],
+                                    "reader_id string, hostname string, port string, device string")
+    carts = spark.createDataFrame([("S1-S2", "h", "/dev/md0", 2.5, t[3]), ("S3-S4", "h", "/dev/md0", -1.0, t[6])],
+                                  "cartridge_id string, ingest_station string, device string, usage double, "
+                                  "updated_at timestamp")
+    ledger = {r.start: r for r in I.upload_ledger(I.upload_runs(ev), readers, carts).collect()}
+    first = ledger[t[1]]
+    assert (first.serial, first.size_mb) == ("S1-S2", 2560)
+    assert first.record == "20240301-1001:20240301-1003:h:sas-phy0:S1-S2:2560"
+    assert (ledger[t[4]].serial, ledger[t[4]].size_mb) == ("S3-S4", None)
