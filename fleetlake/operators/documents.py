@@ -35,9 +35,17 @@ DRIVE_SCHEMA = StructType([
 # Fields a stored drive document carries at its top level besides its extras.
 DOCUMENT_FIELDS = DRIVE_FIELDS + ["month"]
 
+ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ssXXX"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def iso_text(ts: Column) -> Column:
+    """ISO-8601 text of a timestamp in the session zone (UTC gives ``Z``), with a
+    fraction only when the time has one."""
+    whole = F.unix_micros(ts) % 1_000_000 == 0
+    return F.when(whole, F.date_format(ts, ISO_SECONDS)).otherwise(F.date_format(ts, ISO_MICROS))
+
+
 def lenient_timestamp(text: Column) -> Column:
     """ISO-8601 text with or without an offset, or ``yyyyMMddTHHmmss``, read as UTC."""
     return F.coalesce(F.try_to_timestamp(text), F.try_to_timestamp(text, F.lit("yyyyMMdd'T'HHmmss")))
@@ -85,12 +93,13 @@ def parse_documents(lines: DataFrame, text_col: str = "value") -> DataFrame:
 def to_documents(df: DataFrame, key: str) -> DataFrame:
     """``(key, doc)``: each row as a flat JSON object.
 
-    Declared columns with a non-null value are written (timestamps as ISO-8601 UTC with
-    microseconds), then every extra whose key is not a declared column, as a string.
+    Declared columns with a non-null value are written (timestamps as ISO-8601 text in
+    UTC), then every extra whose key is not a declared column, as a string.
     """
     declared = [c for c in df.columns if c != "extra"]
-    base = F.to_json(F.struct(*[F.col(c) for c in declared]),
-                     {"timestampFormat": ISO_MICROS, "ignoreNullFields": "true"})
+    times = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)}
+    fields = [iso_text(F.col(c)).alias(c) if c in times else F.col(c) for c in declared]
+    base = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
     if "extra" not in df.columns:
         return df.select(key, base.alias("doc"))
     extras = F.map_filter(F.coalesce(F.col("extra"), F.create_map().cast("map<string,string>")),

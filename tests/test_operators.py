@@ -228,3 +228,24 @@ def test_upload_runs_pair_each_start_with_the_next_end(spark):
     assert (first.serial, first.size_mb) == ("S1-S2", 2560)
     assert first.record == "20240301-1001:20240301-1003:h:sas-phy0:S1-S2:2560"
     assert (ledger[t[4]].serial, ledger[t[4]].size_mb) == ("S3-S4", None)
+
+
+def test_exported_segments_parse_back_to_their_rows(spark, base):
+    from fleetlake.plans.documents import export_documents
+    segs = {r.segment_id: r.asDict() for r in spark.read.parquet(os.path.join(base, "segments.parquet")).collect()}
+    for r in export_documents(spark, base).collect():
+        doc = json.loads(r.doc)
+        row = segs[r.segment_id]
+        extra = dict(row.pop("extra") or {})
+        expected = {k: v for k, v in row.items() if v is not None}
+        assert set(doc) == set(expected) | {k for k in extra if k not in row}
+        for k, v in expected.items():
+            if isinstance(v, dt.datetime):
+                assert dt.datetime.fromisoformat(doc[k].replace("Z", "+00:00")) == v.astimezone(UTC), k
+            elif isinstance(v, float):
+                assert doc[k] == pytest.approx(v, rel=1e-6), k
+            else:
+                assert doc[k] == (list(v) if isinstance(v, list) else v), k
+        for k, v in extra.items():
+            if k not in row:
+                assert doc[k] == v
