@@ -249,3 +249,43 @@ def test_exported_segments_parse_back_to_their_rows(spark, base):
         for k, v in extra.items():
             if k not in row:
                 assert doc[k] == v
+
+
+def test_reingest_registers_nothing_twice(spark, base, tmp_path):
+    from fleetlake.plans import ingest as PI
+    first_out = str(tmp_path / "first")
+    first = PI.ingest_drives(spark, base, out=first_out)
+    registered = first.filter(F.col("outcome") == "registered").select("drive_id").distinct().count()
+    assert registered > 0
+    # the catalogue after the first run: the stored drives plus the rows it wrote
+    cat = str(tmp_path / "catalogue")
+    os.makedirs(cat)
+    for t in ("file_entries", "storage_clusters"):
+        os.symlink(os.path.join(base, f"{t}.parquet"), os.path.join(cat, f"{t}.parquet"))
+    old = spark.read.parquet(os.path.join(base, "drives.parquet"))
+    new = spark.read.parquet(os.path.join(first_out, "drives"))
+    old.unionByName(new.select(*old.columns)).write.parquet(os.path.join(cat, "drives.parquet"))
+    second = PI.ingest_drives(spark, cat)
+    assert second.filter(F.col("outcome") == "registered").count() == 0
+    assert second.count() == first.count()
+
+
+def test_validation_splits_every_row_once(spark, base, tmp_path):
+    from fleetlake.plans import documents as PD
+    out = str(tmp_path / "checked")
+    got = PD.validate_records(spark, base, out=out)
+    for t in ("drives", "readers", "cartridges", "journal"):
+        n = spark.read.parquet(os.path.join(base, f"{t}.parquet")).count()
+        valid = spark.read.parquet(os.path.join(out, "valid", t)).count()
+        rejected = spark.read.parquet(os.path.join(out, "quarantine", t)).count()
+        assert valid + rejected == n == got.filter(F.col("entity") == t).count()
+
+
+def test_returned_versions_are_written_completed(spark, base, tmp_path):
+    from fleetlake.plans import shipping as PS
+    out = str(tmp_path / "returned")
+    matched = PS.ingest_versions(spark, base, out=out)
+    done = {r.sensorversion_id for r in matched.filter(F.col("outcome") == "completed").collect()}
+    rows = spark.read.parquet(os.path.join(out, "sensor_versions")).collect()
+    assert {r.sensorversion_id for r in rows} == done and all(r.state == "completed" for r in rows)
+    assert spark.read.parquet(os.path.join(out, "removable")).count() == len(done)
