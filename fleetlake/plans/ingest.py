@@ -177,12 +177,17 @@ def segment_drives(spark: SparkSession, base: str, out: str | None = None, as_of
 
 
 def route_usb_logs(spark: SparkSession, base: str, cluster_id: str = "nlx-cl01", as_of: str = DEFAULT_AS_OF,
-                   out: str | None = None) -> DataFrame:
-    """Car and log target of every device root; with ``out`` the copy manifest is written."""
+                   out: str | None = None, copy: bool = False) -> DataFrame:
+    """Car and log target of every device root. With ``out`` the copy manifest of each
+    routed device's ``LOG`` folder is written, and with ``copy`` the files are copied and
+    their outcomes written beside it."""
     e = _entries(spark, base)
     routes = I.route_usb_logs(e, read_table(spark, base, "storage_clusters"), cluster_id, instant(as_of))
     if out:
         write_table(I.usb_log_manifest(routes, e), os.path.join(out, "usb_log_manifest"))
+        if copy:
+            done = copy_files(spark.read.parquet(os.path.join(out, "usb_log_manifest")))
+            write_table(done, os.path.join(out, "usb_log_copies"))
     return routes
 
 

@@ -289,3 +289,18 @@ def test_returned_versions_are_written_completed(spark, base, tmp_path):
     rows = spark.read.parquet(os.path.join(out, "sensor_versions")).collect()
     assert {r.sensorversion_id for r in rows} == done and all(r.state == "completed" for r in rows)
     assert spark.read.parquet(os.path.join(out, "removable")).count() == len(done)
+
+
+def test_ship_sensors_writes_states_and_a_failed_copy_fails_its_drive(spark, base, tmp_path):
+    from fleetlake.plans import shipping as PS
+    out = str(tmp_path / "ship")
+    plan = PS.ship_sensors(spark, base, mount=str(tmp_path / "egest"), out=out, copy=True)
+    n = plan.count()
+    assert n > 0
+    shipping = spark.read.parquet(os.path.join(out, "shipping_drives"))
+    assert {r.flc_state for r in shipping.collect()} == {"shipping"}
+    # the listed sensor files do not exist on this machine, so no copy lands
+    states = spark.read.parquet(os.path.join(out, "sensor_states")).collect()
+    assert len(states) == n and {r.state for r in states} == {"shipping_failed"}
+    drives = spark.read.parquet(os.path.join(out, "drive_states")).collect()
+    assert {r.flc_state for r in drives} == {"shipping_failed"}
