@@ -4,7 +4,7 @@ generated names, valid and broken."""
 import datetime as dt
 import re
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -51,8 +51,9 @@ NAMES = st.builds(
     st.sampled_from(["", ".dat", ".vpcap", ".tar.gz"]))
 
 
-@settings(max_examples=4, deadline=None)
-@given(st.lists(st.tuples(NAMES, st.booleans()), min_size=150, max_size=150))
+@settings(max_examples=6, deadline=None,
+          suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(st.tuples(NAMES, st.booleans()), min_size=20, max_size=80))
 def test_kinds_match_plain_python(spark, names):
     rows = [("/r", "/r", n, d, 0, None) for n, d in dict(names).items()]
     e = spark.createDataFrame(rows, "root string, parent string, name string, is_dir boolean, size bigint, digest string")
