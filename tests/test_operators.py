@@ -36,6 +36,7 @@ def test_capacity_fold_is_per_cartridge_and_ordered(spark):
 
 
 def test_copy_files_copies_skips_and_reports_missing(spark, tmp_path):
+    # made-up recording files for the test
     src = tmp_path / "src"
     src.mkdir()
     (src / "one.vpcap").write_bytes(b"x" * 10)
@@ -88,6 +89,7 @@ def test_extras_split_on_first_equals_and_last_key_wins(spark):
 
 
 def test_documents_round_trip_and_rejects(spark):
+    # made-up drive documents for the test
     rows = [("d1", "Z4", dt.datetime(2024, 1, 2, 3, 4, 5, 123456), ["raw", "raw", " Raw"], 10, {"x_long": "5"}, "2024-01"),
             ("d2", None, dt.datetime(2024, 2, 1), [], 0, {}, "2024-02")]
     df = spark.createDataFrame(rows, "drive_id string, project_name string, updated_at timestamp, tags array<string>, "
@@ -165,6 +167,7 @@ def test_remote_listing_lines(spark):
 
 
 def test_ports_from_rules_with_fallbacks(spark):
+    # made-up device paths and site rules for the test
     ev = spark.createDataFrame([
         ("ingest-0000-md0", "/devices/pci0000:00/sas-phy0/host0/md0"),
         ("ingest-0000-md1", "/devices/pci0000:00/sas-phy1/host1/md1"),
@@ -181,6 +184,7 @@ def test_ports_from_rules_with_fallbacks(spark):
 
 
 def test_cartridge_ids_in_role_order(spark):
+    # made-up disk serials for the test
     disks = spark.createDataFrame([("md0", 2, "S3"), ("md0", 0, "S1"), ("md0", 1, "S2"), ("md1", 0, None)],
                                   "device string, role int, serial string")
     got = {r.device: r.cartridge_id for r in I.cartridge_ids(disks).collect()}
@@ -210,6 +214,7 @@ def test_copy_files_never_replaces_a_different_target(spark, tmp_path):
 
 
 def test_upload_runs_pair_each_start_with_the_next_end(spark):
+    # made-up reader events, readers and cartridges for the test
     t = [dt.datetime(2024, 3, 1, 10, m) for m in range(8)]
     ev = spark.createDataFrame([
         (1, t[0], "h-md0", "add"), (2, t[1], "h-md0", "copy_start"), (3, t[2], "h-md0", "healthy"),
