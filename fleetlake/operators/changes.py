@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
 from fleetlake.model import DRIVE_FIELDS, DRIVE_PROTECTED, DRIVE_STATES
+from fleetlake.operators.current import latest
 
 STAMPING_OPS = ["patch", "set_fields", "add_tags", "remove_tags", "set_state"]
 
@@ -375,7 +376,6 @@ def upsert(base: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
     ``inserted`` tells whether the id was new to the base.
     """
-    from fleetlake.operators.current import latest
     new = latest(incoming, key)
     old = latest(base, key)
     seen = old.select(key).withColumn("_in_base", F.lit(True))
@@ -385,9 +385,17 @@ def upsert(base: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 def insert_unique(attempts: DataFrame, key: str, order: list[str], existing: DataFrame | None = None) -> DataFrame:
     """Insert attempts in ``order``: the first attempt of a new id is ``inserted``; later
-    attempts, and any attempt at an id already stored, are ``conflict``."""
+    attempts, and any attempt at an id already stored, are ``conflict``.
+
+    Attempts are counted per id first (a hash aggregate); only ids attempted more than
+    once are ranked, so the ordering window touches the repeats, not the whole table.
+    """
+    counts = attempts.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    a = attempts.join(counts, key)
+    single = a.filter(F.col("_c") == 1).withColumn("_n", F.lit(1))
     w = Window.partitionBy(key).orderBy(*order)
-    a = attempts.withColumn("_n", F.row_number().over(w))
+    multi = a.filter(F.col("_c") > 1).withColumn("_n", F.row_number().over(w))
+    a = single.unionByName(multi).drop("_c")
     if existing is not None:
         a = a.join(existing.select(key).distinct().withColumn("_old", F.lit(True)), key, "left")
     else:
@@ -403,10 +411,14 @@ def month_counts(journal: DataFrame, cutoff: str) -> DataFrame:
 
 
 def compaction_report(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Ids written more than once: all their rows and the month and time of the kept one."""
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max_by(F.struct("month", "updated_at"), F.struct("updated_at", "month")).alias("_k"),
-    ).filter(F.col("rows") > 1).select(
-        F.lit(table_name).alias("table_name"), F.col(key).alias("doc_id"), "rows",
-        F.col("_k.month").alias("kept_month"), F.col("_k.updated_at").alias("kept_updated_at"))
+    """Ids written more than once: all their rows and the month and time of the kept one
+    (greatest ``updated_at``, then ``month``).
+
+    Rows are counted per id with a hash aggregate; only the ids with repeats go on to pick
+    their kept row.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+    kept = latest(df.select(key, "updated_at", "month").join(counts.select(key), key, "left_semi"), key)
+    return counts.join(kept, key).select(
+        F.lit(table_name).alias("table_name"), F.col(key).alias("doc_id"), F.col("rows").cast("bigint"),
+        F.col("month").alias("kept_month"), F.col("updated_at").alias("kept_updated_at"))

@@ -112,7 +112,9 @@ def rebalance_plan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shared_target_paths(spark: SparkSession, base: str) -> DataFrame:
-    d = latest(read_table(spark, base, "drives"), "drive_id").filter(F.col("target_path").isNotNull())
-    g = d.groupBy("target_path").agg(F.count(F.lit(1)).alias("drives"),
-                                     F.sort_array(F.collect_list("drive_id")).alias("drive_ids"))
-    return g.filter(F.col("drives") > 1)
+    d = latest(read_table(spark, base, "drives"), "drive_id").filter(F.col("target_path").isNotNull()).select(
+        "target_path", "drive_id")
+    shared = d.groupBy("target_path").agg(F.count(F.lit(1)).alias("drives")).filter(F.col("drives") > 1)
+    ids = d.join(shared.select("target_path"), "target_path", "left_semi").groupBy("target_path").agg(
+        F.sort_array(F.collect_list("drive_id")).alias("drive_ids"))
+    return shared.join(ids, "target_path").select("target_path", F.col("drives").cast("bigint"), "drive_ids")
