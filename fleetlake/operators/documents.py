@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, BooleanType, IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType,
+    ArrayType, IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType,
 )
 
 from fleetlake.model import (

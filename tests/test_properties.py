@@ -1,7 +1,6 @@
 """Properties: placement moves only a removed cluster's keys and follows weights, and
 results do not depend on how Spark partitions the work."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
