@@ -309,3 +309,41 @@ def test_ship_sensors_writes_states_and_a_failed_copy_fails_its_drive(spark, bas
     assert len(states) == n and {r.state for r in states} == {"shipping_failed"}
     drives = spark.read.parquet(os.path.join(out, "drive_states")).collect()
     assert {r.flc_state for r in drives} == {"shipping_failed"}
+
+
+def test_scenario_nests_and_unpacks_to_its_members(spark, base, tmp_path):
+    from fleetlake.operators import lineage as LN
+    from fleetlake.plans import lineage as PLN
+    out = str(tmp_path / "scenario")
+    members = PLN.build_scenarios(spark, base, out=out)
+    nested = spark.read.parquet(os.path.join(out, "scenarios"))
+    assert nested.count() == 1
+    inner = [m.segment_id for m in nested.first().scenario_segments]
+    assert inner == sorted(inner)
+    assert sorted(rows_of(LN.unnest_scenario(nested))) == sorted(rows_of(members))
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.select("scenario_id", "member_id", "segment_id", "state").collect()]
+
+
+def test_segment_drives_writes_segments_and_ready_drives(spark, base, tmp_path):
+    from fleetlake.plans import ingest as PI
+    out = str(tmp_path / "segmented")
+    seg = PI.segment_drives(spark, base, out=out)
+    accepted = seg.filter(F.col("reason").isNull())
+    written = spark.read.parquet(os.path.join(out, "segments"))
+    assert written.count() == accepted.count() > 0
+    ready = {r.drive_id for r in spark.read.parquet(os.path.join(out, "ready_drives")).collect()}
+    assert ready == {r.drive_id for r in accepted.select("drive_id").distinct().collect()}
+    assert {r.flc_state for r in spark.read.parquet(os.path.join(out, "ready_drives")).collect()} == {"ready"}
+
+
+def test_requested_versions_are_appended_by_month(spark, base, tmp_path):
+    from fleetlake.plans import shipping as PS
+    out = str(tmp_path / "requested")
+    r = PS.request_versions(spark, base, out=out, as_of="2025-02-03T04:05:06Z")
+    written = spark.read.parquet(os.path.join(out, "sensor_versions"))
+    assert written.count() == r.count() > 0
+    assert {x.month for x in written.select("month").distinct().collect()} == {"2025-02"}
+    assert {x.state for x in written.select("state").distinct().collect()} == {"requested"}
