@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import names as N
 from fleetlake.functions.paths import area_path, join_path, sequence_dir
 from fleetlake.model import IGNORED_DIRECTORIES
+from fleetlake.operators.dimensions import checked_broadcast
 from fleetlake.operators.listings import distinct_entries, folder_stats
 from fleetlake.operators.placement import assign
 
@@ -59,7 +60,7 @@ def register_drives(folders: DataFrame, entries: DataFrame, catalogue: DataFrame
     j = good.join(known, "drive_id", "left")
     new = j.filter(F.col("_known").isNull())
     dim = clusters.select("cluster_id", F.col("path_prefix").alias("_prefix"))
-    placed = assign(new, "drive_id", clusters).join(F.broadcast(dim), "cluster_id", "left")
+    placed = assign(new, "drive_id", clusters).join(dim, "cluster_id", "left")
     new_rows = placed.select(
         "root", "dir_name", "drive_id", F.lit("registered").alias("outcome"), "car_id", "project_name",
         "logged_at", "cluster_id",
@@ -81,7 +82,7 @@ def register_drives(folders: DataFrame, entries: DataFrame, catalogue: DataFrame
 def new_drive_rows(registered: DataFrame, clusters: DataFrame, station: Column, as_of: Column) -> DataFrame:
     """Catalogue rows for newly registered drives, state ``copying``."""
     dim = clusters.select("cluster_id", "nfs_host", "smb_host")
-    r = registered.filter(F.col("outcome") == "registered").join(F.broadcast(dim), "cluster_id", "left")
+    r = registered.filter(F.col("outcome") == "registered").join(dim, "cluster_id", "left")
     rel = N.relative_dir(F.col("car_id"), F.col("logged_at"))
     return r.select(
         "drive_id", "car_id", "project_name", "cluster_id", station.alias("ingest_station"), "logged_at",
@@ -171,7 +172,7 @@ def segment_files(drives: DataFrame, entries: DataFrame, clusters: DataFrame) ->
     f = d.join(files, "target_path")
     f = f.withColumn("sequence", F.row_number().over(Window.partitionBy("drive_id").orderBy("name")).cast("int"))
     dim = clusters.select("cluster_id", F.col("path_prefix").alias("_prefix"))
-    f = f.join(F.broadcast(dim), "cluster_id", "left").withColumn("segment_id", N.stem_of(F.col("name")))
+    f = f.join(dim, "cluster_id", "left").withColumn("segment_id", N.stem_of(F.col("name")))
     p = N.segment_parts(F.col("segment_id"))
     reason = (F.when(~p["valid"], "bad_id").when(p["car"] != F.col("car_id"), "car_mismatch")
               .when(p["project"] != F.col("project_name"), "project_mismatch"))
@@ -193,11 +194,12 @@ def mount_points(clusters: DataFrame) -> DataFrame:
 def check_mounts(paths: DataFrame, path_col: str, mounts: DataFrame) -> DataFrame:
     """``mounted``: the path starts with some mount point (plain string prefix).
 
-    Mount points are configuration (one per cluster), so they are broadcast; the prefix
-    test runs as a broadcast nested-loop semi join and its anti twin, with no shuffle.
+    Mount points are configuration (one per cluster), so they are broadcast after a size
+    check; the prefix test runs as a broadcast nested-loop semi join and its anti twin,
+    with no shuffle.
     A null path is not mounted.
     """
-    m = F.broadcast(mounts.select("mount"))
+    m = checked_broadcast(mounts.select("mount"), "mount points")
     cond = F.col(path_col).startswith(F.col("mount"))
     yes = paths.join(m, cond, "left_semi").withColumn("mounted", F.lit(True))
     no = paths.join(m, cond, "left_anti").withColumn("mounted", F.lit(False))
@@ -238,7 +240,7 @@ def route_usb_logs(entries: DataFrame, clusters: DataFrame, cluster_id: str, as_
     raw = clusters.select(F.col("cluster_id").alias("_cluster"),
                           area_path(F.col("path_prefix"), F.col("cluster_id"), "raw").alias("_raw"))
     j = roots.join(cars, "root", "left").withColumn("_cluster", F.lit(cluster_id)).join(
-        F.broadcast(raw), "_cluster", "left")
+        raw, "_cluster", "left")
     ok = F.col("car").isNotNull()
     target = F.concat(F.col("_raw"), F.lit("/"), F.col("car"), F.lit("/melco/LOG_"), N.compact_ts(as_of))
     return j.select("root", "car", F.when(ok, "ok").otherwise("no_car").alias("status"),
@@ -314,7 +316,7 @@ def resolve_ports(events: DataFrame, rules: DataFrame | None = None) -> DataFram
     (``*`` wildcards) matches the key with ``like``. Exact rules win over glob rules, and
     among glob rules the longest pattern wins. Without a match, cartridge readers fall
     back to their port key and USB readers to ``Unknown``. Rules are site configuration
-    (one line per port) and are broadcast.
+    (one line per port); glob rules are broadcast after a size check.
     """
     hostname = F.regexp_replace(F.col("reader_id"), r"-[^-]*$", "")
     d = events.select("reader_id", "device_path").distinct()
@@ -325,9 +327,10 @@ def resolve_ports(events: DataFrame, rules: DataFrame | None = None) -> DataFram
         glob = rules.filter(~F.col("exact")).select(
             F.regexp_replace(F.regexp_replace(F.col("pattern"), "_", "\\\\_"), r"\*", "%").alias("_like"),
             F.length("pattern").alias("_len"), F.col("slot").alias("_glob"))
-        d = d.join(F.broadcast(exact), "port_key", "left")
+        d = d.join(exact, "port_key", "left")
+        rules_b = checked_broadcast(glob, "port rules")
         g = d.select("reader_id", "device_path", "port_key").join(
-            F.broadcast(glob), F.expr("port_key like _like"), "inner").groupBy("reader_id", "device_path").agg(
+            rules_b, F.expr("port_key like _like"), "inner").groupBy("reader_id", "device_path").agg(
             F.max_by("_glob", F.struct("_len", "_glob")).alias("_glob"))
         d = d.join(g, ["reader_id", "device_path"], "left")
         mapped = F.coalesce(F.col("_exact"), F.col("_glob"))

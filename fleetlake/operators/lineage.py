@@ -3,7 +3,8 @@ segments, segments into sensors, sensors into versions; outputs and scenarios.
 
 Children copy their parent's lineage columns (project, car, drive, cluster) so that
 every level can be searched without joins. Each derivation is an equi-join on the parent
-key plus column expressions; clusters are a small dimension and are broadcast.
+key plus column expressions; clusters are a small dimension that Spark broadcasts once
+it has measured it.
 Rejected rows are returned with a ``reason`` instead of raising.
 """
 
@@ -49,7 +50,7 @@ def place_and_path(drives: DataFrame, clusters: DataFrame, key: str = "drive_id"
     placed = assign(drives, key, clusters)
     dim = clusters.select("cluster_id", F.col("path_prefix").alias("_prefix"), F.col("smb_host").alias("_smb"),
                           F.col("nfs_host").alias("_nfs"))
-    return placed.join(F.broadcast(dim), "cluster_id", "left")
+    return placed.join(dim, "cluster_id", "left")
 
 
 def derive_drives(folders: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def derive_segments(drives: DataFrame, entries: DataFrame, clusters: DataFrame,
     files = number_files(drive_files(d, entries, extension))
     dim = clusters.select("cluster_id", F.col("path_prefix").alias("_prefix"), F.col("smb_host").alias("_smb"),
                           F.col("nfs_host").alias("_nfs"))
-    f = files.join(F.broadcast(dim), "cluster_id", "left").withColumn("segment_id", N.stem_of(F.col("name")))
+    f = files.join(dim, "cluster_id", "left").withColumn("segment_id", N.stem_of(F.col("name")))
     f = f.withColumn("reason", segment_reason(F.col("segment_id"), F.col("car_id"), F.col("project_name")))
     p = N.segment_parts(F.col("segment_id"))
     ok = F.col("reason").isNull()
