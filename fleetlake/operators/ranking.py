@@ -9,8 +9,9 @@ ties by the smaller bucket value so results do not depend on partitioning.
 * ``time_bucket``: start of the bucket containing a timestamp; only non-empty buckets
   appear because buckets come from grouping the rows themselves.
 
-Each level is one partial/final aggregate (map-side combine, then a shuffle on the
-group keys) followed by a window over the parent keys; only the kept keys flow on.
+Top-N is one partial/final aggregate (map-side combine, then a shuffle on the group
+keys) followed by a window over the parent keys. Nested top-N computes all of its levels
+with one ``rollup``.
 """
 
 from __future__ import annotations
@@ -60,18 +61,24 @@ def nested_terms(
     ``levels`` is a list of ``(column, n, by_key)``; ``metric`` is an aggregate column
     computed per bucket at each level. The result has one row per leaf path with the
     leaf metric. At every level the bucket's metric is computed over all rows of that
-    bucket (under the kept parents), then the top ``n`` per parent path are kept.
+    bucket, then the top ``n`` per parent path are kept; a path survives when every
+    bucket along it survives among its siblings.
+
+    All levels come from one ``rollup`` (a single shuffle on the level columns); the
+    ranking runs on the aggregated buckets, which are few.
     """
+    cols = [c for c, _, _ in levels]
+    depth = len(cols)
+    agg = df.rollup(*cols).agg(metric.alias(metric_name), F.grouping_id().alias("_gid"))
     kept = None
-    parents: list[str] = []
-    for col, n, by_key in levels:
-        rows = df if kept is None else df.join(kept, parents, "left_semi")
+    for k, (col, n, by_key) in enumerate(levels, start=1):
+        parents = cols[: k - 1]
+        lvl = agg.filter(F.col("_gid") == (1 << (depth - k)) - 1).select(*cols[:k], metric_name)
         if not keep_nulls:
-            rows = rows.filter(F.col(col).isNotNull())
-        agg = rows.groupBy(*parents, col).agg(metric.alias(metric_name))
-        agg = top_terms(agg, col, metric_name, n, by_key, partition=parents)
-        parents = parents + [col]
-        kept = agg.select(*parents) if len(parents) < len(levels) else agg
+            lvl = lvl.filter(F.col(col).isNotNull())
+        top = top_terms(lvl, col, metric_name, n, by_key, partition=parents)
+        cur = top.select(*cols[:k]) if k < depth else top
+        kept = cur if kept is None else cur.join(kept, parents, "left_semi")
     return kept
 
 
