@@ -26,6 +26,7 @@ def sequence_dir(car: Column, logged_at: Column, sequence: Column) -> Column:
 
 
 def join_path(parent: Column, name: Column) -> Column:
+    """``parent/name``."""
     return F.concat(parent, F.lit("/"), name)
 
 
@@ -42,4 +43,5 @@ def ancestors(path: Column) -> Column:
 
 
 def dirname(path: Column) -> Column:
+    """A path without its last component."""
     return F.regexp_replace(path, "/[^/]*$", "")

@@ -30,4 +30,5 @@ def seconds_since(ts: Column, as_of: str | None = None) -> Column:
 
 
 def minus_seconds(ts: Column, seconds: int) -> Column:
+    """A timestamp moved back by whole seconds."""
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))

@@ -34,10 +34,12 @@ def _lit_array(values: list[str]) -> Column:
 
 
 def keys_of(fields: Column) -> Column:
+    """The field names of a request, empty when it has none."""
     return F.coalesce(F.map_keys(fields), F.array().cast("array<string>"))
 
 
 def any_protected(fields: Column, protected: list[str]) -> Column:
+    """Whether a request names any protected field."""
     return F.arrays_overlap(keys_of(fields), _lit_array(protected)) & (F.size(keys_of(fields)) > 0)
 
 
@@ -68,6 +70,7 @@ def with_current(requests: DataFrame, docs: DataFrame, key: str) -> DataFrame:
 
 def drive_outcome(op: Column, fields: Column, found: Column, check_state_first: bool,
                   schema: dict[str, DataType]) -> Column:
+    """Outcome of a drive request: not_found, invalid, protected or ok."""
     state = fields.getItem("state")
     bad_state = (op == "set_state") & (state.isNull() | ~state.isin(*DRIVE_STATES))
     invalid = bad_state | ((op == "patch") & bad_casts(fields, schema))
@@ -115,10 +118,12 @@ def fold_tags(old: Column, edits: Column) -> Column:
 
 
 def add_tags(old: Column, new: Column) -> Column:
+    """Tags followed by the new ones, duplicates kept."""
     return F.concat(F.coalesce(old, F.array().cast("array<string>")), F.coalesce(new, F.array().cast("array<string>")))
 
 
 def remove_tags(old: Column, gone: Column) -> Column:
+    """Tags without any element equal to a removed one."""
     g = F.coalesce(gone, F.array().cast("array<string>"))
     return F.filter(F.coalesce(old, F.array().cast("array<string>")),
                     lambda t: ~F.coalesce(F.array_contains(g, t), F.lit(False)))
@@ -230,6 +235,7 @@ def remove_field(drives: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def tag_change(drives: DataFrame, requests: DataFrame, op: str) -> DataFrame:
+    """Add-tags or remove-tags requests, each applied alone to the current drive."""
     r = single_drive_requests(drives, requests, op)
     r = r.withColumn("outcome", F.when(F.col("_found"), "ok").otherwise("not_found"))
     new = add_tags(F.col("old_tags"), F.col("tags")) if op == "add_tags" else remove_tags(F.col("old_tags"), F.col("tags"))

@@ -40,6 +40,7 @@ def drive_folders(entries: DataFrame, root_prefix: str = "/ingest/", ignore: lis
 
 
 def parse_drive(folders: DataFrame, name: str = "name") -> DataFrame:
+    """Folders with the parts of their drive name and whether it parses."""
     p = N.drive_parts(F.col(name))
     return folders.withColumn("_ok", p["valid"]).withColumn("project_name", p["project"]).withColumn(
         "car_id", p["car"]).withColumn("logged_at", p["logged_at"])
@@ -99,6 +100,7 @@ def drive_files(drives: DataFrame, entries: DataFrame, extension: str | None = N
 
 
 def segment_paths(df: DataFrame, areas: list[str]) -> list[Column]:
+    """The three storage paths, exports and shares of accepted segments."""
     rel = sequence_dir(F.col("car_id"), F.col("logged_at"), F.col("sequence"))
     ok = F.col("reason").isNull()
     cols = []
@@ -212,6 +214,7 @@ def fill_share(outputs: DataFrame) -> DataFrame:
 
 
 def first_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
+    """The earliest row per key by ``order``."""
     w = Window.partitionBy(key).orderBy(F.col(order).asc(), *[F.col(c) for c in df.columns if c != key][:1])
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
@@ -235,5 +238,6 @@ def nest_scenario(members: DataFrame, name: str, user: str, query: str, as_of: C
 
 
 def unnest_scenario(scenarios: DataFrame) -> DataFrame:
+    """Member rows of stored scenarios."""
     return scenarios.select("scenario_id", F.inline("scenario_segments")).select(
         "scenario_id", "member_id", "segment_id", "state")

@@ -63,6 +63,7 @@ def ring_intervals(clusters: DataFrame) -> DataFrame:
 
 
 def bucketed_intervals(clusters: DataFrame) -> DataFrame:
+    """Ring intervals repeated for every coarse hash bucket they touch, for an equi-join."""
     iv = ring_intervals(clusters)
     return iv.select(
         F.explode(

@@ -35,6 +35,7 @@ def ingest_rate(size: Column, duration: Column) -> Column:
 
 
 def totals(drives: DataFrame) -> DataFrame:
+    """Drives, files and bytes of the rows given."""
     return drives.agg(
         F.count(F.lit(1)).alias("drive_count"),
         F.coalesce(F.sum("file_count"), F.lit(0)).cast("bigint").alias("file_count"),
@@ -43,11 +44,13 @@ def totals(drives: DataFrame) -> DataFrame:
 
 
 def count_by(drives: DataFrame, key: str, n: int, by_key: str | None = None) -> DataFrame:
+    """Drives per value of ``key``, top ``n``."""
     agg = drives.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("drive_count"))
     return top_terms(agg, key, "drive_count", n, by_key)
 
 
 def size_by(drives: DataFrame, key: str, n: int) -> DataFrame:
+    """Bytes per value of ``key``, top ``n``."""
     agg = drives.filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_size"))
     return top_terms(agg, key, "total_size", n)
@@ -89,15 +92,18 @@ def active_ingestion(copying: DataFrame, clusters: int = 5, stations: int = 5) -
 
 
 def over_time(drives: DataFrame, interval: str = "week") -> DataFrame:
+    """Rows with the start of their time bucket."""
     return drives.withColumn("bucket", time_bucket(F.col("updated_at"), interval))
 
 
 def count_over_time(drives: DataFrame, interval: str = "week") -> DataFrame:
+    """Rows per non-empty time bucket."""
     return over_time(drives, interval).groupBy("bucket").agg(F.count(F.lit(1)).alias("drive_count"))
 
 
 def top_per_bucket(drives: DataFrame, key: str, metric: Column, name: str, n: int = 5,
                    interval: str = "week", by_key: str | None = None) -> DataFrame:
+    """A metric per (bucket, key), the top ``n`` keys within each bucket."""
     agg = over_time(drives, interval).filter(F.col(key).isNotNull()).groupBy("bucket", key).agg(
         metric.alias(name))
     return top_terms(agg, key, name, n, by_key, partition=["bucket"]).select("bucket", key, name)
@@ -145,11 +151,13 @@ def cartridge_tracking(cartridges: DataFrame, as_of: str = DEFAULT_AS_OF) -> Dat
 
 
 def cluster_brief(clusters: DataFrame) -> DataFrame:
+    """Average weight per cluster and availability, five each."""
     return nested_terms(clusters, [("cluster_id", 5, None), ("available", 5, None)],
                         F.avg(F.col("weight").cast("double")), "avg_weight")
 
 
 def cluster_summary(clusters: DataFrame) -> DataFrame:
+    """Latest update per cluster, availability, weight and hosts, five each."""
     levels = [("cluster_id", 5, "asc"), ("available", 5, None), ("weight", 5, None),
               ("nfs_host", 5, None), ("smb_host", 5, None)]
     return nested_terms(clusters, levels, F.max("updated_at"), "updated_at")

@@ -39,26 +39,32 @@ def apply_drive_changes(spark: SparkSession, base: str, out: str | None = None)
 
 
 def patch_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Patch requests applied alone to the current drives: the new size and duration, stamped."""
     return C.patch(_drives(spark, base), _requests(spark, base))
 
 
 def set_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Set-fields requests: refused whole for a protected field; other names become extras."""
     return C.set_fields(_drives(spark, base), _requests(spark, base))
 
 
 def remove_field(spark: SparkSession, base: str) -> DataFrame:
+    """Remove-field requests: an extra dropped or an unprotected column emptied, without a new stamp."""
     return C.remove_field(_drives(spark, base), _requests(spark, base))
 
 
 def add_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Tags appended to drives, duplicates kept."""
     return C.tag_change(_drives(spark, base), _requests(spark, base), "add_tags")
 
 
 def remove_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Every occurrence of the given tags removed from drives, other duplicates kept."""
     return C.tag_change(_drives(spark, base), _requests(spark, base), "remove_tags")
 
 
 def set_state(spark: SparkSession, base: str) -> DataFrame:
+    """Drive states set after checking each value is a drive state."""
     return C.set_state(_drives(spark, base), _requests(spark, base), DRIVE_STATES)
 
 
@@ -69,6 +75,7 @@ def insert_unique(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_by_id(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Drives and sensor versions deleted by id without cascading; ``out`` receives the reduced tables."""
     tables = {"drive": (read_table(spark, base, "drives"), "drive_id"),
               "sensor_version": (read_table(spark, base, "sensor_versions"), "sensorversion_id")}
     reduced, outcomes = C.delete_by_id(tables, _requests(spark, base))
@@ -79,6 +86,7 @@ def delete_by_id(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 
 def delete_children(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """All segments of the drives named by delete requests, one level only, counted per drive."""
     parents = _requests(spark, base).filter((F.col("entity") == "drive") & (F.col("op") == "delete"))
     remaining, report = C.delete_children(read_table(spark, base, "segments"), "drive_id", parents)
     if out:
@@ -102,20 +110,24 @@ def delete_where(spark: SparkSession, base: str, cluster_id: str = "nlx-cl04", o
 
 
 def update_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Sensor version updates in order: states checked, key fields ignored, stamped."""
     v = latest(read_table(spark, base, "sensor_versions"), "sensorversion_id")
     return C.update_versions(v, _requests(spark, base), VERSION_STATES)
 
 
 def update_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters enabled, disabled and re-weighted by requests in order."""
     return C.update_clusters(read_table(spark, base, "storage_clusters"), _requests(spark, base))
 
 
 def update_readers(spark: SparkSession, base: str) -> DataFrame:
+    """Reader changes in order, an emptied processed reader falling back to idle."""
     r = C.update_readers(read_table(spark, base, "readers"), _requests(spark, base), ("status", "empty"))
     return r.select("reader_id", "status", "ingest_state", "mount_state", "message")
 
 
 def update_usb_readers(spark: SparkSession, base: str) -> DataFrame:
+    """USB reader mount changes in order, an unmounted processed reader falling back to idle."""
     usb = read_table(spark, base, "readers").filter(F.col("doc_type") == "usbreader")
     r = C.update_readers(usb, _requests(spark, base), ("mount_state", "unmounted"))
     return r.select("reader_id", "mount_state", "ingest_state")
@@ -131,6 +143,7 @@ def apply_cartridge_changes(cartridges: DataFrame, changes: DataFrame) -> DataFr
 
 
 def expire_journal(spark: SparkSession, base: str, cutoff: str = "2024-01", out: str | None = None) -> DataFrame:
+    """Journal months with their row counts and whether they are kept; ``out`` receives the kept months."""
     j = read_table(spark, base, "journal")
     if out:
         write_table(j.filter(F.col("month") >= cutoff), os.path.join(out, "journal"), ["month"])
@@ -138,6 +151,7 @@ def expire_journal(spark: SparkSession, base: str, cutoff: str = "2024-01", out:
 
 
 def compact_catalog(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ids written more than once with the month and time of the kept row; ``out`` receives compacted tables."""
     d = read_table(spark, base, "drives")
     v = read_table(spark, base, "sensor_versions")
     if out:

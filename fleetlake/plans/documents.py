@@ -40,10 +40,12 @@ def export_documents(spark: SparkSession, base: str, out: str | None = None) ->
 
 
 def type_extras_by_suffix(spark: SparkSession, base: str) -> DataFrame:
+    """Every drive extra with the type its key's suffix gives and its value converted, one row per entry."""
     return D.extras_by_suffix(read_table(spark, base, "drives"), "drive_id")
 
 
 def infer_extra_types(spark: SparkSession, base: str) -> DataFrame:
+    """The type each unsuffixed extra key of drives, segments and journal holds over all its values."""
     return D.infer_extra_types({t: read_table(spark, base, t) for t in ("drives", "segments", "journal")})
 
 

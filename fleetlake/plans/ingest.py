@@ -43,19 +43,23 @@ def recording_by_car(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_directories(spark: SparkSession, base: str, ignore_directories: list[str] | None = None) -> DataFrame:
+    """Immediate subdirectories of every listing root, ignored system folders dropped."""
     ignore = IGNORED_DIRECTORIES if ignore_directories is None else ignore_directories
     return L.scan_directories(_entries(spark, base), ignore)
 
 
 def directory_stats(spark: SparkSession, base: str, count_dirs: bool = True) -> DataFrame:
+    """Bytes of the files directly in every listed directory and its number of entries."""
     return L.directory_stats(_entries(spark, base), count_dirs)
 
 
 def scan_leaf_files(spark: SparkSession, base: str, root: str = "/ifs/resim-drop") -> DataFrame:
+    """Files under ``root`` whose directory has no subdirectory."""
     return L.leaf_files(_entries(spark, base), root)
 
 
 def classify_names(spark: SparkSession, base: str) -> DataFrame:
+    """Kind and parts of every listed name by the recording naming grammar."""
     return L.classify_names(_entries(spark, base))
 
 
@@ -90,12 +94,14 @@ def diff_trees(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_mounts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each current drive's target lies under the mount point of an available cluster."""
     d = _drives(spark, base).select("drive_id", "target_path")
     return I.check_mounts(d, "target_path", I.mount_points(read_table(spark, base, "storage_clusters")))
 
 
 def classify_workflows(spark: SparkSession, base: str, sensor_mode: bool = True,
                        ingest_dir: str = "flc_ingest") -> DataFrame:
+    """Each cartridge's workflow: car ingest, sensor-file ingest or sensor egest."""
     return I.classify_workflows(read_table(spark, base, "cartridges"), _entries(spark, base), sensor_mode, ingest_dir)
 
 

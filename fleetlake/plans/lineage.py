@@ -18,6 +18,7 @@ from fleetlake.sources.tables import read_table
 
 
 def derive_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Export, mount and share paths of the five storage areas of every cluster."""
     return L.cluster_areas(read_table(spark, base, "storage_clusters"))
 
 
@@ -29,6 +30,7 @@ def assign_cluster(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_drives(spark: SparkSession, base: str) -> DataFrame:
+    """Drive rows for the folders on cartridges: parsed names, placement, target and share."""
     folders = L.drive_folders(read_table(spark, base, "file_entries"))
     d = L.derive_drives(folders, read_table(spark, base, "storage_clusters"))
     return d.select("root", "name", "drive_id", "reason", "project_name", "car_id", "logged_at", "state",
@@ -36,6 +38,7 @@ def derive_drives(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Segments from the recording files at each placed drive's target, numbered by name."""
     drives = latest(read_table(spark, base, "drives"), "drive_id").filter(F.col("cluster_id").isNotNull())
     s = L.derive_segments(drives, read_table(spark, base, "file_entries"), read_table(spark, base, "storage_clusters"))
     return s.select("drive_id", "segment_id", "sequence", "reason", "perm_path", "perm_export", "perm_share",
@@ -43,12 +46,14 @@ def derive_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_sensors(spark: SparkSession, base: str, types: list[str] | None = None) -> DataFrame:
+    """Sensors of the requested types for every segment, inheriting its lineage, tags and paths."""
     s = L.derive_sensors(read_table(spark, base, "segments"), read_table(spark, base, "sensors"),
                          types or ["FLC", "SOD", "XX1"])
     return s.select("sensor_id", "segment_id", "sensor_type", "reason", "state", "drive_id", "tags", "perm_path")
 
 
 def sensors_from_files(spark: SparkSession, base: str) -> DataFrame:
+    """Sensors named by permanent sensor files, rejected when their segment is unknown."""
     s = L.sensors_from_files(read_table(spark, base, "file_entries"), read_table(spark, base, "segments"))
     return s.select("parent", "name", "sensor_id", "segment_id", "sensor_type", "reason", "drive_id")
 
@@ -62,11 +67,13 @@ def version_requests(sensors: DataFrame, versions: list[str]) -> DataFrame:
 
 
 def derive_versions_from_requests(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
+    """Sensor versions for ``(sensor_id, version, request_no)`` requests; repeats conflict."""
     v = L.derive_versions(requests, read_table(spark, base, "sensors"), read_table(spark, base, "sensor_versions"))
     return v.select("sensor_id", "version", "request_no", "sensorversion_id", "reason", "state", "segment_id", "tags")
 
 
 def versions_from_files(spark: SparkSession, base: str) -> DataFrame:
+    """Sensor versions named by returned files carrying a four-digit version of a known sensor."""
     files = read_table(spark, base, "file_entries").filter(
         ~F.col("is_dir") & F.col("name").endswith(".dat")).select("parent", "name").distinct()
     v = L.versions_from_files(files, read_table(spark, base, "sensors"))
@@ -74,6 +81,7 @@ def versions_from_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def register_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """Result outputs with a missing share filled from host and path; an id's first registration wins."""
     o = L.first_by_key(read_table(spark, base, "outputs"), "asdmoutput_id", "created_at")
     return L.fill_share(o).select("asdmoutput_id", "smb_share")
 
@@ -112,6 +120,7 @@ def rebalance_plan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shared_target_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Raw target paths used by more than one current drive, since the path omits the project."""
     d = latest(read_table(spark, base, "drives"), "drive_id").filter(F.col("target_path").isNotNull()).select(
         "target_path", "drive_id")
     shared = d.groupBy("target_path").agg(F.count(F.lit(1)).alias("drives")).filter(F.col("drives") > 1)

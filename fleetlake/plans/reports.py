@@ -27,31 +27,37 @@ def fleet_totals(spark: SparkSession, base: str, as_of: str = AS_OF, lookback_da
 
 def drive_count_by_cluster(spark: SparkSession, base: str, as_of: str = AS_OF,
                            lookback_days: float = LOOKBACK, n: int = 5) -> DataFrame:
+    """Drives on each of the ``n`` clusters holding most, in the look-back window."""
     return R.count_by(_drives(spark, base, as_of, lookback_days), "cluster_id", n)
 
 
 def drive_share_by_cluster(spark: SparkSession, base: str, as_of: str = AS_OF,
                            lookback_days: float = LOOKBACK, n: int = 5) -> DataFrame:
+    """Each shown cluster's share of the drives shown."""
     return R.share_of_shown(drive_count_by_cluster(spark, base, as_of, lookback_days, n))
 
 
 def drive_size_by_cluster(spark: SparkSession, base: str, as_of: str = AS_OF,
                           lookback_days: float = LOOKBACK, n: int = 10) -> DataFrame:
+    """Bytes on each of the ``n`` clusters holding most."""
     return R.size_by(_drives(spark, base, as_of, lookback_days), "cluster_id", n)
 
 
 def drive_count_by_station(spark: SparkSession, base: str, as_of: str = AS_OF,
                            lookback_days: float = LOOKBACK, n: int = 5) -> DataFrame:
+    """Drives ingested by each of the ``n`` busiest stations."""
     return R.count_by(_drives(spark, base, as_of, lookback_days), "ingest_station", n)
 
 
 def drive_size_by_station(spark: SparkSession, base: str, as_of: str = AS_OF,
                           lookback_days: float = LOOKBACK, n: int = 5) -> DataFrame:
+    """Bytes ingested by each of the ``n`` busiest stations."""
     return R.size_by(_drives(spark, base, as_of, lookback_days), "ingest_station", n)
 
 
 def drive_stats_by_car(spark: SparkSession, base: str, as_of: str = AS_OF,
                        lookback_days: float = LOOKBACK, n: int = 1000) -> DataFrame:
+    """Drives, files and bytes of the ``n`` cars with most drives, and a totals row over them."""
     return R.stats_by_car(_drives(spark, base, as_of, lookback_days), n)
 
 
@@ -64,28 +70,33 @@ def active_by_cluster(spark: SparkSession, base: str, as_of: str = AS_OF,
 
 def active_by_station(spark: SparkSession, base: str, as_of: str = AS_OF,
                       lookback_days: float = LOOKBACK, n: int = 10) -> DataFrame:
+    """Copying drives at each of the ``n`` busiest stations."""
     return R.count_by(R.copying_drives(read_table(spark, base, "drives"), as_of, lookback_days),
                       "ingest_station", n)
 
 
 def active_ingestion(spark: SparkSession, base: str, as_of: str = AS_OF,
                      lookback_days: float = LOOKBACK) -> DataFrame:
+    """Copying drives on the first five clusters by name, then each one's five busiest stations."""
     return R.active_ingestion(R.copying_drives(read_table(spark, base, "drives"), as_of, lookback_days))
 
 
 def drive_count_by_cluster_over_time(spark: SparkSession, base: str, as_of: str = AS_OF,
                                      lookback_days: float = LOOKBACK, interval: str = "week") -> DataFrame:
+    """Drives per time bucket on the five busiest clusters of that bucket."""
     return R.top_per_bucket(_drives(spark, base, as_of, lookback_days), "cluster_id",
                             F.count(F.lit(1)), "drive_count", 5, interval)
 
 
 def drive_count_over_time(spark: SparkSession, base: str, as_of: str = AS_OF,
                           lookback_days: float = LOOKBACK, interval: str = "week") -> DataFrame:
+    """Drives per time bucket."""
     return R.count_over_time(_drives(spark, base, as_of, lookback_days), interval)
 
 
 def drive_size_by_cluster_over_time(spark: SparkSession, base: str, as_of: str = AS_OF,
                                     lookback_days: float = LOOKBACK, interval: str = "week") -> DataFrame:
+    """Bytes per time bucket on the five largest clusters of that bucket."""
     return R.top_per_bucket(_drives(spark, base, as_of, lookback_days), "cluster_id",
                             F.coalesce(F.sum("size"), F.lit(0)).cast("bigint"), "total_size", 5, interval)
 
@@ -100,6 +111,7 @@ def ingest_rate_by_cluster_over_time(spark: SparkSession, base: str, as_of: str
 
 def ingest_rate_by_station_over_time(spark: SparkSession, base: str, as_of: str = AS_OF,
                                      lookback_days: float = LOOKBACK, interval: str = "week") -> DataFrame:
+    """Mean per-drive ingest rate per time bucket for the five fastest stations."""
     d = _drives(spark, base, as_of, lookback_days).withColumn(
         "rate", R.ingest_rate(F.col("size"), F.col("ingest_duration")))
     return R.top_per_bucket(d, "ingest_station", F.avg("rate"), "avg_rate", 5, interval)
@@ -107,10 +119,12 @@ def ingest_rate_by_station_over_time(spark: SparkSession, base: str, as_of: str
 
 def journal_over_time(spark: SparkSession, base: str, as_of: str = AS_OF,
                       lookback_days: float | None = None, interval: str = "day") -> DataFrame:
+    """Journal entries per time bucket, a UTC day by default."""
     return R.journal_counts(read_table(spark, base, "journal"), as_of, lookback_days, interval)
 
 
 def tag_statistics(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """Drives per exact tag, the ``n`` most used."""
     return R.tag_counts(latest(read_table(spark, base, "drives"), "drive_id"), n)
 
 
@@ -121,23 +135,28 @@ def drive_ingest_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reader_progress(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Seconds since each reader's last update by host, port, device, mount, status and state."""
     return R.progress(read_table(spark, base, "readers"), R.READER_LEVELS, as_of)
 
 
 def usb_reader_progress(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Reader progress of USB readers, by mount state instead of status."""
     rows = read_table(spark, base, "readers").filter(F.col("doc_type") == "usbreader")
     return R.progress(rows, R.USB_READER_LEVELS, as_of)
 
 
 def cartridge_tracking(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Seconds since each cartridge's last update with its workflow, station, slot, state and usage."""
     return R.cartridge_tracking(read_table(spark, base, "cartridges"), as_of)
 
 
 def cluster_brief(spark: SparkSession, base: str) -> DataFrame:
+    """Average weight of the five heaviest clusters, by availability."""
     return R.cluster_brief(read_table(spark, base, "storage_clusters"))
 
 
 def cluster_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Latest update of the first five clusters by name, by availability, weight and hosts."""
     return R.cluster_summary(read_table(spark, base, "storage_clusters"))
 
 

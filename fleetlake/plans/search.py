@@ -26,16 +26,19 @@ def get_by_id(spark: SparkSession, base: str) -> DataFrame:
 
 
 def find_by_fields(spark: SparkSession, base: str, fields: dict | None = None) -> DataFrame:
+    """Current drives whose fields all equal the given values exactly; other names read the extras."""
     d = _current_drives(spark, base)
     return d.filter(S.field_equals(d, fields or DEFAULT_FIELDS)).select("drive_id", "car_id", "updated_at")
 
 
 def find_by_tag(spark: SparkSession, base: str, tag: str = "raw") -> DataFrame:
+    """Current drives carrying ``tag`` exactly, with how many of their tags equal it."""
     d = _current_drives(spark, base).select("drive_id", S.tag_matches(F.col("tags"), tag).alias("matches"))
     return d.filter(F.col("matches") > 0).select("drive_id", F.col("matches").cast("int"))
 
 
 def match_text(spark: SparkSession, base: str, text: str = "rsync failed") -> DataFrame:
+    """Journal entries sharing a lower-cased word with ``text``, with the number of words shared."""
     j = read_table(spark, base, "journal").select(
         "updated_at", "message", S.shared_words(F.col("message"), text).alias("shared_tokens"))
     return j.filter(F.col("shared_tokens") > 0).select("updated_at", "message", F.col("shared_tokens").cast("int"))
@@ -45,6 +48,7 @@ def search_segments(spark: SparkSession, base: str, project_name: str = "Z4", we
                     velocity_min: float = 30, velocity_max: float = 100,
                     start_lo: str = "2023-06-01T00:00:00Z", start_hi: str = "2024-01-01T00:00:00Z",
                     version_state: str = "completed") -> DataFrame:
+    """Segments of a project by weather, a speed band, a start window and a version in a given state."""
     seg = read_table(spark, base, "segments").filter(
         (F.col("project_name") == project_name) & (F.col("Weather") == weather)
         & (F.col("VelocityMax") >= velocity_min) & (F.col("VelocityMax") < velocity_max)
@@ -56,18 +60,21 @@ def search_segments(spark: SparkSession, base: str, project_name: str = "Z4", we
 
 def time_range(spark: SparkSession, base: str, lo: str = "2024-03-01T00:00:00",
                hi: str = "2024-04-01T00:00:00", offset: str = "+01:00") -> DataFrame:
+    """Current drives logged in ``[lo, hi)``, the bounds given as wall times in ``offset``."""
     d = _current_drives(spark, base)
     return d.filter((F.col("logged_at") >= S.local_instant(lo, offset))
                     & (F.col("logged_at") < S.local_instant(hi, offset))).select("drive_id", "logged_at")
 
 
 def find_children(spark: SparkSession, base: str, car_id: str = "HVK208") -> DataFrame:
+    """Every segment, sensor and sensor version under the drives of one car."""
     parents = read_table(spark, base, "drives").filter(F.col("car_id") == car_id).select("drive_id").distinct()
     return S.children(parents, read_table(spark, base, "segments"), read_table(spark, base, "sensors"),
                       read_table(spark, base, "sensor_versions"))
 
 
 def locate_partition(spark: SparkSession, base: str) -> DataFrame:
+    """The month partition holding each sensor version; ``ambiguous`` when stored more than once."""
     return S.partition_of(read_table(spark, base, "sensor_versions"))
 
 
@@ -124,6 +131,7 @@ def journal_drilldown(spark: SparkSession, base: str, as_of: str = "2024-12-30T0
 
 
 def recent_segments(spark: SparkSession, base: str, project_name: str = "K7", n: int = 100) -> DataFrame:
+    """The ``n`` most recently updated segments of a project, ranked from 1."""
     seg = read_table(spark, base, "segments").filter(F.col("project_name") == project_name)
     order = [F.col("updated_at").desc(), F.col("segment_id").asc()]
     return S.ranked(S.top_hits(seg.select("segment_id", "updated_at"), order, n), order).select(
@@ -131,6 +139,7 @@ def recent_segments(spark: SparkSession, base: str, project_name: str = "K7", n:
 
 
 def search_across_entities(spark: SparkSession, base: str, cluster_id: str = "nlx-cl01") -> DataFrame:
+    """Drives, segments, sensors and versions stored on one cluster, as one list."""
     u = S.union_entities({
         "drive": (read_table(spark, base, "drives"), "drive_id"),
         "segment": (read_table(spark, base, "segments"), "segment_id"),
@@ -142,6 +151,7 @@ def search_across_entities(spark: SparkSession, base: str, cluster_id: str = "nl
 
 def paths_by_drive(spark: SparkSession, base: str, lo: str = "2024-01-01T00:00:00Z",
                    hi: str = "2024-02-01T00:00:00Z", limit: int = 5000) -> DataFrame:
+    """Raw segment files started in ``[lo, hi)``, sorted by drive, cut to ``limit``, listed per drive."""
     seg = read_table(spark, base, "segments").filter(
         (F.col("started_at") >= instant(lo)) & (F.col("started_at") < instant(hi))).select("segment_id", "drive_id")
     d = _current_drives(spark, base).select("drive_id", "target_path")
@@ -151,6 +161,7 @@ def paths_by_drive(spark: SparkSession, base: str, lo: str = "2024-01-01T00:00:0
 
 
 def paths_by_segment(spark: SparkSession, base: str, tag: str = "raining", limit: int = 100) -> DataFrame:
+    """Permanent files of sensors tagged ``tag``, cut to ``limit``, listed per segment."""
     s = read_table(spark, base, "sensors").filter(F.array_contains(F.col("tags"), tag)).select(
         "segment_id", F.concat(F.col("perm_path"), F.lit("/"), F.col("sensor_id"), F.lit(".dat")).alias("path"))
     return S.grouped_paths(s, "segment_id", [F.col("segment_id"), F.col("path")], limit)

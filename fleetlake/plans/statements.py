@@ -12,9 +12,11 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def statement_sql(name: str) -> str:
+    """The SQL stating the result of job ``name``."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 
 
 def statement_names() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))

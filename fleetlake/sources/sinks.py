@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
+    """Write a new table; an existing location is an error unless another mode is asked for."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -19,4 +20,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Add files to a table, never replacing what is there."""
     return write_table(df, path, partition_by, mode="append")

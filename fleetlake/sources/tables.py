@@ -13,6 +13,7 @@ TABLES = [
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of one table under the catalogue folder."""
     return os.path.join(base, f"{name}.parquet")
 
 
