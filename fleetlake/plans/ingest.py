@@ -231,3 +231,11 @@ def upload_ledger(spark: SparkSession, base: str, out: str | None = None) -> Dat
     if out:
         ledger.select("record").write.mode("errorifexists").text(os.path.join(out, "upload_ledger"))
     return ledger
+
+
+def sequence_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Every file directly at each copied drive's target numbered from 1 by name (byte
+    order), the number its segment takes."""
+    d = _drives(spark, base).filter(F.col("state") == "copied")
+    seg = I.segment_files(d, _entries(spark, base), read_table(spark, base, "storage_clusters"))
+    return seg.select("drive_id", "file_name", "sequence")

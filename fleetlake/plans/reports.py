@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.times import seconds_since
 from fleetlake.model import DEFAULT_AS_OF, DEFAULT_LOOKBACK_DAYS
-from fleetlake.operators import reports as R
 from fleetlake.operators import ranking as RK
+from fleetlake.operators import reports as R
 from fleetlake.operators.current import latest
 from fleetlake.sources.tables import read_table
 
@@ -195,3 +196,18 @@ def _metric(metric: str, field: str | None):
         return F.count(F.lit(1))
     fn = {"sum": F.sum, "avg": F.avg, "max": F.max, "min": F.min}[metric]
     return fn(F.col(field))
+
+
+def updated_since(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Whole seconds since the last update of every reader, cartridge and cluster row."""
+    parts = []
+    for table, key in (("readers", "reader_id"), ("cartridges", "cartridge_id"), ("storage_clusters", "cluster_id")):
+        parts.append(read_table(spark, base, table).select(
+            F.lit(table).alias("table_name"), F.col(key).alias("doc_id"), "updated_at",
+            seconds_since(F.col("updated_at"), as_of).alias("updated_since")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def cartridge_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Each cartridge's usage in GB, null when unknown (-1), with its display label."""
+    return R.usage_columns(read_table(spark, base, "cartridges")).select("cartridge_id", "usage_gb", "usage_label")

@@ -180,3 +180,11 @@ def search(spark: SparkSession, base: str, table: str = "segments",
     df = read_table(spark, base, table)
     pred = F.expr(where) if isinstance(where, str) else where
     return df.filter(pred).select(*(columns or ["segment_id", "drive_id", "perm_path", "started_at"]))
+
+
+def top_hits(spark: SparkSession, base: str, table: str = "segments", order: str = "updated_at",
+             descending: bool = True, key: str = "segment_id", n: int = 100) -> DataFrame:
+    """The first ``n`` rows of a table in one column's order, ties broken by its id; the
+    limited sort keeps only ``n`` rows per task before merging."""
+    col = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
+    return S.top_hits(read_table(spark, base, table), [col, F.col(key).asc()], n)
