@@ -9,6 +9,8 @@ names, and placed through the broadcast placement ring. The catalogue is joined
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def cartridge_folders(entries: DataFrame, root_prefix: str = CARTRIDGE_ROOTS,
     )
 
 
+def station_of(root: Column, root_prefix: str = CARTRIDGE_ROOTS) -> Column:
+    """The ingest station of a cartridge root ``{root_prefix}{station}/{cartridge}``."""
+    return F.regexp_extract(root, "^" + re.escape(root_prefix) + "([^/]+)/", 1)
+
+
 def raw_target(prefix: Column, cluster_id: Column, car: Column, logged_at: Column) -> Column:
     """``{prefix}/{cluster}/raw/{car}/{yyyyMM}/{ddTHHmmss}``: where a drive's files are copied."""
     return F.concat(area_path(prefix, cluster_id, "raw"), F.lit("/"), N.relative_dir(car, logged_at))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.paths import ancestors
 from fleetlake.functions.times import instant
 from fleetlake.model import DEFAULT_AS_OF, IGNORED_DIRECTORIES
+from fleetlake.operators.ingest import CARTRIDGE_ROOTS
 from fleetlake.operators import ingest as I
 from fleetlake.operators import listings as L
 from fleetlake.operators.current import latest
@@ -35,10 +36,10 @@ def _drives(spark, base):
     return latest(read_table(spark, base, "drives"), "drive_id")
 
 
-def recording_by_car(spark: SparkSession, base: str) -> DataFrame:
+def recording_by_car(spark: SparkSession, base: str, root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """How much each car recorded: drive folders on cartridges parsed, sized and totalled."""
     e = _entries(spark, base)
-    return I.recording_by_car(I.cartridge_folders(e, ignore=[]), e).select(
+    return I.recording_by_car(I.cartridge_folders(e, root_prefix, ignore=[]), e).select(
         "car_id", "drives", "files", "total_size", "first_logged")
 
 
@@ -106,7 +107,7 @@ def classify_workflows(spark: SparkSession, base: str, sensor_mode: bool = True,
 
 
 def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of: str = DEFAULT_AS_OF,
-                  copy: bool = False) -> DataFrame:
+                  copy: bool = False, root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """Register every drive folder on the cartridges.
 
     With ``out``: new drive rows are written to ``out/drives`` (state ``copying``), the copy
@@ -117,7 +118,7 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
     """
     e = _entries(spark, base)
     clusters = read_table(spark, base, "storage_clusters")
-    folders = I.cartridge_folders(e)
+    folders = I.cartridge_folders(e, root_prefix)
     reg = I.register_drives(folders, e, _drives(spark, base), clusters)
     cols = ["root", "dir_name", "drive_id", "outcome", "car_id", "project_name", "logged_at", "cluster_id",
             "target_path", "size", "file_count"]
@@ -125,7 +126,7 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
         return reg.select(*cols)
     write_table(reg, os.path.join(out, "ingest_outcomes"))
     reg = spark.read.parquet(os.path.join(out, "ingest_outcomes"))
-    station = F.regexp_extract(F.col("root"), r"^/ingest/([^/]+)/", 1)
+    station = I.station_of(F.col("root"), root_prefix)
     now = instant(as_of)
     write_table(I.new_drive_rows(reg, clusters, station, now), os.path.join(out, "drives"), ["month"])
     manifest = I.copy_manifest(reg, e)
@@ -148,15 +149,15 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
     return reg.select(*cols)
 
 
-def verify_ingest(spark: SparkSession, base: str) -> DataFrame:
+def verify_ingest(spark: SparkSession, base: str, root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """Every cartridge drive folder checked against its catalogued target."""
     e = _entries(spark, base)
-    return I.verify(I.cartridge_folders(e), e, _drives(spark, base))
+    return I.verify(I.cartridge_folders(e, root_prefix), e, _drives(spark, base))
 
 
-def verify_ingest_status(spark: SparkSession, base: str) -> DataFrame:
+def verify_ingest_status(spark: SparkSession, base: str, root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """The exit status of a verification: no drives, failed or passed."""
-    return I.verify_status(verify_ingest(spark, base))
+    return I.verify_status(verify_ingest(spark, base, root_prefix))
 
 
 def segment_drives(spark: SparkSession, base: str, out: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -197,24 +198,25 @@ def route_usb_logs(spark: SparkSession, base: str, cluster_id: str = "nlx-cl01",
     return routes
 
 
-def run_summary(spark: SparkSession, base: str) -> DataFrame:
+def run_summary(spark: SparkSession, base: str, root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """Per cartridge run of the ingest: folders seen (ignored ones included), processed,
     errors and verdict."""
     e = _entries(spark, base)
-    folders = I.cartridge_folders(e)
+    folders = I.cartridge_folders(e, root_prefix)
     reg = I.register_drives(folders, e, _drives(spark, base), read_table(spark, base, "storage_clusters"))
-    all_dirs = I.cartridge_folders(e, ignore=[]).select("root", "dir_name")
+    all_dirs = I.cartridge_folders(e, root_prefix, ignore=[]).select("root", "dir_name")
     ignored = all_dirs.join(folders.select("root", "dir_name"), ["root", "dir_name"], "left_anti")
     return I.run_summary(reg, "root", ignored)
 
 
-def copy_files_plan(spark: SparkSession, base: str, dry_run: bool = True, parallelism: int = 8) -> DataFrame:
+def copy_files_plan(spark: SparkSession, base: str, dry_run: bool = True, parallelism: int = 8,
+                    root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """Copy outcomes for every file of every cartridge drive folder to its raw target.
 
     By default this is a dry run that checks each source exists; ``dry_run=False`` copies.
     """
     e = _entries(spark, base)
-    reg = I.register_drives(I.cartridge_folders(e), e, _drives(spark, base),
+    reg = I.register_drives(I.cartridge_folders(e, root_prefix), e, _drives(spark, base),
                             read_table(spark, base, "storage_clusters"))
     return copy_files(I.copy_manifest(reg, e), parallelism=parallelism, dry_run=dry_run)
 
