@@ -122,7 +122,7 @@ def parent_bucket(parent) -> "F.Column":
     return F.pmod(F.xxhash64(parent), F.lit(LISTING_BUCKETS))
 
 
-def ingest_batch(base_drives: DataFrame, clusters: DataFrame, out: str):
+def ingest_batch(base_drives: DataFrame, clusters: DataFrame, out: str, root_prefix: str = I.CARTRIDGE_ROOTS):
     """``foreachBatch`` function registering the drive folders of each batch of listings.
 
     A folder whose drive is in the catalogue, or was registered by an earlier batch, is
@@ -145,7 +145,7 @@ def ingest_batch(base_drives: DataFrame, clusters: DataFrame, out: str):
         if before is not None:
             catalogue = catalogue.unionByName(
                 before.select("drive_id", "cluster_id", "size", "file_count", "target_path"))
-        reg = I.register_drives(I.cartridge_folders(fresh), fresh, catalogue, clusters).filter(
+        reg = I.register_drives(I.cartridge_folders(fresh, root_prefix), fresh, catalogue, clusters).filter(
             F.col("outcome") == "registered")
         reg = latest(reg, "drive_id", [F.col("root").asc()])
         write_batch(reg.select("drive_id", "root", "source_path", "car_id", "project_name", "logged_at",
