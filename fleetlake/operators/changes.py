@@ -14,7 +14,7 @@ ones. That order matters only through three things, each computed set-at-a-time:
 * tags: appends and removals do not commute, so they are folded per id in ``seq`` order
   with the ``aggregate`` higher-order function over that id's tag edits only.
 
-Everything shuffles on the document id; no request passes through the driver.
+Everything shuffles on the document id; no request passes through the Spark driver.
 """
 
 from __future__ import annotations

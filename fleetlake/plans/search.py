@@ -111,7 +111,7 @@ def journal_drilldown(spark: SparkSession, base: str, as_of: str = "2024-12-30T0
     """Errors of the last hour and one cartridge's entries of the last seven days.
 
     Without a cartridge id, the cartridge with most entries is used; it is found by an
-    aggregate and joined back as a one-row frame, so nothing passes through the driver.
+    aggregate and joined back as a one-row frame, so nothing passes through the Spark driver.
     """
     j = read_table(spark, base, "journal").withColumn("cartridge_id", F.col("extra").getItem("cartridge_id"))
     now = instant(as_of)
