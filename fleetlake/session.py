@@ -33,10 +33,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster that setting names a folder every executor can reach, and it is used
-    as is. Only when it is unset (a local session) is a fresh local folder made for it.
+    as is; a cluster session without it is refused. Only a local session without it gets
+    a fresh local folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         conf = tempfile.mkdtemp(prefix="fleetlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf)
     if spark.sparkContext.getCheckpointDir() is None:
