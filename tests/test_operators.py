@@ -347,3 +347,23 @@ def test_requested_versions_are_appended_by_month(spark, base, tmp_path):
     assert written.count() == r.count() > 0
     assert {x.month for x in written.select("month").distinct().collect()} == {"2025-02"}
     assert {x.state for x in written.select("state").distinct().collect()} == {"requested"}
+
+
+def test_admission_summary_reports_a_full_cartridge_as_truncated(spark):
+    rows = [("x", "a", dt.datetime(2024, 1, 1), 60), ("x", "b", dt.datetime(2024, 1, 2), 50),
+            ("y", "c", dt.datetime(2024, 1, 1), 10)]
+    c = spark.createDataFrame(rows, "cartridge_id string, drive_id string, logged_at timestamp, total_size bigint")
+    got = {r.cartridge_id: (r.admitted, r.refused, r.verdict)
+           for r in S.admission_summary(S.admit_by_capacity(c, 100, 20)).collect()}
+    assert got == {"x": (1, 1, "truncated"), "y": (1, 0, "passed")}
+
+
+def test_returned_files_that_do_not_land_fail_their_version(spark, base, tmp_path):
+    from fleetlake.plans import shipping as PS
+    out = str(tmp_path / "returned-copy")
+    matched = PS.ingest_versions(spark, base, out=out, copy=True)
+    done = matched.filter(F.col("outcome") == "completed").count()
+    # the listed returned files do not exist on this machine, so no copy lands
+    rows = spark.read.parquet(os.path.join(out, "sensor_versions")).collect()
+    assert len(rows) == done > 0 and {r.state for r in rows} == {"failed"}
+    assert spark.read.parquet(os.path.join(out, "removable")).count() == 0
