@@ -123,3 +123,20 @@ def test_ready_drives_ship_exactly_their_sensor_files(spark, tmp_path):
     assert len(landed) == 400 and all("/flc/perm/" in p for p in landed)
     states = spark.read.parquet(os.path.join(out, "drive_states")).collect()
     assert len(states) == 20 and {r.flc_state for r in states} == {"shipped"}
+
+
+def test_listing_roots_on_executors_matches_a_plain_walk(spark, tmp_path):
+    from fleetlake.sources.listing import list_paths
+    # made-up cartridge trees for the test
+    for c in ("crt-1", "crt-2"):
+        d = tmp_path / "ingest" / "st-1" / c / "Z1_CAR1_CONT_20240101T000000" / "logs"
+        d.mkdir(parents=True)
+        (d.parent / "a.vpcap").write_bytes(b"abc")
+        (d / "run.log").write_bytes(b"")
+    roots = [str(tmp_path / "ingest" / "st-1" / c) for c in ("crt-1", "crt-2")]
+    got = list_paths(spark, roots, parallelism=2, with_digest=True).collect()
+    expected = _listing(*roots).to_pylist()
+    files = {(r.parent, r.name): (r.size, r.digest) for r in got if not r.is_dir}
+    assert files == {(r["parent"], r["name"]): (r["size"], r["digest"]) for r in expected if not r["is_dir"]}
+    dirs = {(r.parent, r.name) for r in got if r.is_dir}
+    assert dirs == {(r["parent"], r["name"]) for r in expected if r["is_dir"]}
