@@ -30,6 +30,7 @@ ENTRY_SCHEMA = StructType([
 ])
 
 BLOCK = 1 << 20
+CHUNK = 50_000  # rows handed to Spark at a time, so a huge tree never sits in memory whole
 
 
 def _md5(path: str) -> str | None:
@@ -63,7 +64,12 @@ def _lister(with_digest: bool):
         cols = [f.name for f in ENTRY_SCHEMA.fields]
         for pdf in batches:
             for root in pdf["root"]:
-                rows = list(_walk(root, with_digest, now))
+                rows = []
+                for row in _walk(root, with_digest, now):
+                    rows.append(row)
+                    if len(rows) == CHUNK:
+                        yield pd.DataFrame(rows, columns=cols)
+                        rows = []
                 if rows:
                     yield pd.DataFrame(rows, columns=cols)
     return run
