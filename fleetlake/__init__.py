@@ -10,4 +10,4 @@ Every job is a function from DataFrames to DataFrames; ``fleetlake.plans`` wires
 to tables stored as Parquet under one folder.
 """
 
-__all__ = ["model"]
+__all__ = ["functions", "model", "operators", "plans", "session", "sources", "streaming"]

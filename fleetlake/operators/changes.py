@@ -44,12 +44,11 @@ def any_protected(fields: Column, protected: list[str]) -> Column:
 
 
 def typed(value: Column, dtype: DataType) -> Column:
-    """Text to a column type; null when it does not convert."""
-    if isinstance(dtype, ArrayType):
-        return F.try_parse_json(value).cast(dtype) if hasattr(F, "try_parse_json") else F.from_json(value, dtype)
-    if isinstance(dtype, MapType):
+    """Text to a column type; null when it does not convert. Lists and maps are read as
+    JSON text."""
+    if isinstance(dtype, (ArrayType, MapType)):
         return F.from_json(value, dtype)
-    return value.try_cast(dtype) if hasattr(value, "try_cast") else F.expr(f"try_cast({value} as {dtype.simpleString()})")
+    return value.try_cast(dtype)
 
 
 def bad_casts(fields: Column, schema: dict[str, DataType]) -> Column:

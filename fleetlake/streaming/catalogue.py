@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from fleetlake.operators import ingest as I
 from fleetlake.operators.current import latest
 from fleetlake.operators.ranking import top_terms
+from fleetlake.streaming.events import none_if_missing as _none
 from fleetlake.streaming.sources import batch_folder, read_batches, write_batch
 
 
@@ -43,10 +44,6 @@ CURRENT_STATE = StructType([
 ])
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
 def _copying_delta(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     frames = [p for p in pdfs if len(p)]
     if not frames:
