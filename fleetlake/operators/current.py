@@ -32,3 +32,14 @@ def latest(df: DataFrame, key: str, order: list[str | Column] | None = None) ->
 def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Listing rows that repeat count once: distinct on the given columns."""
     return df.select(*cols).dropDuplicates(cols)
+
+
+def current_of(df: DataFrame, key: str, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The current row of only the ids named in ``ids``.
+
+    Requests touch few documents, so the catalogue is first cut to their ids by a semi
+    join (which Spark can broadcast, since its size follows the requests, not the
+    catalogue) and only those rows are shuffled to pick the current one.
+    """
+    wanted = ids.select(F.col(id_col).alias(key)).filter(F.col(key).isNotNull()).distinct()
+    return latest(df.join(wanted, key, "left_semi"), key)

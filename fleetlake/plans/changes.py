@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.model import DRIVE_STATES, VERSION_STATES
 from fleetlake.operators import changes as C
-from fleetlake.operators.current import latest
+from fleetlake.operators.current import current_of, latest
 from fleetlake.sources.sinks import write_table
 from fleetlake.sources.tables import read_table
 
@@ -28,9 +28,19 @@ def _requests(spark, base):
     return read_table(spark, base, "change_requests")
 
 
+def _requested_drives(spark, base, op: str | None = None):
+    """Current rows of the drives that drive requests (of one operation) name."""
+    r = _requests(spark, base).filter(F.col("entity") == "drive")
+    if op:
+        r = r.filter(F.col("op") == op)
+    return current_of(read_table(spark, base, "drives"), "drive_id", r)
+
+
 def apply_drive_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """All queued drive requests in seq order; the new catalogue is written to ``out``."""
-    new, outcomes = C.apply_drive_changes(_drives(spark, base), _requests(spark, base))
+    # the whole catalogue only when the new one is written; outcomes need the named drives
+    drives = _drives(spark, base) if out else _requested_drives(spark, base)
+    new, outcomes = C.apply_drive_changes(drives, _requests(spark, base))
     if out:
         write_table(new, os.path.join(out, "drives"), ["month"])
         write_table(outcomes, os.path.join(out, "drive_change_outcomes"))
@@ -40,32 +50,32 @@ def apply_drive_changes(spark: SparkSession, base: str, out: str | None = None)
 
 def patch_documents(spark: SparkSession, base: str) -> DataFrame:
     """Patch requests applied alone to the current drives: the new size and duration, stamped."""
-    return C.patch(_drives(spark, base), _requests(spark, base))
+    return C.patch(_requested_drives(spark, base, "patch"), _requests(spark, base))
 
 
 def set_fields(spark: SparkSession, base: str) -> DataFrame:
     """Set-fields requests: refused whole for a protected field; other names become extras."""
-    return C.set_fields(_drives(spark, base), _requests(spark, base))
+    return C.set_fields(_requested_drives(spark, base, "set_fields"), _requests(spark, base))
 
 
 def remove_field(spark: SparkSession, base: str) -> DataFrame:
     """Remove-field requests: an extra dropped or an unprotected column emptied, without a new stamp."""
-    return C.remove_field(_drives(spark, base), _requests(spark, base))
+    return C.remove_field(_requested_drives(spark, base, "remove_field"), _requests(spark, base))
 
 
 def add_tags(spark: SparkSession, base: str) -> DataFrame:
     """Tags appended to drives, duplicates kept."""
-    return C.tag_change(_drives(spark, base), _requests(spark, base), "add_tags")
+    return C.tag_change(_requested_drives(spark, base, "add_tags"), _requests(spark, base), "add_tags")
 
 
 def remove_tags(spark: SparkSession, base: str) -> DataFrame:
     """Every occurrence of the given tags removed from drives, other duplicates kept."""
-    return C.tag_change(_drives(spark, base), _requests(spark, base), "remove_tags")
+    return C.tag_change(_requested_drives(spark, base, "remove_tags"), _requests(spark, base), "remove_tags")
 
 
 def set_state(spark: SparkSession, base: str) -> DataFrame:
     """Drive states set after checking each value is a drive state."""
-    return C.set_state(_drives(spark, base), _requests(spark, base), DRIVE_STATES)
+    return C.set_state(_requested_drives(spark, base, "set_state"), _requests(spark, base), DRIVE_STATES)
 
 
 def insert_unique(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +121,8 @@ def delete_where(spark: SparkSession, base: str, cluster_id: str = "nlx-cl04", o
 
 def update_versions(spark: SparkSession, base: str) -> DataFrame:
     """Sensor version updates in order: states checked, key fields ignored, stamped."""
-    v = latest(read_table(spark, base, "sensor_versions"), "sensorversion_id")
+    reqs = _requests(spark, base).filter(F.col("entity") == "sensor_version")
+    v = current_of(read_table(spark, base, "sensor_versions"), "sensorversion_id", reqs)
     return C.update_versions(v, _requests(spark, base), VERSION_STATES)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.times import instant, minus_seconds
 from fleetlake.operators import search as S
-from fleetlake.operators.current import latest
+from fleetlake.operators.current import current_of, latest
 from fleetlake.sources.tables import read_table
 
 DEFAULT_FIELDS = {"project_name": "Z4", "state": "copied", "catalog_sw_version": "1.0"}
@@ -21,7 +21,7 @@ def _current_drives(spark, base):
 def get_by_id(spark: SparkSession, base: str) -> DataFrame:
     """Drives for the batch of ids named by drive change requests; absent ids reported."""
     ids = read_table(spark, base, "change_requests").filter(F.col("entity") == "drive")
-    docs = _current_drives(spark, base).select("drive_id", "state", "tags")
+    docs = current_of(read_table(spark, base, "drives"), "drive_id", ids).select("drive_id", "state", "tags")
     return S.lookup(docs, "drive_id", ids).select("drive_id", "found", "state", "tags")
 
 
