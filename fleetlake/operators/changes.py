@@ -256,7 +256,9 @@ def delete_by_id(tables: dict[str, tuple[DataFrame, str]], requests: DataFrame)
     reduced = {}
     for entity, (df, key) in tables.items():
         reqs = requests.filter((F.col("op") == "delete") & (F.col("entity") == entity))
-        counts = df.groupBy(F.col(key).alias("doc_id")).agg(F.count(F.lit(1)).alias("rows_removed"))
+        named = reqs.select(F.col("doc_id").alias(key)).distinct()
+        counts = df.join(named, key, "left_semi").groupBy(F.col(key).alias("doc_id")).agg(
+            F.count(F.lit(1)).alias("rows_removed"))
         o = reqs.join(counts, "doc_id", "left").select(
             "seq", "entity", "doc_id",
             F.when(F.col("rows_removed").isNotNull(), "ok").otherwise("not_found").alias("outcome"),
@@ -269,7 +271,7 @@ def delete_by_id(tables: dict[str, tuple[DataFrame, str]], requests: DataFrame)
 def delete_children(children: DataFrame, parent_key: str, parent_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete one level of children of the given parents; count per parent (0 allowed)."""
     ids = parent_ids.select(F.col("doc_id").alias(parent_key)).distinct()
-    counts = children.groupBy(parent_key).agg(F.count(F.lit(1)).alias("deleted"))
+    counts = children.join(ids, parent_key, "left_semi").groupBy(parent_key).agg(F.count(F.lit(1)).alias("deleted"))
     report = ids.join(counts, parent_key, "left").select(
         parent_key, F.coalesce("deleted", F.lit(0)).cast("bigint").alias("deleted"))
     return children.join(ids, parent_key, "left_anti"), report
