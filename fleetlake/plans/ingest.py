@@ -36,9 +36,14 @@ def _drives(spark, base):
     return latest(read_table(spark, base, "drives"), "drive_id")
 
 
+def _cartridge_entries(spark, base, root_prefix):
+    """Listing rows under cartridge roots only; the prefix test reaches the Parquet scan."""
+    return _entries(spark, base).filter(F.col("root").startswith(root_prefix))
+
+
 def recording_by_car(spark: SparkSession, base: str, root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """How much each car recorded: drive folders on cartridges parsed, sized and totalled."""
-    e = _entries(spark, base)
+    e = _cartridge_entries(spark, base, root_prefix)
     return I.recording_by_car(I.cartridge_folders(e, root_prefix, ignore=[]), e).select(
         "car_id", "drives", "files", "total_size", "first_logged")
 
@@ -116,7 +121,7 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
     ``copied`` or ``copy_failed``. A restart with the written drives as catalogue finds
     them ``known`` and registers nothing twice.
     """
-    e = _entries(spark, base)
+    e = _cartridge_entries(spark, base, root_prefix)
     clusters = read_table(spark, base, "storage_clusters")
     folders = I.cartridge_folders(e, root_prefix)
     reg = I.register_drives(folders, e, _drives(spark, base), clusters)
@@ -201,7 +206,7 @@ def route_usb_logs(spark: SparkSession, base: str, cluster_id: str = "nlx-cl01",
 def run_summary(spark: SparkSession, base: str, root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """Per cartridge run of the ingest: folders seen (ignored ones included), processed,
     errors and verdict."""
-    e = _entries(spark, base)
+    e = _cartridge_entries(spark, base, root_prefix)
     folders = I.cartridge_folders(e, root_prefix)
     reg = I.register_drives(folders, e, _drives(spark, base), read_table(spark, base, "storage_clusters"))
     all_dirs = I.cartridge_folders(e, root_prefix, ignore=[]).select("root", "dir_name")
@@ -215,7 +220,7 @@ def copy_files_plan(spark: SparkSession, base: str, dry_run: bool = True, parall
 
     By default this is a dry run that checks each source exists; ``dry_run=False`` copies.
     """
-    e = _entries(spark, base)
+    e = _cartridge_entries(spark, base, root_prefix)
     reg = I.register_drives(I.cartridge_folders(e, root_prefix), e, _drives(spark, base),
                             read_table(spark, base, "storage_clusters"))
     return copy_files(I.copy_manifest(reg, e), parallelism=parallelism, dry_run=dry_run)
