@@ -11,6 +11,9 @@ are hash joins on a path instead of string-prefix theta joins.
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,21 +154,50 @@ def name_list_text(names: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
-def fingerprint(folders: DataFrame, path_col: str, entries: DataFrame) -> DataFrame:
+FINGERPRINT_SCHEMA = "folder string, size bigint, count bigint, names_md5 string"
+
+
+def _digest_sorted_folders(batches):
+    """MD5 of ``['a', 'b']`` per folder over rows sorted by (folder, name), fed name by
+    name, so a folder of any size is hashed without holding its names."""
+    out = []
+    cur, h, size, count = None, None, 0, 0
+    for pdf in batches:
+        for folder, name, is_dir, sz in zip(pdf["folder"], pdf["name"], pdf["is_dir"], pdf["size"]):
+            if folder != cur:
+                if cur is not None:
+                    h.update(b"]")
+                    out.append((cur, size, count, h.hexdigest()))
+                cur, h, size, count = folder, hashlib.md5(b"["), 0, 0
+            h.update(((", " if count else "") + "'" + name + "'").encode("utf-8"))
+            count += 1
+            if not is_dir and sz is not None and not pd.isna(sz):
+                size += int(sz)
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=["folder", "size", "count", "names_md5"])
+                out = []
+    if cur is not None:
+        h.update(b"]")
+        out.append((cur, size, count, h.hexdigest()))
+    if out:
+        yield pd.DataFrame(out, columns=["folder", "size", "count", "names_md5"])
+
+
+def fingerprint(folders: DataFrame, path_col: str, entries: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Size of the files directly in each folder, its entry count and the MD5 of its
-    sorted name list; ``-1, -1, null`` for a folder with no entries.
+    sorted name list written as ``['a', 'b']``; ``-1, -1, null`` for a folder with no
+    entries.
 
-    The name list of one folder is gathered in one task; a folder is one recording
-    session's directory, whose entries are bounded by the session length.
+    The entries of a folder go to one partition (hash of the folder), are sorted by name
+    there, and are hashed as they stream past, so no folder's names are gathered into
+    one value however many there are.
     """
     wanted = folders.select(F.col(path_col).alias("parent")).filter(F.col("parent").isNotNull()).distinct()
-    e = distinct_entries(entries.join(wanted, "parent", "left_semi"))
-    per = e.groupBy(
-        F.col("parent").alias(path_col)).agg(
-        F.coalesce(F.sum(F.when(~F.col("is_dir"), F.col("size"))), F.lit(0)).cast("bigint").alias("size"),
-        F.count(F.lit(1)).cast("bigint").alias("count"),
-        F.md5(name_list_text(F.collect_list("name"))).alias("names_md5"),
-    )
+    e = distinct_entries(entries.join(wanted, "parent", "left_semi")).select(
+        F.col("parent").alias("folder"), "name", "is_dir", "size")
+    e = e.repartition(parallelism, "folder") if parallelism else e.repartition("folder")
+    per = e.sortWithinPartitions("folder", "name").mapInPandas(_digest_sorted_folders, FINGERPRINT_SCHEMA)
+    per = per.withColumnRenamed("folder", path_col)
     j = folders.join(per, path_col, "left")
     return j.withColumn("size", F.coalesce("size", F.lit(-1).cast("bigint"))).withColumn(
         "count", F.coalesce("count", F.lit(-1).cast("bigint")))

@@ -1,5 +1,6 @@
 """Physical plans: no job builds a Cartesian product, and Python runs on executors only
-in the jobs that copy files or fold shippable drives in order."""
+in the jobs that copy files, fold shippable drives in order or hash folder name lists
+as they stream past."""
 
 import importlib
 import inspect
@@ -10,7 +11,7 @@ import pytest
 import fleetlake.plans as plans_pkg
 
 PYTHON_STAGES = ["ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]
-PYTHON_ALLOWED = {"admit_by_capacity", "ship_sensors", "copy_files_plan"}
+PYTHON_ALLOWED = {"admit_by_capacity", "ship_sensors", "copy_files_plan", "directory_fingerprint"}
 
 
 def _batch_jobs():
