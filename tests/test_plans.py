@@ -43,3 +43,10 @@ def test_plan_shape(spark, base, name):
     assert "CartesianProduct" not in plan
     if name not in PYTHON_ALLOWED:
         assert not [s for s in PYTHON_STAGES if s in plan], name
+
+
+@pytest.mark.parametrize("name", ["derive_drives", "derive_segments", "assign_cluster", "rebalance_plan",
+                                  "check_mounts", "segment_drives"])
+def test_cluster_dimension_is_broadcast(spark, base, name):
+    plan = JOBS[name](spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
