@@ -117,8 +117,8 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
 
     With ``out``: new drive rows are written to ``out/drives`` (state ``copying``), the copy
     manifest to ``out/manifest``, a journal entry per folder to ``out/journal``; with
-    ``copy`` the manifest is copied and ``out/copied_drives`` holds each drive with state
-    ``copied`` or ``copy_failed``. A restart with the written drives as catalogue finds
+    ``copy`` the manifest is copied, ``out/copied_drives`` holds each drive with state
+    ``copied`` or ``copy_failed`` and the journal gets an entry per copy result. A restart with the written drives as catalogue finds
     them ``known`` and registers nothing twice.
     """
     e = _cartridge_entries(spark, base, root_prefix)
@@ -151,6 +151,14 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
         per = m.groupBy("drive_id").agg(F.bool_and(F.col("outcome").isin("copied", "skipped")).alias("_ok"))
         write_table(per.select("drive_id", F.when(F.col("_ok"), "copied").otherwise("copy_failed").alias("state")),
                     os.path.join(out, "copied_drives"))
+        done = spark.read.parquet(os.path.join(out, "copied_drives")).join(reg.select("drive_id", "root"), "drive_id")
+        copy_log = done.select(
+            F.when(F.col("state") == "copied", "INFO").otherwise("ERROR").alias("log_level"),
+            station.alias("ingest_station"), F.lit("ingest").alias("context"),
+            F.concat(F.lit("ingest "), F.col("state"), F.lit(": "), F.col("drive_id")).alias("message"),
+            now.alias("updated_at"),
+            F.array(F.concat(F.lit("root="), F.col("root")), F.concat(F.lit("action="), F.col("state"))).alias("pairs"))
+        append_table(journal_rows(copy_log), os.path.join(out, "journal"), ["month"])
     return reg.select(*cols)
 
 

@@ -73,6 +73,8 @@ def test_cartridge_ingested_copied_and_verified_twice(spark, tmp_path):
     assert copies.count() == 12 and {r.outcome for r in copies.collect()} == {"copied"}
     copied = {r.drive_id: r.state for r in spark.read.parquet(os.path.join(run1, "copied_drives")).collect()}
     assert set(copied.values()) == {"copied"}
+    log = [r.message for r in spark.read.parquet(os.path.join(run1, "journal")).collect()]
+    assert sum(m.startswith("ingest registered") for m in log) == 4 and sum(m.startswith("ingest copied") for m in log) == 4
 
     # the next catalogue holds the new drives, and the targets are listed too
     base = str(tmp_path / "catalogue2")
