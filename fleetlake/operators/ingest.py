@@ -105,10 +105,11 @@ def new_drive_rows(registered: DataFrame, clusters: DataFrame, station: Column,
 
 def copy_manifest(registered: DataFrame, entries: DataFrame) -> DataFrame:
     """Every entry directly inside each registered or known drive folder, with its target."""
-    files = distinct_entries(entries).filter(~F.col("is_dir")).select(
-        F.col("parent").alias("source_path"), "name", "size")
     d = registered.filter(F.col("outcome").isin("registered", "known")).select("drive_id", "source_path",
                                                                                "target_path")
+    wanted = d.select(F.col("source_path").alias("parent")).distinct()
+    files = distinct_entries(entries.join(wanted, "parent", "left_semi")).filter(~F.col("is_dir")).select(
+        F.col("parent").alias("source_path"), "name", "size")
     return d.join(files, "source_path").select(
         "drive_id", join_path(F.col("source_path"), F.col("name")).alias("source"),
         join_path(F.col("target_path"), F.col("name")).alias("target"), "size")
@@ -175,7 +176,9 @@ def segment_files(drives: DataFrame, entries: DataFrame, clusters: DataFrame) ->
     the session's file count.
     """
     d = drives.select("drive_id", "car_id", "project_name", "logged_at", "cluster_id", "target_path")
-    files = distinct_entries(entries).filter(~F.col("is_dir")).select(F.col("parent").alias("target_path"), "name")
+    wanted = d.select(F.col("target_path").alias("parent")).filter(F.col("parent").isNotNull()).distinct()
+    files = distinct_entries(entries.join(wanted, "parent", "left_semi")).filter(~F.col("is_dir")).select(
+        F.col("parent").alias("target_path"), "name")
     f = d.join(files, "target_path")
     f = f.withColumn("sequence", F.row_number().over(Window.partitionBy("drive_id").orderBy("name")).cast("int"))
     dim = clusters.select("cluster_id", F.col("path_prefix").alias("_prefix"))

@@ -92,7 +92,8 @@ def number_files(files: DataFrame) -> DataFrame:
 
 def drive_files(drives: DataFrame, entries: DataFrame, extension: str | None = None) -> DataFrame:
     """Distinct files directly at each drive's target path."""
-    f = entries.filter(~F.col("is_dir"))
+    wanted = drives.select(F.col("target_path").alias("parent")).filter(F.col("parent").isNotNull()).distinct()
+    f = entries.join(wanted, "parent", "left_semi").filter(~F.col("is_dir"))
     if extension:
         f = f.filter(N.extension_of(F.col("name")) == extension)
     f = f.select(F.col("parent").alias("target_path"), "name").distinct()
