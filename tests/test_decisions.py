@@ -59,3 +59,21 @@ def test_missing_host_or_path_leaves_the_share_empty(spark):
                               "asdmoutput_id string, smb_share string, smb_host string, path string")
     got = {r.asdmoutput_id: r.smb_share for r in LN.fill_share(o).collect()}
     assert got == {"o1": "\\\\h/p", "o2": None, "o3": None, "o4": "\\\\x\\y", "o5": "\\\\h/p"}
+
+
+def test_configuration_broadcast_refuses_a_large_table(spark):
+    import pytest
+
+    from fleetlake.operators.dimensions import checked_broadcast
+    rules = spark.range(11).withColumnRenamed("id", "pattern")
+    assert checked_broadcast(rules, "port rules", max_rows=11).count() == 11
+    with pytest.raises(ValueError):
+        checked_broadcast(rules, "port rules", max_rows=10)
+
+
+def test_station_comes_from_the_cartridge_root(spark):
+    df = spark.createDataFrame([("/ingest/st-7/crt-1",), ("/mnt/cart/st.8/crt-2",), ("/elsewhere/x",)], "root string")
+    got = [r.s for r in df.select(I.station_of(F.col("root"), "/ingest/").alias("s")).collect()]
+    assert got == ["st-7", "", ""]
+    got = [r.s for r in df.select(I.station_of(F.col("root"), "/mnt/cart/").alias("s")).collect()]
+    assert got == ["", "st.8", ""]
