@@ -367,3 +367,15 @@ def test_returned_files_that_do_not_land_fail_their_version(spark, base, tmp_pat
     rows = spark.read.parquet(os.path.join(out, "sensor_versions")).collect()
     assert len(rows) == done > 0 and {r.state for r in rows} == {"failed"}
     assert spark.read.parquet(os.path.join(out, "removable")).count() == 0
+
+
+def test_copy_that_keeps_failing_is_retried_then_failed(spark, tmp_path):
+    from fleetlake.sources.copy import copy_one
+    # made-up recording file for the test; its target folder is blocked by a plain file
+    src = tmp_path / "a.vpcap"
+    src.write_bytes(b"abc")
+    blocker = tmp_path / "blocked"
+    blocker.write_bytes(b"")
+    outcome, attempts, message = copy_one(str(src), str(blocker / "a.vpcap"), 3, attempts=3, wait=0)
+    assert (outcome, attempts) == ("failed", 3) and message
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["a.vpcap", "blocked"]
