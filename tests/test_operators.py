@@ -379,3 +379,16 @@ def test_copy_that_keeps_failing_is_retried_then_failed(spark, tmp_path):
     outcome, attempts, message = copy_one(str(src), str(blocker / "a.vpcap"), 3, attempts=3, wait=0)
     assert (outcome, attempts) == ("failed", 3) and message
     assert sorted(p.name for p in tmp_path.iterdir()) == ["a.vpcap", "blocked"]
+
+
+def test_import_writes_rejected_lines_and_typed_rows(spark, tmp_path):
+    from fleetlake.plans.documents import import_documents
+    # made-up document lines for the test, one of them not a JSON object
+    lines = spark.createDataFrame([('{"drive_id": "d1", "updated_at": "2024-03-01T00:00:00Z", "month": "2024-03"}',),
+                                   ("[1, 2]",)], "value string")
+    out = str(tmp_path / "imported")
+    got = import_documents(spark, lines, out=out).collect()
+    assert [r.drive_id for r in got] == ["d1"]
+    rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
+    assert [(r.document, r.reason) for r in rejected] == [("[1, 2]", "not_object")]
+    assert spark.read.parquet(os.path.join(out, "drives")).select("month").first().month == "2024-03"
