@@ -392,3 +392,17 @@ def test_import_writes_rejected_lines_and_typed_rows(spark, tmp_path):
     rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
     assert [(r.document, r.reason) for r in rejected] == [("[1, 2]", "not_object")]
     assert spark.read.parquet(os.path.join(out, "drives")).select("month").first().month == "2024-03"
+
+
+def test_expiry_and_compaction_write_what_they_keep(spark, base, tmp_path):
+    from fleetlake.plans import changes as PC
+    out = str(tmp_path / "expired")
+    months = {r.month: r.kept for r in PC.expire_journal(spark, base, cutoff="2024-01", out=out).collect()}
+    written = {r.month for r in spark.read.parquet(os.path.join(out, "journal")).select("month").distinct().collect()}
+    assert written == {m for m, kept in months.items() if kept} and written
+    out = str(tmp_path / "compacted")
+    PC.compact_catalog(spark, base, out=out).collect()
+    for table, key in (("drives", "drive_id"), ("sensor_versions", "sensorversion_id")):
+        d = spark.read.parquet(os.path.join(out, table))
+        assert d.count() == d.select(key).distinct().count() == spark.read.parquet(
+            os.path.join(base, f"{table}.parquet")).select(key).distinct().count()
