@@ -406,3 +406,17 @@ def test_expiry_and_compaction_write_what_they_keep(spark, base, tmp_path):
         d = spark.read.parquet(os.path.join(out, table))
         assert d.count() == d.select(key).distinct().count() == spark.read.parquet(
             os.path.join(base, f"{table}.parquet")).select(key).distinct().count()
+
+
+def test_deletes_write_the_remaining_rows(spark, base, tmp_path):
+    from fleetlake.plans import changes as PC
+    out = str(tmp_path / "deleted")
+    gone = {r.doc_id for r in PC.delete_by_id(spark, base, out=out).filter(F.col("entity") == "drive").collect()}
+    left = {r.drive_id for r in spark.read.parquet(os.path.join(out, "drives")).select("drive_id").distinct().collect()}
+    assert gone and not (gone & left)
+    out = str(tmp_path / "where")
+    report = {r.table_name: r for r in PC.delete_where(spark, base, cluster_id="nlx-cl04", out=out).collect()}
+    for table in ("drives", "segments"):
+        rest = spark.read.parquet(os.path.join(out, table))
+        assert rest.count() == report[table].rows_after
+        assert rest.filter(F.col("cluster_id") == "nlx-cl04").count() == 0
