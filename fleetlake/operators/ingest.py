@@ -260,12 +260,15 @@ def route_usb_logs(entries: DataFrame, clusters: DataFrame, cluster_id: str, as_
 def usb_log_manifest(routes: DataFrame, entries: DataFrame) -> DataFrame:
     """Files under each routed device's ``LOG`` folder with their destination."""
     e = distinct_entries(entries, with_root=True).filter(~F.col("is_dir"))
-    r = routes.filter(F.col("status") == "ok").select("root", "target", F.concat(F.col("root"), F.lit("/LOG")).alias(
-        "_log"))
-    j = e.join(r, (e.root == r.root) & ((e.parent == r._log) | e.parent.startswith(F.concat(r._log, F.lit("/")))))
+    r = routes.filter(F.col("status") == "ok").select(
+        F.col("root").alias("_root"), F.col("target").alias("_target"),
+        F.concat(F.col("root"), F.lit("/LOG")).alias("_log"))
+    inside = (F.col("root") == F.col("_root")) & (
+        (F.col("parent") == F.col("_log")) | F.col("parent").startswith(F.concat(F.col("_log"), F.lit("/"))))
+    j = e.join(r, inside)
     rel = F.expr("substring(concat(parent, '/', name), length(_log) + 2)")
-    return j.select(r.root, join_path(F.col("parent"), F.col("name")).alias("source"),
-                    F.concat(F.col("target"), F.lit("/"), rel).alias("target"), "size")
+    return j.select(F.col("_root").alias("root"), join_path(F.col("parent"), F.col("name")).alias("source"),
+                    F.concat(F.col("_target"), F.lit("/"), rel).alias("target"), "size")
 
 
 def run_summary(outcomes: DataFrame, run_col: str = "root", ignored: DataFrame | None = None) -> DataFrame:

@@ -142,3 +142,24 @@ def test_listing_roots_on_executors_matches_a_plain_walk(spark, tmp_path):
     assert files == {(r["parent"], r["name"]): (r["size"], r["digest"]) for r in expected if not r["is_dir"]}
     dirs = {(r.parent, r.name) for r in got if r.is_dir}
     assert dirs == {(r["parent"], r["name"]) for r in expected if r["is_dir"]}
+
+
+def test_usb_logs_are_routed_to_the_car_log_area(spark, tmp_path):
+    # made-up USB device with a car log file and a LOG folder
+    dev = tmp_path / "usb" / "sdf"
+    (dev / "LOG" / "sub").mkdir(parents=True)
+    (dev / "ABCD123_XYZ789.txt").write_bytes(b"")
+    (dev / "LOG" / "a.log").write_bytes(b"one")
+    (dev / "LOG" / "sub" / "b.log").write_bytes(b"two")
+    ifs = tmp_path / "ifs"
+    base = str(tmp_path / "catalogue")
+    _write(base, "storage_clusters", _clusters(str(ifs)))
+    _write(base, "file_entries", _listing(str(dev)))
+    out = str(tmp_path / "routed")
+    from fleetlake.plans import ingest as PI2
+    routes = PI2.route_usb_logs(spark, base, cluster_id="cl-a", as_of="2024-06-01T12:00:00Z", out=out, copy=True)
+    r = routes.first()
+    assert (r.car, r.status) == ("XYZ789", "ok")
+    assert r.target == f"{ifs}/cl-a/raw/XYZ789/melco/LOG_20240601T120000"
+    assert (ifs / "cl-a" / "raw" / "XYZ789" / "melco" / "LOG_20240601T120000" / "sub" / "b.log").read_bytes() == b"two"
+    assert {x.outcome for x in spark.read.parquet(os.path.join(out, "usb_log_copies")).collect()} == {"copied"}
