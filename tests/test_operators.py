@@ -420,3 +420,26 @@ def test_deletes_write_the_remaining_rows(spark, base, tmp_path):
         rest = spark.read.parquet(os.path.join(out, table))
         assert rest.count() == report[table].rows_after
         assert rest.filter(F.col("cluster_id") == "nlx-cl04").count() == 0
+
+
+def test_remaining_written_outputs(spark, base, tmp_path):
+    from fleetlake.plans import changes as PC
+    from fleetlake.plans import documents as PD
+    from fleetlake.plans import ingest as PI
+    out = str(tmp_path / "children")
+    report = PC.delete_children(spark, base, out=out)
+    removed = report.agg(F.sum("deleted")).first()[0]
+    segs = spark.read.parquet(os.path.join(base, "segments.parquet")).count()
+    assert spark.read.parquet(os.path.join(out, "segments")).count() == segs - removed
+    out = str(tmp_path / "export")
+    n = PD.export_documents(spark, base, out=out).count()
+    assert spark.read.text(os.path.join(out, "segments_json")).count() == n
+    out = str(tmp_path / "ledger")
+    m = PI.upload_ledger(spark, base, out=out).count()
+    assert spark.read.text(os.path.join(out, "upload_ledger")).count() == m
+    out = str(tmp_path / "journal")
+    req = spark.read.parquet(os.path.join(base, "journal.parquet")).select(
+        "log_level", "ingest_station", "context", "message", "updated_at",
+        F.transform(F.map_entries("extra"), lambda e: F.concat(e["key"], F.lit("="), e["value"])).alias("pairs"))
+    k = PD.append_journal(spark, req, out=out).count()
+    assert spark.read.parquet(os.path.join(out, "journal")).count() == k
