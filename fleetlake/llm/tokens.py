@@ -10,7 +10,8 @@ import os
 
 import numpy as np
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000
+MARK = "\0"
 _encoders: dict[int, "Encoder"] = {}
 
 
@@ -31,6 +32,13 @@ class Encoder:
         # Either blanks are dropped, or a word's ids include the blank before it.
         self.drops_blanks = self.ids("a  b ") == self.ids("a b")
         self.words: dict[str, bytes] = {}
+        # The ids that tell where the next of several words encoded together begins: any that opens
+        # with a blank, or that of a mark set after each word.
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        blank = self.tokenizer.encode(" ", add_special_tokens=False).tokens[:1] or [None]
+        self.opens = np.array([blank[0] is not None and (self.tokenizer.id_to_token(i) or "").startswith(blank[0])
+                               for i in range(size)])
+        self.mark = np.frombuffer(self.ids(MARK), "<u4")[0]
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -38,15 +46,19 @@ class Encoder:
     def learn(self, words: list[str]) -> None:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
+        words = [word for word in words if MARK not in word]
         for i in range(0, len(words), 2000):
             part = words[i:i + 2000]
-            starts = np.cumsum([0] + [len(word) + 1 for word in part])
-            encoded = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            at = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
-            cuts = (4 * np.searchsorted(at, starts)).tolist()
+            joined = f" {MARK} ".join(["", *part, ""]) if self.drops_blanks else " " + " ".join(part) + " ."
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            at = np.flatnonzero(ids == self.mark if self.drops_blanks else self.opens[ids])
+            data, skip = ids.tobytes(), int(self.drops_blanks)
+            if len(at) != len(part) + 1:  # a word broke the count, so each is encoded alone
+                self.words.update((word, self.ids(word if skip else " " + word)) for word in part)
+                continue
+            cuts = (4 * at).tolist()
             for word, a, b in zip(part, cuts, cuts[1:]):
-                self.words[word] = ids[a:b]
+                self.words[word] = data[a + 4 * skip:b]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null has none."""
