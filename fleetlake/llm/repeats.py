@@ -99,6 +99,7 @@ def with_open_fragments(docs: DataFrame, shared: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Every document with the list of its removed spans (``start``, ``end``), null if it has none."""
     spans = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = stored(spans, "spans")
     return docs.join(spans.hint("shuffle_hash"), docs.doc_id == spans.id, "left").drop("id")
 
 
