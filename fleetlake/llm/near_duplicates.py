@@ -133,7 +133,7 @@ def _stars(placed: DataFrame, turn: int) -> DataFrame:
     else:
         # Drawn by component, so that one document left beside a large group is soon the centre
         # and is then compared with all of the bucket.
-        centres = [F.min_by(member, F.xxhash64("component", "bucket", F.lit(2 * turn + i))) for i in range(2)]
+        centres = [F.min_by(member, F.xxhash64("component", "bucket", F.lit(turn)))]
     centres = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                            F.array_distinct(F.array(*centres)).alias("centres"))
     centres = centres.filter("low < high").select("bucket", F.explode("centres").alias("centre"))
