@@ -18,7 +18,7 @@ from fleetlake.functions import names as N
 from fleetlake.functions.paths import area_path, join_path, sequence_dir
 from fleetlake.model import IGNORED_DIRECTORIES
 from fleetlake.operators.dimensions import checked_broadcast
-from fleetlake.operators.listings import distinct_entries, folder_stats
+from fleetlake.operators.listings import distinct_entries, entries_below, folder_stats
 from fleetlake.operators.placement import assign
 
 CARTRIDGE_ROOTS = "/ingest/"
@@ -89,7 +89,10 @@ def register_drives(folders: DataFrame, entries: DataFrame, catalogue: DataFrame
 def new_drive_rows(registered: DataFrame, clusters: DataFrame, station: Column, as_of: Column) -> DataFrame:
     """Catalogue rows for newly registered drives, state ``copying``."""
     dim = clusters.select("cluster_id", "nfs_host", "smb_host")
-    r = registered.filter(F.col("outcome") == "registered").join(dim, "cluster_id", "left")
+    # A drive found on two cartridges is one drive; its row names the first folder.
+    first = F.row_number().over(Window.partitionBy("drive_id").orderBy("source_path")) == 1
+    r = registered.filter(F.col("outcome") == "registered").select("*", first.alias("_first")).filter("_first").join(
+        dim, "cluster_id", "left")
     rel = N.relative_dir(F.col("car_id"), F.col("logged_at"))
     return r.select(
         "drive_id", "car_id", "project_name", "cluster_id", station.alias("ingest_station"), "logged_at",
@@ -104,15 +107,12 @@ def new_drive_rows(registered: DataFrame, clusters: DataFrame, station: Column,
 
 
 def copy_manifest(registered: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every entry directly inside each registered or known drive folder, with its target."""
+    """Every file at or below each registered or known drive folder, with its target."""
     d = registered.filter(F.col("outcome").isin("registered", "known")).select("drive_id", "source_path",
                                                                                "target_path")
-    wanted = d.select(F.col("source_path").alias("parent")).distinct()
-    files = distinct_entries(entries.join(wanted, "parent", "left_semi")).filter(~F.col("is_dir")).select(
-        F.col("parent").alias("source_path"), "name", "size")
-    return d.join(files, "source_path").select(
-        "drive_id", join_path(F.col("source_path"), F.col("name")).alias("source"),
-        join_path(F.col("target_path"), F.col("name")).alias("target"), "size")
+    files = entries_below(d, "source_path", entries).filter(~F.col("is_dir"))
+    return files.select("drive_id", join_path(F.col("parent"), F.col("name")).alias("source"),
+                        join_path(F.col("target_path"), F.col("rel_path")).alias("target"), "size")
 
 
 def verify(folders: DataFrame, entries: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -148,7 +148,9 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
         write_table(done, os.path.join(out, "copy_outcomes"))
         m = spark.read.parquet(os.path.join(out, "manifest")).join(
             spark.read.parquet(os.path.join(out, "copy_outcomes")).select("source", "outcome"), "source")
-        per = m.groupBy("drive_id").agg(F.bool_and(F.col("outcome").isin("copied", "skipped")).alias("_ok"))
+        # A drive without files has nothing left to copy.
+        known = reg.filter(F.col("outcome").isin("registered", "known")).select("drive_id").distinct()
+        per = known.join(m, "drive_id", "left").groupBy("drive_id").agg(F.bool_and(F.coalesce(F.col("outcome").isin("copied", "skipped"), F.lit(True))).alias("_ok"))
         write_table(per.select("drive_id", F.when(F.col("_ok"), "copied").otherwise("copy_failed").alias("state")),
                     os.path.join(out, "copied_drives"))
         done = spark.read.parquet(os.path.join(out, "copied_drives")).join(reg.select("drive_id", "root"), "drive_id")
@@ -222,7 +224,7 @@ def run_summary(spark: SparkSession, base: str, root_prefix: str = CARTRIDGE_ROO
     return I.run_summary(reg, "root", ignored)
 
 
-def copy_files_plan(spark: SparkSession, base: str, dry_run: bool = True, parallelism: int = 8,
+def copy_files_plan(spark: SparkSession, base: str, dry_run: bool = True, parallelism: int | None = None,
                     root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
     """Copy outcomes for every file of every cartridge drive folder to its raw target.
 

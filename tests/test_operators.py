@@ -286,14 +286,39 @@ def test_validation_splits_every_row_once(spark, base, tmp_path):
         assert valid + rejected == n == got.filter(F.col("entity") == t).count()
 
 
-def test_returned_versions_are_written_completed(spark, base, tmp_path):
+def test_nothing_counts_as_arrived_or_shipped_without_a_copy(spark, base, tmp_path):
     from fleetlake.plans import shipping as PS
-    out = str(tmp_path / "returned")
-    matched = PS.ingest_versions(spark, base, out=out)
-    done = {r.sensorversion_id for r in matched.filter(F.col("outcome") == "completed").collect()}
-    rows = spark.read.parquet(os.path.join(out, "sensor_versions")).collect()
-    assert {r.sensorversion_id for r in rows} == done and all(r.state == "completed" for r in rows)
-    assert spark.read.parquet(os.path.join(out, "removable")).count() == len(done)
+    out = tmp_path / "returned"
+    matched = PS.ingest_versions(spark, base, out=str(out))
+    done = matched.filter(F.col("outcome") == "completed").count()
+    assert spark.read.parquet(str(out / "copy_manifest")).count() == done > 0
+    assert not (out / "sensor_versions").exists() and not (out / "removable").exists()
+    PS.ship_sensors(spark, base, out=str(tmp_path / "ship"))
+    assert not (tmp_path / "ship" / "sensor_states").exists() and not (tmp_path / "ship" / "drive_states").exists()
+
+
+def test_copy_sees_a_changed_file_of_equal_size_and_a_missing_target(spark, tmp_path):
+    source, target = tmp_path / "in" / "a", tmp_path / "out" / "drive" / "a"
+    source.parent.mkdir()
+    source.write_text("old")
+    m = spark.createDataFrame([(str(source), str(target), 3), (str(source), None, 3)], "source string, target string, size long")
+    assert sorted(r.outcome for r in copy_files(m, wait=0).collect()) == ["copied", "no_target"]
+    source.write_text("new")
+    os.utime(source, (1, 1))
+    assert sorted(r.outcome for r in copy_files(m, wait=0).collect()) == ["no_target", "target_differs"]
+
+
+def test_manifest_reaches_into_subfolders(spark):
+    from fleetlake.operators.ingest import copy_manifest
+    drives = spark.createDataFrame([("d", "/in/s/c/d", "/raw/d", "registered")],
+                                   "drive_id string, source_path string, target_path string, outcome string")
+    rows = [("/in/s/c", "d", True), ("/in/s/c/d", "a", False), ("/in/s/c/d", "logs", True), ("/in/s/c/d/logs", "run.log", False),
+            ("/in/s/c/dd", "other", False)]
+    entries = spark.createDataFrame([("/in", *r, 1, None, None, None) for r in rows],
+                                    "root string, parent string, name string, is_dir boolean, size long, "
+                                    "modified_at timestamp, digest string, listed_at timestamp")
+    assert {(r.source, r.target) for r in copy_manifest(drives, entries).collect()} == {
+        ("/in/s/c/d/a", "/raw/d/a"), ("/in/s/c/d/logs/run.log", "/raw/d/logs/run.log")}
 
 
 def test_ship_sensors_writes_states_and_a_failed_copy_fails_its_drive(spark, base, tmp_path):
