@@ -124,9 +124,12 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     return named.select("a", "b", "text_a", "text_b").mapInArrow(_resembles(words, percent), "a long, b long")
 
 
-def _stars(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a few centres of each bucket with its members in other components."""
-    member = F.struct("doc", "component")
+def _stars(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of a few centres of each bucket with its members in other components.
+
+    Pairs whose sizes alone rule the similarity out are left out.
+    """
+    member = F.struct("doc", "component", "n_shingles")
     if turn == 0:
         # Not drawn by bucket: the many buckets of one group then name the same pairs.
         centres = [F.min(member), F.min_by(member, F.xxhash64("doc"))]
@@ -137,7 +140,9 @@ def _stars(placed: DataFrame, turn: int) -> DataFrame:
     centres = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                            F.array_distinct(F.array(*centres)).alias("centres"))
     centres = centres.filter("low < high").select("bucket", F.explode("centres").alias("centre"))
-    return placed.join(centres, "bucket").filter("component <> centre.component").select(
+    sizes = F.col("n_shingles"), F.col("centre.n_shingles")
+    close = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    return placed.join(centres, "bucket").filter("component <> centre.component").filter(close).select(
         F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct()
 
 
@@ -159,14 +164,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     # Of equal sets only the document with the least id goes on.
     same = ["n_shingles", "sum1", "sum2"]
     sets = known.groupBy(*same).agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("first"))
-    members = sets.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"))
+    members = sets.select(F.col("first").alias("doc"), "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
 
     tested, groups, turn = None, None, 0
     placed = members.withColumn("component", F.col("doc"))
     while True:
-        pairs = _stars(placed, turn)
+        pairs = _stars(placed, turn, percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
