@@ -16,7 +16,7 @@ from fleetlake.operators import ingest as I
 from fleetlake.operators.current import latest
 from fleetlake.operators.ranking import top_terms
 from fleetlake.streaming.events import none_if_missing as _none
-from fleetlake.streaming.sources import batch_folder, read_batches, write_batch
+from fleetlake.streaming.sources import batch_folder, newest_batch, read_batches, write_batch
 
 
 def journal_window_counts(journal: DataFrame, size: str = "1 hour", delay: str = "1 day") -> DataFrame:
@@ -98,11 +98,10 @@ def active_breakdown_batch(out: str):
     def run(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
         counts_path = os.path.join(out, "counts")
-        prev = read_batches(spark, counts_path, upto=batch_id - 1)
+        prev = newest_batch(spark, counts_path, upto=batch_id - 1)
         d = deltas.select("cluster_id", "ingest_station", F.col("delta").alias("n"))
         if prev is not None:
-            last = prev.agg(F.max("batch_id")).first()[0]
-            d = d.unionByName(prev.filter(F.col("batch_id") == last).select("cluster_id", "ingest_station", "n"))
+            d = d.unionByName(prev.select("cluster_id", "ingest_station", "n"))
         counts = d.groupBy("cluster_id", "ingest_station").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
         write_batch(counts, counts_path, batch_id)
         cur = batch_folder(spark, counts_path, batch_id)
@@ -126,7 +125,8 @@ def ingest_batch(base_drives: DataFrame, clusters: DataFrame, out: str, root_pre
     not registered again; a drive seen on two cartridges of one batch is registered once.
 
     Verification is incremental: ``pending`` holds, per registered drive, the source names
-    not yet seen at its target. Each batch adds the new drives' source names, then drops
+    not yet seen at its target. Each batch adds the names it lists in the source folders of
+    all registered drives, then drops
     every pending name now listed at its target, looked up in the listings stored so far
     (partitioned by a hash of the directory, so only the needed buckets are read). A
     drive is verified once nothing is pending for it.
@@ -147,13 +147,12 @@ def ingest_batch(base_drives: DataFrame, clusters: DataFrame, out: str, root_pre
         reg = latest(reg, "drive_id", [F.col("root").asc()])
         write_batch(reg.select("drive_id", "root", "source_path", "car_id", "project_name", "logged_at",
                                "cluster_id", "target_path", "size", "file_count"), reg_path, batch_id)
-        new = batch_folder(spark, reg_path, batch_id)
+        registered = read_batches(spark, reg_path, upto=batch_id)
         names = fresh.select(F.col("parent").alias("source_path"), "name").distinct()
-        pending = new.select("drive_id", "source_path", "target_path").join(names, "source_path").drop("source_path")
-        prev = read_batches(spark, os.path.join(out, "pending"), upto=batch_id - 1)
+        pending = registered.select("drive_id", "source_path", "target_path").join(names, "source_path").drop("source_path")
+        prev = newest_batch(spark, os.path.join(out, "pending"), upto=batch_id - 1)
         if prev is not None:
-            last = prev.agg(F.max("batch_id")).first()[0]
-            pending = pending.unionByName(prev.filter(F.col("batch_id") == last).drop("batch_id"))
+            pending = pending.unionByName(prev).distinct()
         pending = pending.withColumn("pb", parent_bucket(F.col("target_path")))
         listed = read_batches(spark, listing_path, upto=batch_id).select(
             F.col("parent").alias("target_path"), "name", "pb")
