@@ -47,9 +47,9 @@ DRIVE_FIELDS = [
     "source_path", "target_path", "state", "flc_state", "tags", "size",
     "file_count", "ingest_duration",
 ]
-# Drive fields that bulk changes may touch; every other declared field is protected.
+# Drive fields that bulk changes may touch; every other column is protected.
 DRIVE_UNPROTECTED = ["ingest_station", "flc_state"]
-DRIVE_PROTECTED = [f for f in DRIVE_FIELDS if f not in DRIVE_UNPROTECTED]
+DRIVE_PROTECTED = [f for f in [*DRIVE_FIELDS, "month", "extra"] if f not in DRIVE_UNPROTECTED]
 
 # Key fields of a sensor version that updates silently ignore.
 VERSION_KEY_FIELDS = ["sensorversion_id", "sensor_id", "version"]

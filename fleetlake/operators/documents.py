@@ -80,7 +80,8 @@ def parse_documents(lines: DataFrame, text_col: str = "value") -> DataFrame:
         elif isinstance(f.dataType, TimestampType):
             cols.append(lenient_timestamp(s(n)).alias(n))
         elif n in ("size", "file_count", "ingest_duration"):
-            cols.append(F.coalesce(s(n).try_cast(f.dataType), F.lit(0).cast(f.dataType)).alias(n))
+            number = s(n).try_cast("decimal(38,6)").try_cast(f.dataType)  # also reads 12.0 and 1.5E9
+            cols.append(F.coalesce(number, F.lit(0).cast(f.dataType)).alias(n))
         elif n == "state":
             cols.append(F.coalesce(s(n), F.lit(DRIVE_STATES[0])).alias(n))
         elif n == "flc_state":

@@ -76,10 +76,16 @@ def append_journal(spark: SparkSession, requests: DataFrame, out: str | None = N
 
 def load_station_logs(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Journal fields of the entries in station log text files."""
-    e = J.log_entries(J.read_log_lines(spark, paths))
+    e = J.log_entries(J.read_log_lines(spark, paths)).filter(F.col("reason").isNull())
     return e.select("updated_at", "log_level", "ingest_station", "context", "message")
 
 
+def rejected_log_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Station log text that is no entry: ``file``, ``message`` and ``reason``."""
+    e = J.log_entries(J.read_log_lines(spark, paths))
+    return e.filter(F.col("reason").isNotNull()).select("file", "message", "reason")
+
+
 def read_remote_listing(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Entries parsed from saved remote listing lines ``(parent, line)``."""
     return L.parse_remote_listing(lines)

@@ -28,7 +28,7 @@ def get_by_id(spark: SparkSession, base: str) -> DataFrame:
 def find_by_fields(spark: SparkSession, base: str, fields: dict | None = None) -> DataFrame:
     """Current drives whose fields all equal the given values exactly; other names read the extras."""
     d = _current_drives(spark, base)
-    return d.filter(S.field_equals(d, fields or DEFAULT_FIELDS)).select("drive_id", "car_id", "updated_at")
+    return d.filter(S.field_equals(d, DEFAULT_FIELDS if fields is None else fields)).select("drive_id", "car_id", "updated_at")
 
 
 def find_by_tag(spark: SparkSession, base: str, tag: str = "raw") -> DataFrame:

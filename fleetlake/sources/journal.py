@@ -1,9 +1,13 @@
 """The journal: append-only log entries, partitioned by the month they were written.
 
 Two ways in. Log requests (level, station, context, message, time and ``k=v`` extras)
-are appended as rows. Station log files, written as text lines
-``yyyy-MM-dd HH:mm:ss,SSS LEVEL HOST CONTEXT: MESSAGE`` with multi-line messages
-continued on following lines, are loaded back into rows.
+are appended as rows. Station log files, kept in one folder per station, are loaded back
+into rows. Their entries start with ``yyyy-MM-ddTHH:mm:ss.SSSZ LEVEL `` and go on in one of
+three layouts; multi-line messages are continued on following lines:
+
+* device events: ``HOST context:udev device:DEVICE PID MESSAGE``
+* other device contexts: ``HOST context:CONTEXT device:DEVICE MESSAGE``
+* programs: ``CONTEXT filename:FILE line(N) MESSAGE``; the folder names the station
 
 Loading text keeps file order without reading any file in one task: lines are numbered
 within each input split, a continuation line is attached to the last entry start before
@@ -19,10 +23,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.sources.sinks import append_table
 
-LOG_LINE = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) "
-            r"(\S+) (\S+) ([^:]*): ?(.*)$")
-LOG_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} "
-LOG_TIME = "yyyy-MM-dd HH:mm:ss,SSS"
+LOG_START = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3})Z (\S+) "
+EVENT_LINE = LOG_START + r"(\S+) context:(udev) device:\S* [0-9]+ ?(.*)$"
+DEVICE_LINE = LOG_START + r"(\S+) context:((?!udev ).*?) device:\S* ?(.*)$"
+PROGRAM_LINE = LOG_START + r"()(.*?) ?filename:\S* line\([0-9]+\) ?(.*)$"
+LOG_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 
 def extras_from_pairs(pairs: Column) -> Column:
@@ -58,7 +63,7 @@ def append_journal(requests: DataFrame, path: str | None = None) -> DataFrame:
 
 def read_log_lines(spark, paths: list[str] | str) -> DataFrame:
     """Text lines with their file, split start and order within the split."""
-    df = spark.read.text(paths)
+    df = spark.read.option("recursiveFileLookup", "true").text(paths, lineSep="\n")
     return df.select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line"))
@@ -70,6 +75,9 @@ def log_entries(lines: DataFrame) -> DataFrame:
     An entry starts at a line with a timestamp; following lines without one continue its
     message. An impossible timestamp gives a null ``updated_at``; the entry is kept. A
     ``-`` station is null.
+
+    ``reason`` is null for entries. What cannot be read comes back as ``message`` with a reason:
+    ``no_layout`` (an entry in none of the layouts) or ``no_entry`` (a line before any entry).
     """
     l = lines.withColumn("_start", F.col("line").rlike(LOG_START))
     in_split = Window.partitionBy("file", "block").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
@@ -83,31 +91,35 @@ def log_entries(lines: DataFrame) -> DataFrame:
     l = l.join(splits, ["file", "block"], "left")
     own_block = F.when(F.col("_owner").isNotNull(), F.col("block")).otherwise(F.col("_carry.b"))
     own_pos = F.coalesce(F.col("_owner"), F.col("_carry.p"))
-    l = l.withColumn("_eb", own_block).withColumn("_ep", own_pos).filter(F.col("_ep").isNotNull())
+    l = l.withColumn("_eb", own_block).withColumn("_ep", own_pos)
+    none = F.lit(None).cast("string")
+    orphans = l.filter(F.col("_ep").isNull()).select(
+        none.cast("timestamp").alias("updated_at"), none.alias("log_level"), none.alias("ingest_station"),
+        none.alias("context"), F.col("line").alias("message"), "file", "block", "pos", F.lit("no_entry").alias("reason"))
+    l = l.filter(F.col("_ep").isNotNull())
     heads = l.filter(F.col("_start")).select(
         "file", F.col("block").alias("_eb"), F.col("pos").alias("_ep"), "line")
     conts = l.filter(~F.col("_start")).groupBy("file", "_eb", "_ep").agg(
         F.array_sort(F.collect_list(F.struct("block", "pos", "line"))).alias("_more"))
     e = heads.join(conts, ["file", "_eb", "_ep"], "left")
-    m = F.regexp_extract(F.col("line"), LOG_LINE, 5)
+    line = F.col("line")
+    layout = F.when(line.rlike(EVENT_LINE), F.lit(EVENT_LINE)).when(line.rlike(DEVICE_LINE), F.lit(DEVICE_LINE)).when(
+        line.rlike(PROGRAM_LINE), F.lit(PROGRAM_LINE))
+
+    def part(n: int) -> Column:
+        return F.coalesce(*[F.when(layout == p, F.regexp_extract(line, p, n))
+                            for p in (EVENT_LINE, DEVICE_LINE, PROGRAM_LINE)])
     more = F.transform(F.coalesce(F.col("_more"), F.array()), lambda x: x["line"])
-    message = F.when(F.size(more) > 0, F.concat(m, F.lit("\n"), F.array_join(more, "\n"))).otherwise(m)
-    station = F.regexp_extract(F.col("line"), LOG_LINE, 3)
+    message = F.array_join(F.concat(F.array(F.coalesce(part(5), line)), more), "\n")
+    # The folder is either the station's name or, as partitioned tables have it, ``column=name``.
+    folder = F.regexp_replace(F.element_at(F.split("file", "/"), -2), "^[^=]*=", "")
+    station = F.when(layout == PROGRAM_LINE, F.url_decode(folder)).otherwise(part(3))
     return e.select(
-        F.try_to_timestamp(F.regexp_extract(F.col("line"), LOG_LINE, 1), F.lit(LOG_TIME)).alias("updated_at"),
-        F.regexp_extract(F.col("line"), LOG_LINE, 2).alias("log_level"),
+        F.try_to_timestamp(F.regexp_extract(line, LOG_START, 1), F.lit(LOG_TIME)).alias("updated_at"),
+        F.regexp_extract(line, LOG_START, 2).alias("log_level"),
         F.when(station != "-", station).alias("ingest_station"),
-        F.regexp_extract(F.col("line"), LOG_LINE, 4).alias("context"),
+        part(4).alias("context"),
         message.alias("message"),
         F.col("file"), F.col("_eb").alias("block"), F.col("_ep").alias("pos"),
-    )
-
-
-def render_log_lines(journal: DataFrame) -> DataFrame:
-    """A journal row as station log text: one ``value`` per entry, continuation lines
-    included after embedded newlines; an empty station is written as ``-``."""
-    station = F.when(F.coalesce(F.col("ingest_station"), F.lit("")) == "", F.lit("-")).otherwise(
-        F.col("ingest_station"))
-    return journal.select(F.concat(
-        F.date_format("updated_at", LOG_TIME), F.lit(" "), F.col("log_level"), F.lit(" "), station, F.lit(" "),
-        F.col("context"), F.lit(": "), F.col("message")).alias("value"), "updated_at")
+        F.when(layout.isNull(), F.lit("no_layout")).alias("reason"),
+    ).unionByName(orphans)

@@ -62,8 +62,9 @@ def test_log_text_reassembles_entries_across_splits(spark, tmp_path):
         msg = f"event {i}" if i % 7 else f"Traceback {i}\n  File x, line {i}\n\nValueError: bad = {i}"
         entries.append((dt.datetime(2024, 5, 1, 0, 0, tzinfo=UTC) + dt.timedelta(seconds=i), "ERROR" if i % 7 == 0
                         else "INFO", "-" if i % 5 == 0 else "ingest-0001", "ingest", msg))
-    text = "".join(f"{t:%Y-%m-%d %H:%M:%S},000 {lvl} {host} {ctx}: {msg}\n" for t, lvl, host, ctx, msg in entries)
-    text = "orphan line before any entry\n" + text + "2024-02-30 10:00:00,000 INFO ingest-0002 ctx: impossible day\n"
+    text = "".join(f"{t:%Y-%m-%dT%H:%M:%S}.000Z {lvl} {host} context:{ctx} device:sdb {msg}\n" for t, lvl, host, ctx, msg in entries)
+    text = ("orphan line before any entry\n" + text
+            + "2024-02-30T10:00:00.000Z INFO ingest-0002 context:ctx device:sdb impossible day\n")
     path = tmp_path / "station.log"
     path.write_text(text)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
@@ -71,6 +72,8 @@ def test_log_text_reassembles_entries_across_splits(spark, tmp_path):
         lines = J.read_log_lines(spark, str(path))
         assert lines.select("block").distinct().count() > 5
         got = J.log_entries(lines).collect()
+        assert [(r.message, r.reason) for r in got if r.reason] == [("orphan line before any entry", "no_entry")]
+        got = [r for r in got if not r.reason]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == len(entries) + 1
@@ -82,6 +85,23 @@ def test_log_text_reassembles_entries_across_splits(spark, tmp_path):
     assert by_msg["impossible day"].updated_at is None
 
 
+def test_station_log_layouts(spark, tmp_path):
+    # made-up station log lines for the test
+    start = "2024-05-01T00:00:00.123Z"
+    folder = tmp_path / "ingest-0003"
+    folder.mkdir()
+    (folder / "a.log").write_text(
+        f"{start} INFO ingest-0001 context:udev device:sdb 4711 12 disks added\n"
+        f"{start} ERROR - context:reader device:sdc 7 files lost\nmore\n"
+        f"{start} DEBUG egest filename:worker.py line(12) context: none\n{start} INFO what is this\n")
+    got = J.log_entries(J.read_log_lines(spark, str(tmp_path))).orderBy("pos").collect()
+    assert [(r.log_level, r.ingest_station, r.context, r.message, r.reason) for r in got] == [
+        ("INFO", "ingest-0001", "udev", "12 disks added", None), ("ERROR", None, "reader", "7 files lost\nmore", None),
+        ("DEBUG", "ingest-0003", "egest", "context: none", None),
+        ("INFO", None, None, f"{start} INFO what is this", "no_layout")]
+    assert {r.updated_at.microsecond for r in got} == {123000}
+
+
 def test_extras_split_on_first_equals_and_last_key_wins(spark):
     req = spark.createDataFrame([(["a=b=c", "k=1", "k=2", "flag", "empty="],)], "pairs array<string>")
     got = req.select(J.extras_from_pairs(F.col("pairs")).alias("m")).first().m
@@ -99,13 +119,15 @@ def test_documents_round_trip_and_rejects(spark):
     assert parsed["d1"]["x_long"] == "5" and "project_name" not in parsed["d2"]
     lines = docs.select(F.col("doc").alias("value")).unionByName(
         spark.createDataFrame([("[1, 2]",), ("not json",), ('{"drive_id": "d3", "updated_at": "20240102T030405", '
-                                                             '"n": 7, "o": {"a": 1}}',)], "value string"))
+                                                             '"n": 7, "o": {"a": 1}}',),
+                                ('{"drive_id": "d4", "size": 12.0, "file_count": 1.5E3}',)], "value string"))
     parsed_rows = D.parse_documents(lines).collect()
     assert [r.reason for r in parsed_rows if r.drive_id is None] == ["not_object", "not_object"]
     back = {r.drive_id: r for r in parsed_rows if r.drive_id is not None}
     d1 = back["d1"]
     assert list(d1.tags) == ["raw", "raw", " Raw"] and d1.size == 10 and d1.extra == {"x_long": "5"}
     assert d1.updated_at.replace(tzinfo=None) == dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
+    assert (back["d4"].size, back["d4"].file_count) == (12, 1500)
     d3 = back["d3"]
     assert (d3.state, d3.flc_state, list(d3.tags), d3.size, d3.ingest_duration) == ("created", "not_ready", [], 0, 0)
     assert d3.extra == {"n": "7", "o": '{"a":1}'}
