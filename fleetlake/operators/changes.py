@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from fleetlake.model import DRIVE_FIELDS, DRIVE_PROTECTED, DRIVE_STATES
 from fleetlake.operators.current import latest
@@ -72,7 +72,8 @@ def drive_outcome(op: Column, fields: Column, found: Column, check_state_first:
     """Outcome of a drive request: not_found, invalid, protected or ok."""
     state = fields.getItem("state")
     bad_state = (op == "set_state") & (state.isNull() | ~state.isin(*DRIVE_STATES))
-    invalid = bad_state | ((op == "patch") & bad_casts(fields, schema))
+    new_key = F.coalesce(F.map_contains_key(fields, F.lit("drive_id")), F.lit(False))
+    invalid = bad_state | ((op == "patch") & (new_key | bad_casts(fields, schema)))
     protected = op.isin("set_fields", "remove_field") & any_protected(fields, DRIVE_PROTECTED)
     known = op.isin("patch", "set_fields", "remove_field", "add_tags", "remove_tags", "set_state", "delete")
     out = F.when(~found, "not_found").when(~known, "invalid").when(protected, "protected").when(
@@ -107,11 +108,11 @@ def last_values(events: DataFrame) -> DataFrame:
 
 
 def fold_tags(old: Column, edits: Column) -> Column:
-    """Apply ``(seq, op, tags)`` edits sorted by seq: append keeping duplicates, or remove
-    every element equal to a given tag while keeping other duplicates."""
+    """Apply ``(seq, op, tags)`` edits sorted by seq: append keeping duplicates, remove every
+    element equal to a given tag while keeping other duplicates, or (patch) replace them all."""
     def step(acc, x):
         gone = F.coalesce(x["tags"], F.array().cast("array<string>"))
-        return F.when(x["op"] == "add_tags", F.concat(acc, gone)).otherwise(
+        return F.when(x["op"] == "add_tags", F.concat(acc, gone)).when(x["op"] == "patch", gone).otherwise(
             F.filter(acc, lambda t: ~F.coalesce(F.array_contains(gone, t), F.lit(False))))
     return F.aggregate(edits, F.coalesce(old, F.array().cast("array<string>")), step)
 
@@ -153,8 +154,10 @@ def apply_drive_changes(drives: DataFrame, requests: DataFrame) -> tuple[DataFra
 
     ok = r.filter(F.col("outcome") == "ok")
     vals = last_values(field_events(ok, list(schema)))
-    tag_edits = ok.filter(F.col("op").isin("add_tags", "remove_tags")).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "op", "tags"))).alias("_tags"))
+    patched = (F.col("op") == "patch") & F.map_contains_key("fields", F.lit("tags"))
+    given = F.when(patched, typed(F.col("fields").getItem("tags"), ArrayType(StringType()))).otherwise(F.col("tags"))
+    tag_edits = ok.filter(F.col("op").isin("add_tags", "remove_tags") | patched).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "op", given.alias("tags")))).alias("_tags"))
     stamp = ok.filter(F.col("op").isin(*STAMPING_OPS)).groupBy("doc_id").agg(
         F.max_by("requested_at", "seq").alias("_stamp"))
     deleted = ok.filter(F.col("op") == "delete").select("doc_id").distinct()
@@ -174,7 +177,7 @@ def apply_drive_changes(drives: DataFrame, requests: DataFrame) -> tuple[DataFra
         elif c == "updated_at":
             cols.append(F.coalesce("_stamp", "updated_at").alias("updated_at"))
         elif c == "extra":
-            cols.append(F.when(F.col("_extra").isNotNull(), put_extras(F.col("extra"), F.col("_extra"))).otherwise(
+            cols.append(F.when(F.size("_extra") > 0, put_extras(F.col("extra"), F.col("_extra"))).otherwise(
                 F.col("extra")).alias("extra"))
         else:
             cols.append(F.col(c))

@@ -3,7 +3,7 @@ a storage cluster, registered, copied to the raw area, verified and cut into seg
 
 The plan is the same at any size: listings are reduced to per-folder statistics by a
 partial/final aggregate keyed on the folder path, joined once to the parsed folder
-names, and placed through the broadcast placement ring. The catalogue is joined on
+names, and placed through the placement ring. The catalogue is joined on
 ``drive_id`` (a shuffle join; it grows with the data and is never broadcast blindly).
 """
 
@@ -204,16 +204,20 @@ def mount_points(clusters: DataFrame) -> DataFrame:
 def check_mounts(paths: DataFrame, path_col: str, mounts: DataFrame) -> DataFrame:
     """``mounted``: the path starts with some mount point (plain string prefix).
 
-    Mount points are configuration (one per cluster), so they are broadcast after a size
-    check; the prefix test runs as a broadcast nested-loop semi join and its anti twin,
-    with no shuffle.
+    The folder a mount point lies in is also a folder above every path that starts with it, so
+    paths and mount points meet by equality on that folder before the prefix is tested.
     A null path is not mounted.
     """
-    m = checked_broadcast(mounts.select("mount"), "mount points")
-    cond = F.col(path_col).startswith(F.col("mount"))
-    yes = paths.join(m, cond, "left_semi").withColumn("mounted", F.lit(True))
-    no = paths.join(m, cond, "left_anti").withColumn("mounted", F.lit(False))
-    return yes.unionByName(no)
+    m = mounts.select("mount", F.regexp_extract("mount", "^(.*/)?", 0).alias("_folder"))
+    distinct = paths.select(F.col(path_col).alias("_path")).distinct()
+    parts = F.split("_path", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.when(i == 0, "").otherwise(
+        F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
+    found = distinct.filter(F.col("_path").isNotNull()).select("_path", F.explode(above).alias("_folder")).join(
+        m, "_folder").filter(F.col("_path").startswith(F.col("mount"))).select("_path").distinct()
+    found = found.withColumn("mounted", F.lit(True))
+    return paths.join(found, paths[path_col] == found["_path"], "left").drop("_path").withColumn(
+        "mounted", F.coalesce("mounted", F.lit(False)))
 
 
 def classify_workflows(cartridges: DataFrame, entries: DataFrame, sensor_mode: bool = True,

@@ -23,7 +23,6 @@ from fleetlake.functions.hashing import HASH_BITS, point_hash
 from fleetlake.model import RING_POINTS_PER_WEIGHT
 
 BUCKET_SHIFT = HASH_BITS - 10  # 1024 coarse buckets
-RING_SIZE_LIMIT = 2_000_000
 
 
 def ring_points(clusters: DataFrame) -> DataFrame:
@@ -78,7 +77,6 @@ def bucketed_intervals(clusters: DataFrame) -> DataFrame:
 
 def assign(keys: DataFrame, key: str, clusters: DataFrame, out: str = "cluster_id") -> DataFrame:
     """Add ``key_hash`` and the placed cluster (null when no cluster qualifies)."""
-    check_ring_size(clusters)
     if out in keys.columns:
         keys = keys.drop(out)
     ring = bucketed_intervals(clusters).withColumnRenamed("cluster_id", "_placed")
@@ -90,15 +88,5 @@ def assign(keys: DataFrame, key: str, clusters: DataFrame, out: str = "cluster_i
         & (F.col("key_hash") > F.col("lo"))
         & (F.col("key_hash") <= F.col("hi"))
     )
-    joined = hashed.join(F.broadcast(ring), cond, "left")
+    joined = hashed.join(ring, cond, "left")
     return joined.drop("_bucket", "bucket", "lo", "hi").withColumnRenamed("_placed", out)
-
-
-def check_ring_size(clusters: DataFrame) -> int:
-    """Number of ring points; refuses a ring too large to broadcast."""
-    total = clusters.filter(F.col("available") & (F.col("weight") > 0)).agg(
-        F.coalesce(F.sum(F.round(F.col("weight").cast("double") * RING_POINTS_PER_WEIGHT)), F.lit(0))
-    ).first()[0]
-    if total > RING_SIZE_LIMIT:
-        raise ValueError(f"placement ring of {total} points is too large to broadcast")
-    return int(total)

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.operators import changes as C
 from fleetlake.operators import documents as D
 from fleetlake.operators import ingest as I
 from fleetlake.operators import listings as L
@@ -490,3 +491,26 @@ def test_remaining_written_outputs(spark, base, tmp_path):
         F.transform(F.map_entries("extra"), lambda e: F.concat(e["key"], F.lit("="), e["value"])).alias("pairs"))
     k = PD.append_journal(spark, req, out=out).count()
     assert spark.read.parquet(os.path.join(out, "journal")).count() == k
+
+
+def test_mounts_match_as_plain_prefixes(spark):
+    paths = ["/mnt/c1/a", "/mnt/c10/a", "/mnt/c2", "/mnt", "mnt/c1", "", None, "/mnt/c1/a", "/data/", "/data", "rel"]
+    mounts = ["/mnt/c1", "/mnt/c2/", "/data/", "re", "/mnt/c1"]
+    got = I.check_mounts(spark.createDataFrame([(p,) for p in paths], "target string"), "target",
+                       spark.createDataFrame([(m,) for m in mounts], "mount string")).collect()
+    key = lambda r: (r[0] is None, r[0] or "")
+    assert sorted(map(tuple, got), key=key) == sorted(
+        [(p, p is not None and any(p.startswith(m) for m in mounts)) for p in paths], key=key)
+
+
+def test_patched_tags_replace_earlier_ones_and_keys_stay(spark):
+    # made-up drives and requests for the test
+    drives = spark.createDataFrame([("a", "created", ["old"], None, None)], "drive_id string, state string, "
+                                   "tags array<string>, updated_at timestamp, extra map<string,string>")
+    requests = spark.createDataFrame([
+        (1, "add_tags", None, ["x"]), (2, "patch", {"tags": '["p", "q"]'}, None), (3, "add_tags", None, ["y"]),
+        (4, "patch", {"drive_id": "b"}, None)], "seq long, op string, fields map<string,string>, tags array<string>")
+    requests = requests.selectExpr("*", "'drive' as entity", "'a' as doc_id", "timestamp'2024-01-01' as requested_at")
+    new, outcomes = C.apply_drive_changes(drives, requests)
+    assert [(r.drive_id, r.tags, r.extra) for r in new.collect()] == [("a", ["p", "q", "y"], None)]
+    assert [r.outcome for r in outcomes.orderBy("seq").collect()] == ["ok", "ok", "ok", "invalid"]
