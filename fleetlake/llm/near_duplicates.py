@@ -9,8 +9,11 @@ members (the lowest id, and another that differs by band) to all others, so its
 with its size and not with its square. Candidates are then confirmed on their full sets.
 
 Members that a star's centre does not resemble may still resemble each other. Buckets whose
-members are not yet all connected are therefore dealt into stars again, around one new centre
-for each component, until a round finds no more links.
+members are not yet all connected are dealt into stars again, around a new centre, for as long as
+most pairs turn out to be links. Stars connect large groups cheaply but miss small ones, so an
+exact join follows. With all shingles in one order, rare ones first, two sets that resemble each
+other share one of their first few; documents of different components that share such a shingle
+are compared, unless its place in both sets leaves too few others to share.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,7 @@ from fleetlake.llm.text import LOWER_BLANK_SPACES, MIX, by_size, rolling_hash, s
 
 BINS = 128
 ROWS_PER_BAND = 4
+FREQUENCY_CELLS = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +151,87 @@ def _stars(placed: DataFrame, turn: int, percent: int) -> DataFrame:
         F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct()
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(FREQUENCY_CELLS)).astype(np.int32)
+
+
+def _cell_counts(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(FREQUENCY_CELLS, np.int64)
+        for batch in by_size(batches, 8 << 20):
+            np.add.at(counts, _cells(shingle_sets(batch["text"], words)[0]), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "n"])
+    return run
+
+
+def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of each cell are, as the logarithm of their number.
+
+    Shingles are dealt into a fixed number of cells, so the table does not grow with the documents.
+    """
+    cells = docs.select("text").mapInArrow(_cell_counts(words), "cell int, n long").groupBy("cell").agg(
+        F.least(F.floor(4 * F.log2(F.sum("n"))), F.lit(255)).cast("short").alias("level")).filter("level > 0").toArrow()
+    levels = np.zeros(FREQUENCY_CELLS, np.uint8)
+    levels[cells["cell"].to_numpy()] = cells["level"].to_numpy()
+    return levels
+
+
+def _rare_shingles(words: int, percent: int, levels: Broadcast):
+    """The first shingles of each text, rare ones first: as many as it takes for any set that
+    resembles the text's to have one of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 8 << 20):
+            shingles, owner = shingle_sets(batch["text"], words)
+            order = np.lexsort((shingles, levels.value[_cells(shingles)], owner))
+            shingles = shingles[order]
+            n = np.bincount(owner, minlength=batch.num_rows)
+            place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+            first = place <= n[owner] - -(-percent * n[owner] // 100)
+            row = pa.array(owner[first])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[first].view(np.int64)), batch["doc"].take(row), batch["component"].take(row),
+                 batch["members"].take(row), pa.array(n[owner[first]].astype(np.int32)), pa.array(place[first].astype(np.int32))],
+                ["shingle", "doc", "component", "members", "n", "place"])
+    return run
+
+
+def _pairs_left(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs of documents in different components that can still resemble each other.
+
+    ``placed`` has the ``doc`` and ``component`` of each document to compare.
+    """
+    sizes = placed.groupBy("component").agg(F.count("*").alias("members"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(placed.join(sizes, "component"), "doc")
+    levels = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
+    rare = texts.select("doc", "component", "members", "text").mapInArrow(
+        _rare_shingles(words, percent, levels), "shingle long, doc long, component long, members long, n int, place int")
+    rare = stored(rare, "rare_shingles")
+    # One side leaves out the largest component of each shingle, whose members need no comparison
+    # with each other.
+    largest = F.max(F.struct("members", "component"))["component"]
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        largest.alias("largest")).filter("low < high").select("shingle", "largest")
+    a = rare.join(mixed, "shingle").filter("component <> largest").alias("a")
+    shared = F.least(F.expr("a.n - a.place"), F.expr("b.n - b.place"))
+    pairs = a.join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & F.expr(
+        "a.component <> b.component and (b.component = a.largest or a.doc < b.doc)") & (
+        (100 + percent) * shared >= percent * F.expr("a.n + b.n")))
+    return pairs.select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct()
+
+
+def _joined(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    return connected_components(links if groups is None else links.union(groups.toDF("a", "b")))
+
+
+def _placed(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` with the component of each ``doc``, which is its own id until it is linked."""
+    if groups is None:
+        return members.withColumn("component", F.col("doc"))
+    return members.join(groups.toDF("doc", "component"), "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -168,21 +254,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
 
-    tested, groups, turn = None, None, 0
-    placed = members.withColumn("component", F.col("doc"))
-    while True:
-        pairs = _stars(placed, turn, percent)
+    alone = sets.select(F.col("first").alias("doc"))
+    tested, groups, turn, linking = None, None, 0, True
+    while linking:
+        pairs = _stars(_placed(members, groups), turn, percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
         links = stored(_confirmed(docs, pairs, shingle_words, percent), "links")
-        if links.isEmpty():
-            break
         tested = pairs if tested is None else tested.union(pairs)
-        groups = connected_components(links if groups is None else links.union(groups.toDF("a", "b")))
-        placed = members.join(groups.toDF("doc", "component"), "doc", "left").withColumn(
-            "component", F.coalesce("component", "doc"))
+        found = links.count()
+        groups = _joined(groups, links) if found else groups
+        linking = found and 2 * found >= pairs.count()
         turn += 1
+    pairs = _pairs_left(docs, _placed(alone, groups), shingle_words, percent)
+    pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+    links = stored(_confirmed(docs, pairs, shingle_words, percent), "links")
+    groups = groups if links.isEmpty() else _joined(groups, links)
     first = known.select("doc_id", *same).distinct().join(sets.select("first", *same), same).select("doc_id", "first")
     if groups is not None:
         first = first.join(groups.toDF("first", "component"), "first", "left").select(

@@ -58,6 +58,25 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).collect() == []
 
 
+def test_pairs_among_many_documents_of_one_template_are_found(spark):
+    template, rng, texts = prose(200).split(" "), random.Random(8), {}
+
+    def changed(words: list[str], n: int, mark: str) -> list[str]:
+        places = set(rng.sample(range(len(words)), n))
+        return [f"{word}{mark}" if i in places else word for i, word in enumerate(words)]
+
+    for doc in range(400):
+        texts[doc] = " ".join(changed(template, 8, f"-{doc}"))
+    for pair in range(8):
+        own = changed(template, 8, f"+{pair}")
+        texts |= {1000 + 10 * pair + copy: " ".join(changed(own, 4, f"={copy}")) for copy in range(2)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = near_duplicates.near_duplicate_groups(docs, 2).collect()
+    expected = plain.components(texts, 2, 80)
+    assert all(expected[1001 + 10 * pair] == 1000 + 10 * pair for pair in range(8))
+    assert {r.doc_id: r.component_id for r in rows} == expected
+
+
 def test_decontamination_matches_search_of_every_window(spark, docs, texts, empty):
     items = {1: SHARED, 2: "one", 3: None, 4: "", 5: " ".join(texts[309].split(" ")[50:90]), 6: SHARED[:60], 7: "not there"}
     benchmark = spark.createDataFrame([*items.items(), (1, SHARED), (None, "one")], "item_id long, text string")
