@@ -6,6 +6,10 @@ larger than their successor; the leftmost of each run of smaller ones are sorted
 of the substrings between them and then by doubling over those names; all others follow from them in two scans, bucket by
 bucket. Common prefixes of neighbours are computed in text order, where a suffix shares at most one
 byte less than the one before it, and only those that start a run are compared byte by byte.
+
+A passage that very many documents hold in different surroundings gives more fragments with one
+anchor than a shard can take. Their windows are dealt by their own hashes instead, which settle
+them as they settle whole fragments.
 """
 
 from __future__ import annotations
@@ -14,12 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.repeats import covered, shared_fragments, sorted_groups, with_open_fragments, with_spans
-from fleetlake.llm.tables import documents
-from fleetlake.llm.text import MIX, by_size, text_bytes
+from fleetlake.llm.tables import documents, stored
+from fleetlake.llm.text import MIX, by_size, rolling_hash, text_bytes
 
 GRAM_BYTES = 100
 SLICE_BYTES = 2 << 20
@@ -196,16 +200,56 @@ def _repeated_windows(span: int):
     return run
 
 
-def repeated_bytes(docs: DataFrame, span: int = 400) -> DataFrame:
+def _window_rows(span: int):
+    """Hash and place of every window of the fragments.
+
+    Of equal windows in a slice only one keeps its hash; the others are settled and need no group.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, SLICE_BYTES):
+            symbols, counts = byte_symbols(batch["text"])
+            parts = batch["fragments"].flatten()
+            n = parts.field("n").to_numpy().astype(np.int64)
+            row = np.repeat(np.repeat(np.arange(batch.num_rows), batch["fragments"].value_lengths().to_numpy()), n)
+            start = np.repeat(parts.field("start").to_numpy(), n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            window = rolling_hash(symbols, span)[(np.cumsum(counts) - counts)[row] + start]
+            doc = batch["doc_id"].to_numpy()[row]
+            _, one, same = np.unique(window, return_index=True, return_inverse=True)
+            other = (doc != doc[one[same]]) | (start != start[one[same]])
+            repeated = other.copy()
+            repeated[one[same[other]]] = True
+            own = (start.astype(np.uint64) + doc.astype(np.uint64) * MIX) * MIX
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.where(other, own, window).view(np.int64)), pa.array(doc), pa.array(start), pa.array(repeated)],
+                ["window", "doc_id", "start", "repeated"])
+    return run
+
+
+def _crowded_windows(docs: DataFrame, fragments: DataFrame, span: int) -> DataFrame:
+    """Spans of windows of ``fragments`` that occur at two places, without gathering an anchor's text."""
+    windows = with_open_fragments(docs, fragments).mapInArrow(
+        _window_rows(span), "window long, doc_id long, start long, repeated boolean")
+    same, place = Window.partitionBy("window"), F.struct("doc_id", "start")
+    found = windows.select("doc_id", "start", (F.max("repeated").over(same) | (
+        F.min(place).over(same) < F.max(place).over(same))).alias("repeated")).filter("repeated")
+    return found.select("doc_id", "start", (F.col("start") + span).alias("end"))
+
+
+def repeated_bytes(docs: DataFrame, span: int = 400, shard: int = SHARD_FRAGMENTS) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of UTF-8 byte passages of at least ``span`` bytes that also
-    occur elsewhere, in the same document or another. Spans may overlap."""
+    occur elsewhere, in the same document or another. Spans may overlap. No suffix array gets more
+    than ``shard`` fragments of one anchor."""
     shared = shared_fragments(docs, byte_symbols, span, min(GRAM_BYTES, span), SLICE_BYTES)
+    whole = shared.filter("repeated").select("doc_id", F.col("start").cast("long").alias("start"),
+                                             (F.col("start") + F.col("n") - 1 + span).cast("long").alias("end"))
+    crowded = stored(shared.filter("open").groupBy("anchor").count().filter(F.col("count") > shard).select("anchor"), "anchors")
+    if not crowded.isEmpty():
+        whole = whole.union(_crowded_windows(docs, shared.join(crowded, "anchor", "left_semi"), span))
+        shared = shared.join(crowded, "anchor", "left_anti")
     texts = with_open_fragments(docs, shared).mapInArrow(
         _open_texts(span), "anchor long, doc_id long, start int, n int, data binary")
     found = texts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
         _repeated_windows(span), "doc_id long, start long, end long")
-    whole = shared.filter("repeated").select("doc_id", F.col("start").cast("long").alias("start"),
-                                             (F.col("start") + F.col("n") - 1 + span).cast("long").alias("end"))
     return whole.union(found)
 
 

@@ -14,6 +14,7 @@ import pytest
 
 from fleetlake.llm import (decontamination, language, near_duplicates, packing, quality, substring_trees, suffix_arrays,
                            token_files, tool_calls, vector_search)
+from fleetlake.llm.repeats import covered
 from fleetlake.llm.tokens import Encoder, tokenizer_json
 from tests.llm import plain
 
@@ -104,6 +105,18 @@ def test_passages_and_bytes_match_plain_removal(docs, texts, empty):
     assert suffix_arrays.without_repeated_bytes(empty).collect() == []
 
 
+def test_a_passage_in_many_surroundings_is_spread(docs, texts):
+    expected = plain.without_bytes(texts, 120)
+    for shard in (0, 3):
+        spans = {}
+        for r in suffix_arrays.repeated_bytes(docs, 120, shard).collect():
+            spans.setdefault(r.doc_id, []).append(r.asDict())
+        for doc, text in texts.items():
+            data = (text or "").encode()
+            gone = covered(spans.get(doc), len(data))
+            assert bytes(b for b, g in zip(data, gone) if not g) == expected[doc]
+
+
 def test_a_row_that_came_twice_is_no_repeat_of_itself(spark):
     docs = spark.createDataFrame([(1, SHARED), (1, SHARED), (None, SHARED)], "doc_id long, text string")
     assert [r.n_removed for r in substring_trees.without_repeated_passages(docs).collect()] == [0, 0, 0]
