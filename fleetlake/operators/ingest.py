@@ -300,10 +300,16 @@ def run_summary(outcomes: DataFrame, run_col: str = "root", ignored: DataFrame |
 
 def cartridge_ids(disks: DataFrame) -> DataFrame:
     """A cartridge id per device: its disk serials in role order joined by ``-``;
-    ``NONE`` for a device whose disks report no serial."""
+    ``NONE`` for a device whose disks report no serial.
+
+    Roles are ordered as text (10 before 2), as in the ids that stations have given so far; disks
+    of one role follow by name. Blank serials are left out and a disk reported twice counts once.
+    """
+    order = [c for c in ("role", "disk", "serial") if c in disks.columns]
+    disks = disks.select("device", *order).withColumn("role", F.col("role").cast("string")).withColumn(
+        "serial", F.trim("serial")).distinct()
     d = disks.groupBy("device").agg(
-        F.sort_array(F.collect_list(F.when(F.col("serial").isNotNull() & (F.col("serial") != ""),
-                                           F.struct("role", "serial")))).alias("_disks"))
+        F.sort_array(F.collect_list(F.when(F.col("serial") != "", F.struct(*order)))).alias("_disks"))
     serials = F.transform(F.col("_disks"), lambda x: x["serial"])
     return d.select("device", F.when(F.size(serials) > 0, F.array_join(serials, "-")).otherwise(
         F.lit("NONE")).alias("cartridge_id"), F.size(serials).alias("disks"))
@@ -330,24 +336,29 @@ def resolve_ports(events: DataFrame, rules: DataFrame | None = None) -> DataFram
     """Rack slot of every reader device path.
 
     ``rules`` holds ``(pattern, slot, exact)``: an exact rule maps a port key, a glob rule
-    (``*`` wildcards) matches the key with ``like``. Exact rules win over glob rules, and
-    among glob rules the longest pattern wins. Without a match, cartridge readers fall
-    back to their port key and USB readers to ``Unknown``. Rules are site configuration
-    (one line per port); glob rules are broadcast after a size check.
+    (``*`` and ``?`` wildcards) matches the key with ``like``. Exact rules win over glob rules,
+    the one with the highest ``rule_id`` first, and among glob rules the longest pattern wins.
+    Rules with a ``hostname`` hold for that station only. Without a match, cartridge readers fall
+    back to their port key and USB readers to ``Unknown``. Glob rules without a hostname are
+    broadcast after a size check.
     """
     hostname = F.regexp_replace(F.col("reader_id"), r"-[^-]*$", "")
     d = events.select("reader_id", "device_path").distinct()
     key, is_usb = port_key(F.col("device_path"), hostname)
-    d = d.withColumn("port_key", key).withColumn("usb", is_usb)
+    d = d.withColumn("port_key", key).withColumn("usb", is_usb).withColumn("hostname", hostname)
     if rules is not None:
-        exact = rules.filter(F.col("exact")).select(F.col("pattern").alias("port_key"), F.col("slot").alias("_exact"))
+        station = [c for c in ("hostname",) if c in rules.columns]
+        latest = "rule_id" if "rule_id" in rules.columns else "slot"
+        exact = rules.filter(F.col("exact")).groupBy(*station, F.col("pattern").alias("port_key")).agg(
+            F.max_by("slot", latest).alias("_exact"))
+        like = F.regexp_replace("pattern", r"([\\%_])", r"\\$1")
         glob = rules.filter(~F.col("exact")).select(
-            F.regexp_replace(F.regexp_replace(F.col("pattern"), "_", "\\\\_"), r"\*", "%").alias("_like"),
+            *station, F.translate(like, "*?", "%_").alias("_like"),
             F.length("pattern").alias("_len"), F.col("slot").alias("_glob"))
-        d = d.join(exact, "port_key", "left")
-        rules_b = checked_broadcast(glob, "port rules")
-        g = d.select("reader_id", "device_path", "port_key").join(
-            rules_b, F.expr("port_key like _like"), "inner").groupBy("reader_id", "device_path").agg(
+        d = d.join(exact, [*station, "port_key"], "left")
+        keys = d.select("reader_id", "device_path", "port_key", "hostname")
+        g = keys.join(glob, station) if station else keys.crossJoin(checked_broadcast(glob, "port rules"))
+        g = g.filter("port_key like _like").groupBy("reader_id", "device_path").agg(
             F.max_by("_glob", F.struct("_len", "_glob")).alias("_glob"))
         d = d.join(g, ["reader_id", "device_path"], "left")
         mapped = F.coalesce(F.col("_exact"), F.col("_glob"))

@@ -237,10 +237,16 @@ def copy_files_plan(spark: SparkSession, base: str, dry_run: bool = True, parall
 
 
 def resolve_ports(spark: SparkSession, base: str, rules: DataFrame | None = None) -> DataFrame:
-    """Rack slot of every reader device path seen in the device events."""
+    """Rack slot of every reader device path seen in the device events, by the stations' port rules."""
+    rules = read_table(spark, base, "port_rules") if rules is None else rules
     return I.resolve_ports(read_table(spark, base, "device_events"), rules)
 
 
+def cartridge_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Cartridge id of every ``add`` event that reported disks; ``device`` is the event's number."""
+    return I.cartridge_ids(read_table(spark, base, "disks").withColumnRenamed("event_seq", "device"))
+
+
 def upload_ledger(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The upload ledger of every copy run; with ``out`` written as ``:``-separated lines."""
     runs = I.upload_runs(read_table(spark, base, "device_events"))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = [
-    "storage_clusters", "drives", "segments", "sensors", "sensor_versions", "outputs",
+    "storage_clusters", "drives", "disks", "port_rules", "segments", "sensors", "sensor_versions", "outputs",
     "file_entries", "readers", "cartridges", "journal", "device_events", "change_requests",
 ]
 
