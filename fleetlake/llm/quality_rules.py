@@ -105,9 +105,10 @@ def without_common_lines(docs: DataFrame, common: DataFrame, host: str = "source
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone.at"))
         return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col(host).eqNullSafe(F.col("_host")) & (F.xxhash64("text") == F.col("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col(host).eqNullSafe(F.col("_host")) & (F.col("_own") == F.col("_text"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_with(F.split("text", "\n"), kept_lines))
-    return docs.join(gone, same, "left").select(
+    # The hash is a column before the join, so that texts travel only where they are asked for.
+    return docs.withColumn("_own", F.xxhash64("text")).join(gone, same, "left").select(
         *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_lines_removed"),
         F.aggregate(F.coalesce(F.col("_gone.chars"), F.array().cast("array<int>")), F.lit(0).cast("long"),
