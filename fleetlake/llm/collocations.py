@@ -51,7 +51,8 @@ class Pieces:
         self.mask = np.uint64((1 << 64) - (1 << (64 - bits)))
         hashes, self.sums = words.hashes(), []
         for base in BASES:
-            powers, back = (np.cumprod(np.array([1] + [b] * len(hashes), np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+            powers, back = (np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(hashes), b, np.uint64))])
+                            for b in (base, pow(base, -1, 1 << 64)))
             self.sums.append((np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)]), back))
 
     def starts(self, size: int) -> np.ndarray:
@@ -101,16 +102,24 @@ def _phrases(sizes: range, bits: int):
             prints, checks = wanted.field("print").to_numpy().view(np.uint64), wanted.field("check").to_numpy().view(np.uint32)
             for size in sizes:
                 own = np.flatnonzero(words == size)
-                own = own[np.lexsort((checks[own], prints[own], row[own]))]
-                if not len(own):
-                    continue
-                key = np.rec.fromarrays([row[own], prints[own], checks[own]])
+                own = own[np.argsort(prints[own])]
                 at = pieces.starts(size)
-                found = np.rec.fromarrays([pieces.row[at], *pieces.prints(at, size)], dtype=key.dtype)
-                place = np.minimum(np.searchsorted(key, found), len(key) - 1)
-                hit = np.flatnonzero(key[place] == found)
-                which, first = np.unique(place[hit], return_index=True)
-                start = at[hit[first]]
+                found, marks = pieces.prints(at, size)
+                sought = np.zeros(1 << 18, bool)  # most places are ruled out by the leading bits
+                sought[prints[own] >> np.uint64(46)] = True
+                may = np.flatnonzero(sought[found >> np.uint64(46)])
+                at, found, marks = at[may], found[may], marks[may]
+                place, hits = np.searchsorted(prints[own], found), []
+                while len(at):  # once, but for phrases that share a fingerprint
+                    here = np.flatnonzero(place < len(own))
+                    here = here[prints[own[place[here]]] == found[here]]
+                    at, found, marks, place = at[here], found[here], marks[here], place[here]
+                    same = (checks[own[place]] == marks) & (row[own[place]] == pieces.row[at])
+                    hits.append(np.stack([place[same], at[same]]))
+                    place = place + 1
+                hits = np.concatenate(hits, axis=1) if hits else np.zeros((2, 0), np.int64)
+                which, first = np.unique(hits[0], return_index=True)
+                start = hits[1][first]
                 parts = [pieces.vocabulary.take(pa.array(pieces.codes[start + i])) for i in range(size)]
                 text = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(start), pa.string())
                 yield pa.RecordBatch.from_arrays(
