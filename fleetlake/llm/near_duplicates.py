@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
+from fleetlake.llm.filters import build_filters
 from fleetlake.llm.tables import documents, stored
 from fleetlake.llm.text import LOWER_BLANK_SPACES, MIX, by_size, rolling_hash, split_words
 
 BINS = 128
 ROWS_PER_BAND = 4
 FREQUENCY_CELLS = 1 << 21
+FILTER_BLOCKS = 1 << 21  # of 8 bytes
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,9 +179,13 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return levels
 
 
-def _rare_shingles(words: int, percent: int, levels: Broadcast):
+def _rare_shingles(words: int, percent: int, levels: Broadcast, shared: Broadcast | None):
     """The first shingles of each text, rare ones first: as many as it takes for any set that
-    resembles the text's to have one of them."""
+    resembles the text's to have one of them.
+
+    Beside a larger set fewer are enough, as more of a smaller set has to be shared; these are
+    ``leading``. With ``shared`` only shingles that it may hold are returned.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 8 << 20):
             shingles, owner = shingle_sets(batch["text"], words)
@@ -187,12 +193,16 @@ def _rare_shingles(words: int, percent: int, levels: Broadcast):
             shingles = shingles[order]
             n = np.bincount(owner, minlength=batch.num_rows)
             place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
-            first = place <= n[owner] - -(-percent * n[owner] // 100)
-            row = pa.array(owner[first])
+            first = place <= (n - -(-percent * n // 100))[owner]
+            leading = place <= (n - -(-2 * percent * n // (100 + percent)))[owner]
+            if shared is not None:
+                first &= shared.value.has(shingles)
+            own = owner[first]
+            row = pa.array(own)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shingles[first].view(np.int64)), batch["doc"].take(row), batch["component"].take(row),
-                 batch["members"].take(row), pa.array(n[owner[first]].astype(np.int32)), pa.array(place[first].astype(np.int32))],
-                ["shingle", "doc", "component", "members", "n", "place"])
+                 pa.array(n[own].astype(np.int32)), pa.array(place[first].astype(np.int32)), pa.array(leading[first])],
+                ["shingle", "doc", "component", "n", "place", "leading"])
     return run
 
 
@@ -201,23 +211,32 @@ def _pairs_left(docs: DataFrame, placed: DataFrame, words: int, percent: int) ->
 
     ``placed`` has the ``doc`` and ``component`` of each document to compare.
     """
-    sizes = placed.groupBy("component").agg(F.count("*").alias("members"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(placed.join(sizes, "component"), "doc")
-    levels = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
-    rare = texts.select("doc", "component", "members", "text").mapInArrow(
-        _rare_shingles(words, percent, levels), "shingle long, doc long, component long, members long, n int, place int")
-    rare = stored(rare, "rare_shingles")
-    # One side leaves out the largest component of each shingle, whose members need no comparison
-    # with each other.
-    largest = F.max(F.struct("members", "component"))["component"]
-    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        largest.alias("largest")).filter("low < high").select("shingle", "largest")
-    a = rare.join(mixed, "shingle").filter("component <> largest").alias("a")
-    shared = F.least(F.expr("a.n - a.place"), F.expr("b.n - b.place"))
-    pairs = a.join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & F.expr(
-        "a.component <> b.component and (b.component = a.largest or a.doc < b.doc)") & (
-        (100 + percent) * shared >= percent * F.expr("a.n + b.n")))
-    return pairs.select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(placed, "doc").select("doc", "component", "text")
+    context, schema = docs.sparkSession.sparkContext, "shingle long, doc long, component long, n int, place int, leading boolean"
+    levels = context.broadcast(_frequencies(docs, words))
+
+    # Most shingles belong to one component only. Two numbers a shingle tell which do not, and the
+    # texts are read again for those.
+    mixed = texts.mapInArrow(_rare_shingles(words, percent, levels, None), schema).groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("leading").alias("leading"))
+    mixed = stored(mixed.filter("low < high and leading").select("shingle"), "shared_shingles")
+    filters = build_filters(mixed.select(F.lit(0).alias("shard"), F.col("shingle").alias("hash")), FILTER_BLOCKS)
+    if not filters:
+        return placed.select(F.col("doc").alias("a"), F.col("doc").alias("b")).filter("false")
+    rare = stored(texts.mapInArrow(_rare_shingles(words, percent, levels, context.broadcast(filters[0])), schema), "rare_shingles")
+
+    # Members of one component need no comparison with each other, so those of the largest one of
+    # each shingle meet only the others.
+    sizes = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                           F.count("*").alias("components")).filter("components > 1").select("shingle", "largest")
+    rare = rare.join(largest, "shingle").withColumn("outside", F.expr("component <> largest")).drop("largest")
+    smaller, larger = rare.filter("leading").alias("a"), rare.alias("b")
+    enough = (100 + percent) * F.expr("least(a.n - a.place, b.n - b.place)") >= percent * F.expr("a.n + b.n")
+    ordered = F.expr("a.shingle = b.shingle and a.component <> b.component and (a.n < b.n or a.n = b.n and a.doc < b.doc)")
+    pairs = smaller.filter("outside").join(larger, ordered & enough).select("a.doc", "b.doc").toDF("a", "b").union(
+        smaller.filter("not outside").join(larger.filter("outside"), ordered & enough).select("a.doc", "b.doc").toDF("a", "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _joined(groups: DataFrame | None, links: DataFrame) -> DataFrame:
