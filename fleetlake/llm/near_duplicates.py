@@ -12,8 +12,8 @@ Members that a star's centre does not resemble may still resemble each other. Bu
 members are not yet all connected are dealt into stars again, around a new centre, for as long as
 most pairs turn out to be links. Stars connect large groups cheaply but miss small ones, so an
 exact join follows. With all shingles in one order, rare ones first, two sets that resemble each
-other share one of their first few; documents of different components that share such a shingle
-are compared, unless its place in both sets leaves too few others to share.
+other share several of their first few; documents of different components that do are compared, unless
+the places of those shingles in both sets leave too few others to share.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from fleetlake.llm.text import LOWER_BLANK_SPACES, MIX, by_size, rolling_hash, s
 BINS = 128
 ROWS_PER_BAND = 4
 FREQUENCY_CELLS = 1 << 21
+COMMON = 4
+SHARED_OF = 20
 FILTER_BLOCKS = 1 << 21  # of 8 bytes
 
 
@@ -162,7 +164,7 @@ def _cell_counts(words: int):
         counts = np.zeros(FREQUENCY_CELLS, np.int64)
         for batch in by_size(batches, 8 << 20):
             np.add.at(counts, _cells(shingle_sets(batch["text"], words)[0]), 1)
-        cells = np.flatnonzero(counts)
+        cells = np.flatnonzero(counts >= COMMON)  # the others count as rare
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], ["cell", "n"])
     return run
 
@@ -171,6 +173,7 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How common the shingles of each cell are, as the logarithm of their number.
 
     Shingles are dealt into a fixed number of cells, so the table does not grow with the documents.
+    It only sets the order of shingles, which any pair of texts shares, and so need not be exact.
     """
     cells = docs.select("text").mapInArrow(_cell_counts(words), "cell int, n long").groupBy("cell").agg(
         F.least(F.floor(4 * F.log2(F.sum("n"))), F.lit(255)).cast("short").alias("level")).filter("level > 0").toArrow()
@@ -181,7 +184,7 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
 def _rare_shingles(words: int, percent: int, levels: Broadcast, shared: Broadcast | None):
     """The first shingles of each text, rare ones first: as many as it takes for any set that
-    resembles the text's to have one of them.
+    resembles the text's to have 1 in ``SHARED_OF`` of them, and one more.
 
     Beside a larger set fewer are enough, as more of a smaller set has to be shared; these are
     ``leading``. With ``shared`` only shingles that it may hold are returned.
@@ -189,20 +192,22 @@ def _rare_shingles(words: int, percent: int, levels: Broadcast, shared: Broadcas
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 8 << 20):
             shingles, owner = shingle_sets(batch["text"], words)
+            sums = np.zeros(batch.num_rows, np.uint64)
+            np.add.at(sums, owner, shingles)
             order = np.lexsort((shingles, levels.value[_cells(shingles)], owner))
             shingles = shingles[order]
             n = np.bincount(owner, minlength=batch.num_rows)
             place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
-            first = place <= (n - -(-percent * n // 100))[owner]
-            leading = place <= (n - -(-2 * percent * n // (100 + percent)))[owner]
+            more = n + n // SHARED_OF
+            first = place <= (more - -(-percent * n // 100))[owner]
+            leading = place <= (more - -(-2 * percent * n // (100 + percent)))[owner]
             if shared is not None:
                 first &= shared.value.has(shingles)
             own = owner[first]
-            row = pa.array(own)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[first].view(np.int64)), batch["doc"].take(row), batch["component"].take(row),
+                [pa.array(shingles[first].view(np.int64)), batch["doc"].take(pa.array(own)), pa.array(sums[own].view(np.int64)),
                  pa.array(n[own].astype(np.int32)), pa.array(place[first].astype(np.int32)), pa.array(leading[first])],
-                ["shingle", "doc", "component", "n", "place", "leading"])
+                ["shingle", "doc", "set", "n", "place", "leading"])
     return run
 
 
@@ -211,19 +216,20 @@ def _pairs_left(docs: DataFrame, placed: DataFrame, words: int, percent: int) ->
 
     ``placed`` has the ``doc`` and ``component`` of each document to compare.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(placed, "doc").select("doc", "component", "text")
-    context, schema = docs.sparkSession.sparkContext, "shingle long, doc long, component long, n int, place int, leading boolean"
+    texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
+    context, schema = docs.sparkSession.sparkContext, "shingle long, doc long, set long, n int, place int, leading boolean"
     levels = context.broadcast(_frequencies(docs, words))
 
-    # Most shingles belong to one component only. Two numbers a shingle tell which do not, and the
-    # texts are read again for those.
+    # Most shingles belong to one set only. Two numbers a shingle tell which do not, and the texts
+    # are read again for those.
     mixed = texts.mapInArrow(_rare_shingles(words, percent, levels, None), schema).groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or("leading").alias("leading"))
+        F.min("set").alias("low"), F.max("set").alias("high"), F.bool_or("leading").alias("leading"))
     mixed = stored(mixed.filter("low < high and leading").select("shingle"), "shared_shingles")
     filters = build_filters(mixed.select(F.lit(0).alias("shard"), F.col("shingle").alias("hash")), FILTER_BLOCKS)
     if not filters:
         return placed.select(F.col("doc").alias("a"), F.col("doc").alias("b")).filter("false")
-    rare = stored(texts.mapInArrow(_rare_shingles(words, percent, levels, context.broadcast(filters[0])), schema), "rare_shingles")
+    rare = texts.mapInArrow(_rare_shingles(words, percent, levels, context.broadcast(filters[0])), schema).drop("set")
+    rare = stored(rare.join(placed, "doc"), "rare_shingles")
 
     # Members of one component need no comparison with each other, so those of the largest one of
     # each shingle meet only the others.
@@ -232,10 +238,13 @@ def _pairs_left(docs: DataFrame, placed: DataFrame, words: int, percent: int) ->
                                            F.count("*").alias("components")).filter("components > 1").select("shingle", "largest")
     rare = rare.join(largest, "shingle").withColumn("outside", F.expr("component <> largest")).drop("largest")
     smaller, larger = rare.filter("leading").alias("a"), rare.alias("b")
-    enough = (100 + percent) * F.expr("least(a.n - a.place, b.n - b.place)") >= percent * F.expr("a.n + b.n")
+    needed = F.expr(f"1 + a.n div {SHARED_OF}")
+    enough = (100 + percent) * (F.expr("least(a.n - a.place, b.n - b.place)") + needed - 1) >= percent * F.expr("a.n + b.n")
     ordered = F.expr("a.shingle = b.shingle and a.component <> b.component and (a.n < b.n or a.n = b.n and a.doc < b.doc)")
-    pairs = smaller.filter("outside").join(larger, ordered & enough).select("a.doc", "b.doc").toDF("a", "b").union(
-        smaller.filter("not outside").join(larger.filter("outside"), ordered & enough).select("a.doc", "b.doc").toDF("a", "b"))
+    overlap = F.ceil(percent * F.expr("a.n + b.n") / (100 + percent))
+    found = [one.join(other, ordered & enough).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), F.least(needed, overlap).alias("needed"))
+             for one, other in ((smaller.filter("outside"), larger), (smaller.filter("not outside"), larger.filter("outside")))]
+    pairs = found[0].union(found[1]).groupBy("a", "b", "needed").count().filter("count >= needed")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
