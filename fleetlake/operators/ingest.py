@@ -275,29 +275,6 @@ def usb_log_manifest(routes: DataFrame, entries: DataFrame) -> DataFrame:
                     F.concat(F.col("_target"), F.lit("/"), rel).alias("target"), "size")
 
 
-def run_summary(outcomes: DataFrame, run_col: str = "root", ignored: DataFrame | None = None) -> DataFrame:
-    """Per ingest run: total folders (ignored ones included), processed, errors and verdict.
-
-    ``outcomes`` has one row per folder with ``outcome``; ``registered`` and ``known`` are
-    processed, anything else is an error. A run with any error fails; a run stopped by a
-    full disk (``disk_full``) is reported as ``truncated``.
-    """
-    o = outcomes.select(run_col, "dir_name", "outcome")
-    if ignored is not None:
-        o = o.unionByName(ignored.select(run_col, "dir_name", F.lit("ignored").alias("outcome")))
-    processed = F.col("outcome").isin("registered", "known")
-    error = ~processed & (F.col("outcome") != "ignored")
-    agg = o.groupBy(run_col).agg(
-        F.count(F.lit(1)).cast("bigint").alias("total"),
-        F.count(F.when(processed, 1)).cast("bigint").alias("processed"),
-        F.count(F.when(error, 1)).cast("bigint").alias("errors"),
-        F.sort_array(F.collect_set(F.when(error, F.col("dir_name")))).alias("error_folders"),
-        F.max((F.col("outcome") == "disk_full").cast("int")).alias("_full"),
-    )
-    verdict = F.when(F.col("_full") == 1, "truncated").when(F.col("errors") > 0, "failed").otherwise("passed")
-    return agg.select(run_col, "total", "processed", "errors", "error_folders", verdict.alias("verdict"))
-
-
 def cartridge_ids(disks: DataFrame) -> DataFrame:
     """A cartridge id per device: its disk serials in role order joined by ``-``;
     ``NONE`` for a device whose disks report no serial.
@@ -385,32 +362,3 @@ def upload_runs(events: DataFrame) -> DataFrame:
     return starts.select("reader_id", F.col("seq").alias("start_seq"), F.col("ts").alias("start"),
                          F.when(ended, F.col("_next.ts")).alias("stop"),
                          F.when(ended, F.regexp_replace(F.col("_next.action"), "^copy_", "")).alias("outcome"))
-
-
-def upload_ledger(runs: DataFrame, readers: DataFrame, cartridges: DataFrame) -> DataFrame:
-    """One ledger record per upload: start, stop, station, port, serial and megabytes.
-
-    The cartridge of a run is the one in the reader's station and device whose row was
-    next updated at or after the run stopped; it is found by an as-of fill over one
-    ordered union of runs and cartridge rows per slot. Megabytes come from the
-    cartridge's usage in GB (unknown usage gives null). ``record`` is the ledger line
-    ``start:stop:station:port:serial:size_mb`` with times as ``yyyyMMdd-HHmm``.
-    """
-    r = runs.join(readers.select("reader_id", F.col("hostname").alias("station"), "port", "device"), "reader_id")
-    slot = ["station", "device"]
-    u = r.select(*slot, F.coalesce("stop", "start").alias("_t"), F.lit(0).alias("_k"), "start_seq",
-                 F.lit(None).cast("string").alias("_serial"), F.lit(None).cast("double").alias("_usage"))
-    c = cartridges.select(F.col("ingest_station").alias("station"), "device", F.col("updated_at").alias("_t"),
-                          F.lit(1).alias("_k"), F.lit(None).cast("long").alias("start_seq"),
-                          F.col("cartridge_id").alias("_serial"), F.col("usage").alias("_usage"))
-    w = Window.partitionBy(*slot).orderBy("_t", "_k").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    nxt = F.first(F.when(F.col("_k") == 1, F.struct("_serial", "_usage")), ignorenulls=True).over(w)
-    found = u.unionByName(c).withColumn("_c", nxt).filter(F.col("_k") == 0).select(
-        "start_seq", F.col("_c._serial").alias("serial"), F.col("_c._usage").alias("_usage"))
-    out = r.join(found, "start_seq", "left")
-    mb = F.when(F.col("_usage") >= 0, F.round(F.col("_usage") * 1024).cast("bigint"))
-    fmt = "yyyyMMdd-HHmm"
-    record = F.concat_ws(":", F.date_format("start", fmt), F.coalesce(F.date_format("stop", fmt), F.lit("")),
-                         "station", "port", F.coalesce("serial", F.lit("")), F.coalesce(mb.cast("string"), F.lit("")))
-    return out.select("reader_id", "start", "stop", "outcome", "station", "port", "serial", mb.alias("size_mb"),
-                      record.alias("record"))

@@ -9,12 +9,14 @@ month where the catalogue is) before the outcomes are returned.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.model import DRIVE_STATES, VERSION_STATES
 from fleetlake.operators import changes as C
+from fleetlake.operators import descendants as D
 from fleetlake.operators.current import current_of, latest
 from fleetlake.sources.sinks import write_table
 from fleetlake.sources.tables import read_table
@@ -48,6 +50,24 @@ def apply_drive_changes(spark: SparkSession, base: str, out: str | None = None)
     return outcomes
 
 
+def apply_catalog_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """All queued drive requests but patches, applied to the segments, sensors and outputs below each drive.
+
+    Returns one row for each request and document. The new tables are written to ``out``.
+    """
+    requests, segments = _requests(spark, base), latest(read_table(spark, base, "segments"), "segment_id")
+    tables = {"segment": segments.withColumn(D.BELOW, F.col("drive_id"))}
+    # A sensor's own drive is not always filled and an output has none, so their segments tell.
+    drives = segments.select("segment_id", F.col("drive_id").alias(D.BELOW))
+    for entity in ("sensor", "output"):
+        docs = latest(read_table(spark, base, f"{entity}s"), D.KINDS[entity].key)
+        tables[entity] = docs.join(drives, "segment_id", "left").select(*docs.columns, D.BELOW)
+    judged = {entity: D.judge(requests, D.KINDS[entity], docs) for entity, docs in tables.items()}
+    for entity, docs in tables.items() if out else ():
+        write_table(D.changed(docs, judged[entity], entity), os.path.join(out, f"{entity}s"), ["month"])
+    return reduce(DataFrame.union, [D.outcomes(docs, judged[entity], entity) for entity, docs in tables.items()])
+
+
 def patch_documents(spark: SparkSession, base: str) -> DataFrame:
     """Patch requests applied alone to the current drives: the new size and duration, stamped."""
     return C.patch(_requested_drives(spark, base, "patch"), _requests(spark, base))

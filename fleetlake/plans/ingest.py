@@ -20,6 +20,7 @@ from fleetlake.functions.times import instant
 from fleetlake.model import DEFAULT_AS_OF, IGNORED_DIRECTORIES
 from fleetlake.operators.ingest import CARTRIDGE_ROOTS
 from fleetlake.operators import ingest as I
+from fleetlake.operators import runs as R
 from fleetlake.operators import listings as L
 from fleetlake.operators.current import latest
 from fleetlake.sources.copy import copy_files
@@ -213,15 +214,9 @@ def route_usb_logs(spark: SparkSession, base: str, cluster_id: str = "nlx-cl01",
     return routes
 
 
-def run_summary(spark: SparkSession, base: str, root_prefix: str = CARTRIDGE_ROOTS) -> DataFrame:
-    """Per cartridge run of the ingest: folders seen (ignored ones included), processed,
-    errors and verdict."""
-    e = _cartridge_entries(spark, base, root_prefix)
-    folders = I.cartridge_folders(e, root_prefix)
-    reg = I.register_drives(folders, e, _drives(spark, base), read_table(spark, base, "storage_clusters"))
-    all_dirs = I.cartridge_folders(e, root_prefix, ignore=[]).select("root", "dir_name")
-    ignored = all_dirs.join(folders.select("root", "dir_name"), ["root", "dir_name"], "left_anti")
-    return I.run_summary(reg, "root", ignored)
+def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Elements, copied ones, errors and the verdict of every ingest and shipping run."""
+    return R.run_summary(read_table(spark, base, "run_items"))
 
 
 def copy_files_plan(spark: SparkSession, base: str, dry_run: bool = True, parallelism: int | None = None,
@@ -249,8 +244,7 @@ def cartridge_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def upload_ledger(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The upload ledger of every copy run; with ``out`` written as ``:``-separated lines."""
-    runs = I.upload_runs(read_table(spark, base, "device_events"))
-    ledger = I.upload_ledger(runs, read_table(spark, base, "readers"), read_table(spark, base, "cartridges"))
+    ledger = R.upload_ledger(*[read_table(spark, base, name) for name in ("device_events", "readers", "disks", "run_items")])
     if out:
         ledger.select("record").write.mode("errorifexists").text(os.path.join(out, "upload_ledger"))
     return ledger

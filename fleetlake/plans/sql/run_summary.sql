@@ -1,11 +1,10 @@
--- Per cartridge run: folders seen (ignored ones included), processed, errors and verdict.
-WITH d AS (SELECT * FROM drives QUALIFY row_number() OVER (PARTITION BY drive_id ORDER BY updated_at DESC, month DESC) = 1),
-f AS (SELECT DISTINCT root, name AS dir_name FROM file_entries WHERE is_dir AND parent = root AND starts_with(root, '/ingest/')),
-o AS (SELECT root, dir_name, CASE WHEN dir_name IN ('lost+found', 'System Volume Information') THEN 'ignored'
-  WHEN NOT regexp_matches(dir_name, '^([A-Za-z0-9]+)_([A-Za-z0-9]+)__?CONT_([0-9]{8}T[0-9]{6})') OR try_strptime(regexp_extract(dir_name, '^([A-Za-z0-9]+)_([A-Za-z0-9]+)__?CONT_([0-9]{8}T[0-9]{6})', 3), '%Y%m%dT%H%M%S') IS NULL THEN 'bad_name'
-  WHEN dir_name IN (SELECT drive_id FROM d) THEN 'known' ELSE 'registered' END AS outcome FROM f)
-SELECT root, count(*)::BIGINT AS total, count(*) FILTER (WHERE outcome IN ('registered', 'known'))::BIGINT AS processed,
-  count(*) FILTER (WHERE outcome = 'bad_name')::BIGINT AS errors,
-  coalesce(list_sort(list_distinct(list(dir_name) FILTER (WHERE outcome = 'bad_name'))), []) AS error_folders,
-  CASE WHEN count(*) FILTER (WHERE outcome = 'bad_name') > 0 THEN 'failed' ELSE 'passed' END AS verdict
-FROM o GROUP BY root
+-- Elements of each run by their last try; what was open when space ran out is no error.
+WITH t AS (SELECT DISTINCT ON (item_id) * FROM run_items),
+l AS (SELECT run_seq, mode, element, arg_max(status, item_id) AS status, count(*) FILTER (WHERE status = 'failed') AS failures FROM t GROUP BY ALL),
+s AS (SELECT l.*, status = 'no_space' OR (status = 'failed' AND failures < 3 AND EXISTS (
+    SELECT 1 FROM t WHERE t.run_seq = l.run_seq AND t.status = 'no_space')) AS left_open FROM l),
+c AS (SELECT run_seq, mode, count(*) AS total, count(*) FILTER (WHERE status = 'copied') AS processed,
+  count(*) FILTER (WHERE status IN ('failed', 'bad_name') AND NOT left_open) AS errors, count(*) FILTER (WHERE left_open) AS open,
+  coalesce(list(element ORDER BY element) FILTER (WHERE status IN ('failed', 'bad_name') AND NOT left_open), []) AS error_elements
+  FROM s GROUP BY ALL)
+SELECT *, CASE WHEN errors > 0 THEN 'failed' WHEN open > 0 THEN 'truncated' ELSE 'passed' END AS verdict FROM c

@@ -21,8 +21,7 @@ from fleetlake.streaming.sources import batch_folder, newest_batch, read_batches
 
 def journal_window_counts(journal: DataFrame, size: str = "1 hour", delay: str = "1 day") -> DataFrame:
     """Entries per tumbling window of ``updated_at``; rows later than ``delay`` behind the
-    latest seen time may be dropped. Emitted in update mode: each micro-batch gives the
-    new count of every window it touched."""
+    latest seen time may be dropped."""
     return journal.withWatermark("updated_at", delay).groupBy(F.window("updated_at", size)).agg(
         F.count(F.lit(1)).alias("entries")).select(F.col("window.start").alias("window_start"), "entries")
 

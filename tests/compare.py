@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "storage_clusters", "drives", "disks", "port_rules", "segments", "sensors", "sensor_versions", "outputs",
-    "file_entries", "readers", "cartridges", "journal", "device_events", "change_requests",
+    "file_entries", "readers", "cartridges", "journal", "device_events", "change_requests", "run_items",
 ]
 
 

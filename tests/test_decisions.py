@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import changes as C
 from fleetlake.operators import ingest as I
+from fleetlake.operators import runs as R
 from fleetlake.operators import lineage as LN
 from fleetlake.operators.reports import ingest_rate
 
@@ -26,12 +27,16 @@ def test_rejected_files_still_take_their_number(spark):
     assert got == {names[1]: (1, "bad_id"), names[0]: (2, None), names[2]: (3, None), names[3]: (4, "bad_id")}
 
 
-def test_a_run_stopped_by_a_full_disk_is_truncated_not_failed(spark):
-    o = spark.createDataFrame([("r1", "a", "registered"), ("r1", "b", "disk_full"), ("r2", "c", "bad_name"),
-                               ("r3", "d", "known")], "root string, dir_name string, outcome string")
-    ignored = spark.createDataFrame([("r3", "lost+found")], "root string, dir_name string")
-    got = {r.root: (r.total, r.processed, r.errors, r.verdict) for r in I.run_summary(o, "root", ignored).collect()}
-    assert got == {"r1": (2, 1, 1, "truncated"), "r2": (1, 0, 1, "failed"), "r3": (2, 1, 0, "passed")}
+def test_a_run_that_ran_out_of_space_is_truncated_not_failed(spark):
+    # made-up tries of four runs
+    tries = [(1, "a", "copied"), (1, "b", "failed"), (1, "c", "no_space"), (2, "a", "bad_name"), (2, "b", "copied"),
+             (3, "a", "failed"), (3, "a", "copied"), (3, "lost+found", "ignored"), (4, "a", "failed"), (4, "a", "failed"),
+             (4, "a", "failed"), (4, "b", "no_space"), (5, "a", "failed")]
+    rows = [(i, run, "CAR", element, status) for i, (run, element, status) in enumerate(tries)]
+    items = spark.createDataFrame(rows + rows[:1], "item_id long, run_seq long, mode string, element string, status string")
+    got = {r.run_seq: (r.total, r.processed, r.errors, r.open, r.error_elements, r.verdict) for r in R.run_summary(items).collect()}
+    assert got == {1: (3, 1, 0, 2, [], "truncated"), 2: (2, 1, 1, 0, ["a"], "failed"), 3: (2, 1, 0, 0, [], "passed"),
+                   4: (2, 0, 1, 1, ["a"], "failed"), 5: (1, 0, 1, 0, ["a"], "failed")}
 
 
 def test_weights_accept_any_number_from_zero(spark):

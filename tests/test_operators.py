@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import changes as C
 from fleetlake.operators import documents as D
 from fleetlake.operators import ingest as I
+from fleetlake.operators import runs as R
 from fleetlake.operators import listings as L
 from fleetlake.operators import shipping as S
 from fleetlake.sources import journal as J
@@ -248,14 +249,17 @@ def test_upload_runs_pair_each_start_with_the_next_end(spark):
     assert runs == {2: ("done", t[3]), 5: ("failed", t[5]), 7: (None, None)}
     readers = spark.createDataFrame([("h-md0", "h", "sas-phy0", "/dev/md0")],
                                     "reader_id string, hostname string, port string, device string")
-    carts = spark.createDataFrame([("S1-S2", "h", "/dev/md0", 2.5, t[3]), ("S3-S4", "h", "/dev/md0", -1.0, t[6])],
-                                  "cartridge_id string, ingest_station string, device string, usage double, "
-                                  "updated_at timestamp")
-    ledger = {r.start: r for r in I.upload_ledger(I.upload_runs(ev), readers, carts).collect()}
-    first = ledger[t[1]]
-    assert (first.serial, first.size_mb) == ("S1-S2", 2560)
-    assert first.record == "20240301-1001:20240301-1003:h:sas-phy0:S1-S2:2560"
-    assert (ledger[t[4]].serial, ledger[t[4]].size_mb) == ("S3-S4", None)
+    disks = spark.createDataFrame([(1, "/dev/sda", 0, "S1"), (1, "/dev/sdb", 1, "S2"), (1, "/dev/sdb", 1, "S2")],
+                                  "event_seq long, disk string, role int, serial string")
+    items = spark.createDataFrame([(2, "d1", 3 << 20), (2, "d1", 5 << 20), (2, "d2", 1), (7, "d3", 0)],
+                                  "run_seq long, element string, bytes long")
+    ledger = {r.start: r for r in R.upload_ledger(ev, readers, disks, items).collect()}
+    assert (ledger[t[1]].serial, ledger[t[1]].size_mb) == ("S1-S2", 6)
+    assert ledger[t[1]].record == "20240301-1001:20240301-1003:h:sas-phy0:S1-S2:6"
+    assert (ledger[t[4]].serial, ledger[t[4]].size_mb) == ("S1-S2", None)
+    removed = ev.withColumn("action", F.when(F.col("seq") == 3, "remove").otherwise(F.col("action")))
+    ledger = {r.start: r for r in R.upload_ledger(removed, readers, disks, items).collect()}
+    assert (ledger[t[6]].serial, ledger[t[6]].record) == (None, "20240301-1006::h:sas-phy0::0")
 
 
 def test_exported_segments_parse_back_to_their_rows(spark, base):

@@ -122,7 +122,7 @@ def test_ready_drives_ship_exactly_their_sensor_files(spark, tmp_path):
     shipped = PS.ship_sensors(spark, base, mount=str(egest), out=out, copy=True)
     assert shipped.count() == 400
     landed = [os.path.join(p, f) for p, _, fs in os.walk(egest) for f in fs]
-    assert len(landed) == 400 and all("/flc/perm/" in p for p in landed)
+    assert len(landed) == 400 and all("/egest/cl-a/perm/" in p for p in landed)
     states = spark.read.parquet(os.path.join(out, "drive_states")).collect()
     assert len(states) == 20 and {r.flc_state for r in states} == {"shipped"}
 
