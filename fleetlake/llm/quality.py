@@ -89,14 +89,18 @@ def _collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch["label"]], ["features", "label"])
 
 
-def fit_quality(labelled: DataFrame) -> FactorisationMachine:
-    """Fit ``label`` (0 or 1) to ``text`` on about ``TRAINING_DOCUMENTS`` rows, drawn at random.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
+    """Fit the ``label`` (0 or 1) of documents to their texts, on about ``TRAINING_DOCUMENTS`` drawn at random.
 
-    Rows without a text or label are left out. Without any rows every text scores one half.
+    Labels are drawn first, so that the few texts they belong to are found without moving the others.
+    Labels that are null or of documents without a text have no say. Without any every text scores
+    one half.
     """
-    labelled = labelled.filter("text is not null and label in (0, 1)").select("text", F.col("label").cast("int"))
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, labelled.count()))
-    rows = labelled.sample(share, seed=7).mapInArrow(_collected, "features binary, label int").collect()
+    labels = labels.filter("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int"))
+    share = min(1.0, TRAINING_DOCUMENTS / max(1, labels.count()))
+    drawn = F.broadcast(labels.sample(share, seed=7))
+    labelled = docs.filter("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("text", "label")
+    rows = labelled.mapInArrow(_collected, "features binary, label int").collect()
     width = features(pa.array([""])).shape[1]
     model = FactorisationMachine(width)
     if not rows:
@@ -123,7 +127,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """The quality of every document, learnt from the labels of those not held out."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality(docs.filter(~held_out()).join(labels.filter(~held_out()), "doc_id"))
+    model = fit_quality(docs, labels.filter(~held_out()))
     return score_quality(docs, model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))

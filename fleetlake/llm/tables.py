@@ -1,28 +1,15 @@
-"""Reading the text tables and storing the steps of a job in the shared scratch folder."""
+"""Reading the text tables; steps of a job are stored like those of any other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.session import scratch_path
+from fleetlake.sources.sinks import stored
 from fleetlake.sources.tables import read_table
 
+__all__ = ["documents", "stored"]
+
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
     """Ids and whole texts of every document."""
     return read_table(spark, base, "documents").select("doc_id", "text")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a step to the shared scratch folder and read it back.
-
-    This cuts the lineage: a lost executor repeats only what follows, from files that every
-    machine can read. The shuffle files behind a finished step are of no more use; Spark
-    deletes them when the driver's JVM collects its garbage, which is asked for here so that
-    a long job does not keep the shuffles of all its steps.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)

@@ -26,7 +26,8 @@ from fleetlake.llm.tokens import encoder, tokenizer_json
 SAMPLE_DOCUMENTS = 1000  # that the dictionary is trained on
 SAMPLE_BYTES = 4000  # of each of them
 DICTIONARY_BYTES = 64 << 10
-SHARD_BYTES = 4 << 20  # of text
+SHARD_BYTES = 1 << 20
+TEXT_BYTES = 4 << 20  # encoded at once
 
 SHARDS = ("part int, start long, first_doc long, last_doc long, doc_ids array<long>, n_tokens array<long>, offsets array<long>, "
           "data binary, dictionary_sha256 string")
@@ -56,21 +57,31 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def _write(tokenizer: str, end_id: int, dictionary: bytes):
+def _encode(tokenizer: str, end_id: int, dictionary: bytes):
+    """Each document's ids, compressed, and their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part, digest = TaskContext.get().partitionId(), hashlib.sha256(dictionary).hexdigest()
         pack = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        end, start = np.array([end_id], "<u4").tobytes(), 0
-        for batch in by_size(batches, SHARD_BYTES):
+        end = np.array([end_id], "<u4").tobytes()
+        for batch in by_size(batches, TEXT_BYTES):
             ids = [x + end for x in encoder(tokenizer).encode(batch["text"].to_pylist())]
-            frames = [pack.compress(_serialize(x)) for x in ids]
-            docs = batch["doc_id"].to_pylist()
+            frames = pa.array([pack.compress(_serialize(x)) for x in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), frames],
+                                             ["doc_id", "n_tokens", "frame"])
+    return run
+
+
+def _write(dictionary: bytes):
+    """Rows of ordered documents as shards."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        part, digest, start = TaskContext.get().partitionId(), hashlib.sha256(dictionary).hexdigest(), 0
+        for batch in by_size(batches, SHARD_BYTES, "frame"):
+            docs, n, frames = (batch[name].to_pylist() for name in ("doc_id", "n_tokens", "frame"))
             row = {"part": part, "start": start, "first_doc": docs[0], "last_doc": docs[-1], "doc_ids": docs,
-                   "n_tokens": [len(x) // 4 for x in ids], "offsets": np.cumsum([0, *map(len, frames)]).tolist(),
+                   "n_tokens": n, "offsets": np.cumsum([0, *map(len, frames)]).tolist(),
                    "data": b"".join(frames), "dictionary_sha256": digest}
-            start += sum(row["n_tokens"])
+            start += sum(n)
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row.values(), kinds)], list(row))
     return run
@@ -79,12 +90,14 @@ def _write(tokenizer: str, end_id: int, dictionary: bytes):
 def write_token_shards(docs: DataFrame, tokenizer: str, dictionary: bytes, end_id: int = 1) -> DataFrame:
     """Store all documents' ids, each followed by ``end_id``, in ascending order of ``doc_id``.
 
-    Null texts count as empty. Rows without an id come first; rows with the same id follow one
-    another. Other columns are ignored. Returns the stored shards.
+    Texts are encoded where they are read, and only the compressed ids are put in order. Null texts
+    count as empty. Rows without an id come first; rows with the same id follow one another. Other
+    columns are ignored. Returns the stored shards.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.mapInArrow(_write(tokenizer, end_id, dictionary), SHARDS), "token-shards")
+    frames = stored(docs.mapInArrow(_encode(tokenizer, end_id, dictionary), "doc_id long, n_tokens long, frame binary"), "token-frames")
+    ordered = frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return stored(ordered.mapInArrow(_write(dictionary), SHARDS), "token-shards")
 
 
 def _read(dictionary: bytes):

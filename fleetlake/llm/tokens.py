@@ -10,7 +10,7 @@ import os
 
 import numpy as np
 
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 500_000
 MARK = "\0"
 _encoders: dict[int, "Encoder"] = {}
 

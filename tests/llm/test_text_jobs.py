@@ -214,10 +214,10 @@ def test_odd_texts_have_a_language_and_a_quality(docs, empty):
     rows = {r.doc_id: r for r in language.identify_languages(docs, {"aa": b"ab cd", "bb": b"xyz"}).collect()}
     assert all(rows[doc].lang_pred == "und" and rows[doc].rejected for doc in (302, 303, 304))
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
-    labelled = docs.selectExpr("text", "int(doc_id % 2) as label")
-    scores = quality.score_quality(docs, quality.fit_quality(labelled)).collect()
+    labelled = docs.selectExpr("doc_id", "int(doc_id % 2) as label")
+    scores = quality.score_quality(docs, quality.fit_quality(docs, labelled)).collect()
     assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)
-    assert {r.score for r in quality.score_quality(docs, quality.fit_quality(labelled.filter("false"))).collect()} == {0.5}
+    assert {r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labelled.filter("false"))).collect()} == {0.5}
 
 
 def test_pair_terms_equal_their_sum_over_all_pairs():
