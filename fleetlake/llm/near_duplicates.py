@@ -35,10 +35,16 @@ BINS = 128
 ROWS_PER_BAND = 4
 FREQUENCY_CELLS = 1 << 21
 COMMON = 4
-SHARED_OF = 20
+SHARED_OF = 100
 FILTER_BLOCKS = 1 << 21  # of 8 bytes
 
 
+def by_owner(order: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """``order`` with what belongs to one text put together; small numbers are sorted by their digits."""
+    owner = owner.astype(np.min_scalar_type(int(owner.max(initial=0))))
+    return order[np.argsort(owner[order], kind="stable")]
+
+
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, sorted by text and hash, with each one's text.
 
@@ -54,7 +60,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
         shingles = np.append(shingles, rolling_hash(own, len(own)) + np.uint64(len(own)))
         owner = np.append(owner, row)
     shingles = (shingles ^ (shingles >> np.uint64(32))) * MIX
-    order = np.lexsort((shingles, owner))
+    order = by_owner(np.argsort(shingles), owner)
     shingles, owner = shingles[order], owner[order]
     new = np.ones(len(owner), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
@@ -194,7 +200,7 @@ def _rare_shingles(words: int, percent: int, levels: Broadcast, shared: Broadcas
             shingles, owner = shingle_sets(batch["text"], words)
             sums = np.zeros(batch.num_rows, np.uint64)
             np.add.at(sums, owner, shingles)
-            order = np.lexsort((shingles, levels.value[_cells(shingles)], owner))
+            order = by_owner(np.argsort(levels.value[_cells(shingles)], kind="stable"), owner)
             shingles = shingles[order]
             n = np.bincount(owner, minlength=batch.num_rows)
             place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
