@@ -1,7 +1,7 @@
 """Token ids of whole texts with a public tokenizer file, fast enough for a corpus.
 
 Byte-pair merges never cross from one word to the next, so a word's ids are the same wherever it
-stands. Each worker process remembers the words it has met and encodes only new ones.
+stands. Each worker process remembers the words it has met, up to a limit, and encodes only new ones.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import os
 
 import numpy as np
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 600_000
 MARK = "\0"
 _encoders: dict[int, "Encoder"] = {}
 
@@ -44,8 +44,6 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def learn(self, words: list[str]) -> None:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
         words = [word for word in words if MARK not in word]
         for i in range(0, len(words), 2000):
             part = words[i:i + 2000]
@@ -66,6 +64,8 @@ class Encoder:
         new: set[str] = set()
         for words in split:
             new.update(words if self.drops_blanks else words[1:])
+        if len(self.words) > REMEMBERED_WORDS:  # frequent words are among these texts' too
+            self.words = {word: self.words[word] for word in new if word in self.words}
         self.learn([word for word in new.difference(self.words) if word and not word[0].isspace()])
         get, out = self.words.get, []
         for text, words in zip(texts, split):
