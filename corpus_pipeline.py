@@ -7,6 +7,8 @@ in the training sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,17 @@ from fleetlake.llm.tokens import tokenizer_json
 from fleetlake.sources.tables import read_table
 
 
+def _keeping_columns(docs: DataFrame, names: list[str], apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``apply(docs)`` with the columns of ``docs``, also those that have the name of a result."""
+    held = {c: f"_held_{c}" for c in docs.columns if c in names}
+    return apply(docs.withColumnsRenamed(held)).select(*[F.col(held.get(c, c)).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents whose language can be told; the others go."""
-    return identify_languages(docs, learn_languages(docs)).filter("not rejected").select(*docs.columns)
+    languages = learn_languages(docs)
+    return _keeping_columns(docs, ["lang_pred", "score", "rejected"],
+                            lambda own: identify_languages(own, languages).filter("not rejected"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -33,9 +43,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Texts without passages that an earlier document has; documents with nothing left go."""
-    kept = without_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_words")
-    return kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
-        docs.schema["n_chars"].dataType)).select(*docs.columns)
+    def kept(own: DataFrame) -> DataFrame:
+        left = without_repeated_passages(own).filter("n_removed = 0 or n_removed < n_words")
+        if "n_chars" not in own.columns:
+            return left
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        return left.withColumn("n_chars", n_chars.cast(own.schema["n_chars"].dataType))
+
+    return _keeping_columns(docs, ["n_words", "n_removed", "spans", "id"], kept)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

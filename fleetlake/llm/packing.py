@@ -161,14 +161,15 @@ def _pieces(json: str, end_id: int, capacity: int):
         end = np.array([end_id], "<u4").tobytes()
         for batch in by_size(batches, 4 << 20):
             rows = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(json).encode(batch["text"].to_pylist())):
+            texts = encoder(json).encode(batch["text"].to_pylist())
+            for row, doc, ids in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), texts):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                rows += [(row, doc, i, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+                                             ["row", "doc_id", "piece", "start", "length", "ids_crc32"])
     return run
 
 
@@ -178,15 +179,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     A document is its text's ids and then ``end_id``; null and empty texts are that id alone. Only
     documents longer than a sequence are cut: all pieces but the first are full. One row per piece:
     ``doc_id``, ``piece``, ``start`` and ``length`` in the document, ``ids_crc32``, ``sequence_id``
-    and ``offset``. Rows without an id are left out, and rows that repeat an id are one document and
-    packed once. Other columns are ignored; no rows give no rows.
+    and ``offset``. Every row is packed, also those that repeat an id or have none. Other columns are
+    ignored; no rows give no rows.
     ``tokenizer`` is the content of a tokenizer file.
     """
-    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = docs.mapInArrow(_pieces(tokenizer, end_id, capacity),
-                             "doc_id long, piece int, start long, length long, ids_crc32 long")
-    pieces = stored(pieces.dropDuplicates(["doc_id", "piece"]), "pieces")
-    return pieces.join(pack(pieces, capacity), ["doc_id", "piece"])
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    pieces = stored(docs.mapInArrow(_pieces(tokenizer, end_id, capacity),
+                                    "row long, doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+    places = pack(pieces.select(F.col("row").alias("doc_id"), "piece", "length"), capacity)
+    return pieces.join(places.withColumnRenamed("doc_id", "row"), ["row", "piece"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

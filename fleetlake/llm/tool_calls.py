@@ -26,14 +26,39 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _finite(text: str) -> float:
+    """A number as JSON knows it; those too large for a float are none."""
+    number = float(text)
+    if number in (float("inf"), float("-inf")) or number != number:
+        raise ValueError(text)
+    return number
+
+
+def parsed(text: str | None) -> object:
+    """The value of a JSON text, an empty object for null or nothing; ValueError if there is none.
+
+    Half a surrogate pair cannot be written as text again, so it is no value either.
+    """
+    try:
+        value = json.loads(text or "{}", parse_float=_finite, parse_constant=_finite)
+        canonical(value).encode()
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+    return value
+
+
+def _is(value: object, kind: str) -> bool:
+    """Whether a value is of a schema type; types that JSON schemas do not have fit all."""
+    if kind in ("number", "integer"):
+        return isinstance(value, (int, float)) and not isinstance(value, bool) and (kind == "number" or value == int(value))
+    return isinstance(value, TYPES.get(kind, object))
+
+
 def fault(value: object, schema: dict, at: str = "arguments") -> str | None:
     """The first way in which a value breaks its schema (type, enum, properties, required, items)."""
     kind = schema.get("type")
-    if kind in ("number", "integer"):
-        fits = isinstance(value, (int, float)) and not isinstance(value, bool) and (kind == "number" or value == int(value))
-    else:
-        fits = kind is None or isinstance(value, TYPES[kind])
-    if not fits:
+    kinds = kind if isinstance(kind, list) else [kind]
+    if kind is not None and not any(_is(value, own) for own in kinds):
         return f"{at}: not of type {kind}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not one of the values allowed"
@@ -73,7 +98,7 @@ def _messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         status, messages = [], []
         for row in batch.select(["tool", "arguments", "call_id", "schema", "result", "answered", "step"]).to_pylist():
             try:
-                arguments = json.loads(row["arguments"] or "{}")
+                arguments = parsed(row["arguments"])
                 problem = None if row["schema"] is None else fault(arguments, json.loads(row["schema"]))
             except ValueError:
                 arguments, problem = row["arguments"], "arguments: not JSON"

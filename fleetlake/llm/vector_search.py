@@ -28,7 +28,8 @@ def _blocks(scale: int):
         held: dict[int, list] = {}
 
         def block(width: int) -> pa.RecordBatch:
-            ids, values = zip(*held.pop(width))
+            # A row that came twice would take two of the k places that a block has to give.
+            ids, values = zip(*{(vec_id, own.tobytes()): (vec_id, own) for vec_id, own in held.pop(width)}.values())
             data = np.stack(values).T.astype("<f8").tobytes()
             return pa.RecordBatch.from_arrays([pa.array([width], pa.int32()), pa.array([list(ids)], pa.list_(pa.int64())),
                                                pa.array([data])], ["width", "ids", "data"])
