@@ -5,6 +5,7 @@ import datetime as dt
 import hashlib
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,24 @@ def test_capacity_fold_is_per_cartridge_and_ordered(spark):
     assert got == {"a": True, "a2": True, "b": False, "c": True}
 
 
+def test_capacity_rounds_equal_a_plain_fold(spark):
+    rng = random.Random(5)
+    rows = [(c, f"d{i:03d}", None if i % 40 == 7 else dt.datetime(2024, 1, 1 + rng.randrange(5), rng.randrange(3)),
+             rng.choice([0, 1, rng.randrange(60), rng.randrange(400)])) for c in ("x", "y") for i in range(120)]
+    schema = "cartridge_id string, drive_id string, logged_at timestamp, total_size bigint"
+    got = S.admit_by_capacity(spark.createDataFrame(rows, schema), 1000, 15, round_drives=25).collect()
+    expected = set()
+    for cartridge in ("x", "y"):
+        remaining = 1000
+        mine = [r for r in rows if r[0] == cartridge]
+        for _, drive, _, size in sorted(mine, key=lambda r: (r[2] or dt.datetime.max, r[1])):
+            fits = max(15, size) <= remaining
+            remaining -= size if fits else 0
+            expected.add((cartridge, drive, size, fits, remaining))
+    assert {tuple(r) for r in got} == expected and len(got) == len(rows)
+    assert S.admit_by_capacity(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_copy_files_copies_skips_and_reports_missing(spark, tmp_path):
     # made-up recording files for the test
     src = tmp_path / "src"
