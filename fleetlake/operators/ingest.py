@@ -106,6 +106,24 @@ def new_drive_rows(registered: DataFrame, clusters: DataFrame, station: Column,
     )
 
 
+def drives_after_copy(drives: DataFrame, files: DataFrame, as_of: Column) -> DataFrame:
+    """Drive rows as their copy ended: ``copied`` if the target is ``mounted`` and every file is there.
+
+    ``files`` has ``drive_id``, ``outcome`` and ``seconds`` of each file. A drive without files has
+    nothing left to copy. A finished drive adds the time that its files took to its ingest
+    duration, a failed one keeps the duration it had.
+    """
+    per = files.groupBy("drive_id").agg(F.bool_and(F.col("outcome").isin("copied", "skipped")).alias("_there"),
+                                        F.ceil(F.sum("seconds")).cast("int").alias("_seconds"))
+    ok = F.col("mounted") & F.coalesce("_there", F.lit(True))
+    spent = F.coalesce("_seconds", F.lit(0))
+    ended = F.timestamp_add("SECOND", F.greatest(spent, F.lit(1)), as_of)
+    return drives.join(per, "drive_id", "left").withColumns({
+        "state": F.when(ok, "copied").otherwise("copy_failed"), "updated_at": ended,
+        "ingest_duration": F.coalesce("ingest_duration", F.lit(0)) + F.when(ok, spent).otherwise(0),
+        "month": F.date_format(as_of, "yyyy-MM")}).drop("_there", "_seconds")
+
+
 def copy_manifest(registered: DataFrame, entries: DataFrame) -> DataFrame:
     """Every file at or below each registered or known drive folder, with its target."""
     d = registered.filter(F.col("outcome").isin("registered", "known")).select("drive_id", "source_path",

@@ -23,10 +23,11 @@ from fleetlake.operators import ingest as I
 from fleetlake.operators import runs as R
 from fleetlake.operators import listings as L
 from fleetlake.operators.current import latest
+from fleetlake.operators.lineage import derive_segments
 from fleetlake.sources.copy import copy_files
 from fleetlake.sources.journal import journal_rows
 from fleetlake.sources.sinks import append_table, write_table
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import as_rows_of, read_table
 
 
 def _entries(spark, base):
@@ -117,10 +118,10 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
     """Register every drive folder on the cartridges.
 
     With ``out``: new drive rows are written to ``out/drives`` (state ``copying``), the copy
-    manifest to ``out/manifest``, a journal entry per folder to ``out/journal``; with
-    ``copy`` the manifest is copied, ``out/copied_drives`` holds each drive with state
-    ``copied`` or ``copy_failed`` and the journal gets an entry per copy result. A restart with the written drives as catalogue finds
-    them ``known`` and registers nothing twice.
+    manifest to ``out/manifest`` and a journal entry per folder to ``out/journal``. With ``copy``, the
+    files of every drive whose target lies on a mounted cluster are copied; a later row of each drive,
+    ``copied`` or ``copy_failed``, is appended to ``out/drives`` and an entry to the journal. A restart
+    with the written drives as catalogue finds them ``known`` and registers nothing twice.
     """
     e = _cartridge_entries(spark, base, root_prefix)
     clusters = read_table(spark, base, "storage_clusters")
@@ -145,20 +146,22 @@ def ingest_drives(spark: SparkSession, base: str, out: str | None = None, as_of:
         F.array(F.concat(F.lit("root="), F.col("root")), F.concat(F.lit("action="), F.col("outcome"))).alias("pairs"))
     append_table(journal_rows(log), os.path.join(out, "journal"), ["month"])
     if copy:
-        done = copy_files(spark.read.parquet(os.path.join(out, "manifest")))
-        write_table(done, os.path.join(out, "copy_outcomes"))
-        m = spark.read.parquet(os.path.join(out, "manifest")).join(
-            spark.read.parquet(os.path.join(out, "copy_outcomes")).select("source", "outcome"), "source")
-        # A drive without files has nothing left to copy.
-        known = reg.filter(F.col("outcome").isin("registered", "known")).select("drive_id").distinct()
-        per = known.join(m, "drive_id", "left").groupBy("drive_id").agg(F.bool_and(F.coalesce(F.col("outcome").isin("copied", "skipped"), F.lit(True))).alias("_ok"))
-        write_table(per.select("drive_id", F.when(F.col("_ok"), "copied").otherwise("copy_failed").alias("state")),
-                    os.path.join(out, "copied_drives"))
-        done = spark.read.parquet(os.path.join(out, "copied_drives")).join(reg.select("drive_id", "root"), "drive_id")
+        again = reg.filter("outcome = 'known'").groupBy("drive_id").agg(F.min("source_path").alias("source_path"))
+        tried = I.new_drive_rows(reg, clusters, station, now).unionByName(
+            _drives(spark, base).drop("source_path").join(again, "drive_id"))
+        tried = I.check_mounts(tried, "target_path", I.mount_points(clusters))
+        manifest = spark.read.parquet(os.path.join(out, "manifest")).join(
+            tried.filter("mounted").select("drive_id"), "drive_id", "left_semi")
+        write_table(copy_files(manifest), os.path.join(out, "copy_outcomes"))
+        files = manifest.join(spark.read.parquet(os.path.join(out, "copy_outcomes")).select("source", "outcome", "seconds"), "source")
+        ended = I.drives_after_copy(tried, files, now)
+        append_table(ended.drop("mounted"), os.path.join(out, "drives"), ["month"])
+        done = ended.select("drive_id", "state", "mounted").join(reg.select("drive_id", "root"), "drive_id")
         copy_log = done.select(
             F.when(F.col("state") == "copied", "INFO").otherwise("ERROR").alias("log_level"),
             station.alias("ingest_station"), F.lit("ingest").alias("context"),
-            F.concat(F.lit("ingest "), F.col("state"), F.lit(": "), F.col("drive_id")).alias("message"),
+            F.concat(F.lit("ingest "), F.col("state"), F.lit(": "), F.col("drive_id"),
+                     F.when(F.col("mounted"), "").otherwise(", no mount point for its target")).alias("message"),
             now.alias("updated_at"),
             F.array(F.concat(F.lit("root="), F.col("root")), F.concat(F.lit("action="), F.col("state"))).alias("pairs"))
         append_table(journal_rows(copy_log), os.path.join(out, "journal"), ["month"])
@@ -180,22 +183,19 @@ def segment_drives(spark: SparkSession, base: str, out: str | None = None, as_of
     """One segment per top-level file at each copied drive's target.
 
     With ``out``, accepted segments go to ``out/segments`` and the drives that got one to
-    ``out/ready_drives`` with ``flc_state`` ready.
+    ``out/drives`` with ``flc_state`` ready, both as whole catalogue rows.
     """
     d = _drives(spark, base).filter(F.col("state") == "copied")
-    seg = I.segment_files(d, _entries(spark, base), read_table(spark, base, "storage_clusters"))
+    e, clusters = _entries(spark, base), read_table(spark, base, "storage_clusters")
+    seg = I.segment_files(d, e, clusters)
     if out:
-        ok = seg.filter(F.col("reason").isNull()).join(
-            d.select("drive_id", "project_name", "car_id", "cluster_id"), "drive_id")
         now = instant(as_of)
-        rows = ok.select("segment_id", "sequence", "drive_id", "project_name", "car_id", "cluster_id",
-                         "started_at", "ended_at", now.alias("created_at"), now.alias("updated_at"),
-                         F.lit("created").alias("state"), F.array().cast("array<string>").alias("tags"),
-                         "perm_path", F.date_format(now, "yyyy-MM").alias("month"))
-        write_table(rows, os.path.join(out, "segments"), ["month"])
-        ready = d.join(ok.select("drive_id").distinct(), "drive_id", "left_semi").withColumn(
-            "flc_state", F.lit("ready")).withColumn("updated_at", now)
-        write_table(ready, os.path.join(out, "ready_drives"), ["month"])
+        stamps = {"updated_at": now, "month": F.date_format(now, "yyyy-MM")}
+        new = derive_segments(d, e, clusters, extension=None).filter("reason is null").withColumns(
+            {"created_at": now, "state": F.lit("created"), "extra": F.create_map().cast("map<string,string>"), **stamps})
+        write_table(as_rows_of(read_table(spark, base, "segments"), new), os.path.join(out, "segments"), ["month"])
+        ready = d.join(new.select("drive_id"), "drive_id", "left_semi").withColumns({"flc_state": F.lit("ready"), **stamps})
+        write_table(ready, os.path.join(out, "drives"), ["month"])
     return seg
 
 

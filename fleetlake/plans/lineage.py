@@ -14,7 +14,7 @@ from fleetlake.operators import lineage as L
 from fleetlake.operators.current import latest
 from fleetlake.operators.placement import assign
 from fleetlake.sources.sinks import write_table
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import as_rows_of, read_table
 
 
 def derive_clusters(spark: SparkSession, base: str) -> DataFrame:
@@ -45,10 +45,20 @@ def derive_segments(spark: SparkSession, base: str) -> DataFrame:
                     "output_path", "resim_path", "tags")
 
 
-def derive_sensors(spark: SparkSession, base: str, types: list[str] | None = None) -> DataFrame:
-    """Sensors of the requested types for every segment, inheriting its lineage, tags and paths."""
-    s = L.derive_sensors(read_table(spark, base, "segments"), read_table(spark, base, "sensors"),
-                         types or ["FLC", "SOD", "XX1"])
+def derive_sensors(spark: SparkSession, base: str, types: list[str] | None = None, out: str | None = None,
+                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sensors of the requested types for every segment, inheriting its lineage, tags and paths.
+
+    With ``out``, the new ones are written to ``out/sensors`` as whole catalogue rows.
+    """
+    sensors = read_table(spark, base, "sensors")
+    s = L.derive_sensors(read_table(spark, base, "segments"), sensors, types or ["FLC", "SOD", "XX1"])
+    if out:
+        now = instant(as_of)
+        new = s.filter("reason is null").dropDuplicates(["sensor_id"]).withColumns({
+            "created_at": now, "updated_at": now, "month": F.date_format(now, "yyyy-MM"),
+            "extra": F.create_map().cast("map<string,string>")})
+        write_table(as_rows_of(sensors, new), os.path.join(out, "sensors"), ["month"])
     return s.select("sensor_id", "segment_id", "sensor_type", "reason", "state", "drive_id", "tags", "perm_path")
 
 

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 BYTES_PER_TASK = 64 << 30
 FILES_PER_TASK = 2000
@@ -31,6 +31,7 @@ OUTCOME_SCHEMA = StructType([
     StructField("source", StringType()), StructField("target", StringType()),
     StructField("size", LongType()), StructField("outcome", StringType()),
     StructField("attempts", IntegerType()), StructField("message", StringType()),
+    StructField("seconds", DoubleType()),
 ])
 
 
@@ -104,8 +105,9 @@ def _copier(attempts: int, wait: float, dry_run: bool):
             rows = []
             for src, dst, size in zip(pdf["source"], pdf["target"], pdf["size"]):
                 s = None if pd.isna(size) else int(size)
+                started = time.monotonic()
                 outcome, used, msg = copy_one(src, dst, s, attempts, wait, dry_run)
-                rows.append((src, dst, s, outcome, used, msg))
+                rows.append((src, dst, s, outcome, used, msg, time.monotonic() - started))
             yield pd.DataFrame(rows, columns=[f.name for f in OUTCOME_SCHEMA.fields])
     return run
 

@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def as_rows_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with exactly the columns of ``table``, null where they have none."""
+    return table.limit(0).unionByName(rows, allowMissingColumns=True).select(table.columns)
+
+
 class Catalog:
     """Lazy access to the tables under one folder: ``Catalog(spark, base).drives``."""
 

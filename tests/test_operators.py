@@ -340,7 +340,7 @@ def test_nothing_counts_as_arrived_or_shipped_without_a_copy(spark, base, tmp_pa
     assert spark.read.parquet(str(out / "copy_manifest")).count() == done > 0
     assert not (out / "sensor_versions").exists() and not (out / "removable").exists()
     PS.ship_sensors(spark, base, out=str(tmp_path / "ship"))
-    assert not (tmp_path / "ship" / "sensor_states").exists() and not (tmp_path / "ship" / "drive_states").exists()
+    assert not (tmp_path / "ship" / "sensors").exists() and not (tmp_path / "ship" / "drives").exists()
 
 
 def test_copy_sees_a_changed_file_of_equal_size_and_a_missing_target(spark, tmp_path):
@@ -376,9 +376,9 @@ def test_ship_sensors_writes_states_and_a_failed_copy_fails_its_drive(spark, bas
     shipping = spark.read.parquet(os.path.join(out, "shipping_drives"))
     assert {r.flc_state for r in shipping.collect()} == {"shipping"}
     # the listed sensor files do not exist on this machine, so no copy lands
-    states = spark.read.parquet(os.path.join(out, "sensor_states")).collect()
+    states = spark.read.parquet(os.path.join(out, "sensors")).collect()
     assert len(states) == n and {r.state for r in states} == {"shipping_failed"}
-    drives = spark.read.parquet(os.path.join(out, "drive_states")).collect()
+    drives = spark.read.parquet(os.path.join(out, "drives")).collect()
     assert {r.flc_state for r in drives} == {"shipping_failed"}
 
 
@@ -405,9 +405,9 @@ def test_segment_drives_writes_segments_and_ready_drives(spark, base, tmp_path):
     accepted = seg.filter(F.col("reason").isNull())
     written = spark.read.parquet(os.path.join(out, "segments"))
     assert written.count() == accepted.count() > 0
-    ready = {r.drive_id for r in spark.read.parquet(os.path.join(out, "ready_drives")).collect()}
+    ready = {r.drive_id for r in spark.read.parquet(os.path.join(out, "drives")).collect()}
     assert ready == {r.drive_id for r in accepted.select("drive_id").distinct().collect()}
-    assert {r.flc_state for r in spark.read.parquet(os.path.join(out, "ready_drives")).collect()} == {"ready"}
+    assert {r.flc_state for r in spark.read.parquet(os.path.join(out, "drives")).collect()} == {"ready"}
 
 
 def test_requested_versions_are_appended_by_month(spark, base, tmp_path):

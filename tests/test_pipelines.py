@@ -7,11 +7,14 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
+from fleetlake.operators.current import latest
 from fleetlake.plans import ingest as PI
+from fleetlake.plans import lineage as PL
 from fleetlake.plans import shipping as PS
 
+from .conftest import data_dir
+
 UTC = dt.timezone.utc
 NOW = dt.datetime(2024, 6, 1, tzinfo=UTC)
 
@@ -71,8 +74,8 @@ def test_cartridge_ingested_copied_and_verified_twice(spark, tmp_path):
     assert {r.outcome for r in out1.values()} == {"registered"} and len(out1) == 4
     copies = spark.read.parquet(os.path.join(run1, "copy_outcomes"))
     assert copies.count() == 12 and {r.outcome for r in copies.collect()} == {"copied"}
-    copied = {r.drive_id: r.state for r in spark.read.parquet(os.path.join(run1, "copied_drives")).collect()}
-    assert set(copied.values()) == {"copied"}
+    drives = latest(spark.read.parquet(os.path.join(run1, "drives")), "drive_id").collect()
+    assert [(r.state, r.flc_state, r.ingest_duration > 0) for r in drives] == [("copied", "not_ready", True)] * 4
     log = [r.message for r in spark.read.parquet(os.path.join(run1, "journal")).collect()]
     assert sum(m.startswith("ingest registered") for m in log) == 4 and sum(m.startswith("ingest copied") for m in log) == 4
 
@@ -80,7 +83,7 @@ def test_cartridge_ingested_copied_and_verified_twice(spark, tmp_path):
     base = str(tmp_path / "catalogue2")
     _write(base, "storage_clusters", _clusters(str(ifs)))
     _write(base, "file_entries", _listing(str(cart), str(ifs)))
-    new = spark.read.parquet(os.path.join(run1, "drives")).withColumn("state", F.lit("copied"))
+    new = spark.read.parquet(os.path.join(run1, "drives"))
     new.write.parquet(os.path.join(base, "drives.parquet"))
     checked = PI.verify_ingest(spark, base, prefix).collect()
     assert len(checked) == 4 and all(r.verified and r.source_count == 3 == r.target_count for r in checked)
@@ -123,10 +126,55 @@ def test_ready_drives_ship_exactly_their_sensor_files(spark, tmp_path):
     assert shipped.count() == 400
     landed = [os.path.join(p, f) for p, _, fs in os.walk(egest) for f in fs]
     assert len(landed) == 400 and all("/egest/cl-a/perm/" in p for p in landed)
-    states = spark.read.parquet(os.path.join(out, "drive_states")).collect()
+    states = spark.read.parquet(os.path.join(out, "drives")).collect()
     assert len(states) == 20 and {r.flc_state for r in states} == {"shipped"}
 
 
+def test_written_tables_carry_a_recording_from_cartridge_to_version_request(spark, tmp_path):
+    # made-up cartridge with a drive for a mounted cluster and one catalogued on a cluster that is not
+    names = ["Z1_CAR1_CONT_20240101T000000", "Z1_CAR2_CONT_20240101T000000"]
+    cart, ifs, base = tmp_path / "ingest" / "st-1" / "crt-1", tmp_path / "ifs", str(tmp_path / "catalogue")
+    for name in names:
+        (cart / name).mkdir(parents=True)
+        (cart / name / f"{name}-20240101T000100.vpcap").write_bytes(b"frames")
+    gone = (names[1], "CAR2", "Z1", "cl-b", "st-1", NOW, NOW, "nfs-b", "smb-b", "", "/src", f"{tmp_path}/gone/cl-b/raw/x",
+            "copied", "not_ready", [], 6, 1, 9, [], "2024-06")
+    starts = {"drives": _drive_table([gone]), "file_entries": _listing(str(cart)), "storage_clusters": _clusters(str(ifs))}
+    for name in ("segments", "sensors", "sensor_versions"):
+        starts[name] = pq.read_schema(os.path.join(data_dir(), f"{name}.parquet")).empty_table()
+    for name, rows in starts.items():
+        _write(os.path.join(base, f"{name}.parquet"), "start", rows)
+
+    def keep(out, *tables):
+        for t in tables:
+            new = spark.read.parquet(os.path.join(out, t))
+            assert set(new.columns) == set(starts[t].column_names)
+            new.coalesce(1).write.mode("append").parquet(os.path.join(base, f"{t}.parquet"))
+
+    runs = [str(tmp_path / f"run{i}") for i in range(4)]
+    PI.ingest_drives(spark, base, out=runs[0], copy=True, root_prefix=f"{tmp_path}/ingest/")
+    keep(runs[0], "drives")
+    drives = {r.drive_id: (r.state, r.ingest_duration) for r in latest(spark.read.parquet(f"{base}/drives.parquet"), "drive_id").collect()}
+    assert drives == {names[0]: ("copied", 1), names[1]: ("copy_failed", 9)} and not (tmp_path / "gone").exists()
+
+    _write(os.path.join(base, "file_entries.parquet"), "copied", _listing(str(ifs)))
+    PI.segment_drives(spark, base, out=runs[1], as_of="2025-01-02T00:00:00Z")
+    keep(runs[1], "drives", "segments")
+    PL.derive_sensors(spark, base, ["FLC"], out=runs[2])
+    keep(runs[2], "sensors")
+    sensor = spark.read.parquet(f"{base}/sensors.parquet").first()
+    assert sensor.perm_path == f"{ifs}/cl-a/perm/CAR1/202401/01T000000/0001" and "/resim/" in sensor.resim_path
+    # made-up sensor recording for the test
+    os.makedirs(sensor.perm_path)
+    with open(os.path.join(sensor.perm_path, f"{sensor.sensor_id}.dat"), "wb") as f:
+        f.write(b"sensor")
+    _write(os.path.join(base, "file_entries.parquet"), "permanent", _listing(str(ifs / "cl-a" / "perm")))
+    PS.ship_sensors(spark, base, mount=str(tmp_path / "egest"), out=runs[3], copy=True, as_of="2025-01-03T00:00:00Z")
+    keep(runs[3], "drives", "sensors")
+    request = PS.request_versions(spark, base).collect()
+    assert [(r.sensorversion_id, r.resim_path) for r in request] == [(f"{sensor.sensor_id}_0300", sensor.resim_path)]
+
+
 def test_listing_roots_on_executors_matches_a_plain_walk(spark, tmp_path):
     from fleetlake.sources.listing import list_paths
     # made-up cartridge trees for the test
