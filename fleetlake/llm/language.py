@@ -1,9 +1,9 @@
 """Language identification by compression.
 
 A text compresses best beside text in its own language. For each language a bounded sample of
-labelled documents becomes a zstandard raw-content dictionary; a text is compressed whole with each
-of them and gets the language of the smallest result. If the runner-up comes too close, the text is
-rejected.
+labelled documents becomes a zstandard raw-content dictionary; a whole text is compressed with each
+of them, block by block, and gets the language of the smallest result. If the runner-up comes too
+close, the text is rejected.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from fleetlake.sources.tables import read_table
 
 SAMPLE_DOCUMENTS = 60  # for each language
 DICTIONARY_BYTES = 110_000
+BLOCK_BYTES = 1 << 16  # a dictionary helps only at the start of what is compressed
 LEVEL = 3
 MIN_MARGIN = 0.001
 LETTER = re.compile(r"[^\W\d_]")
@@ -52,7 +53,8 @@ def _classify(dictionaries: dict[str, bytes], min_margin: float):
                     found.append(("und", 0.0, True))
                     continue
                 data = text.encode()
-                sizes = sorted((len(compress(data)), lang) for lang, compress in packers)
+                blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
+                sizes = sorted((sum(len(compress(block)) for block in blocks), lang) for lang, compress in packers)
                 margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
                 found.append((sizes[0][1], margin, margin < min_margin))
             lang, score, rejected = zip(*found) if found else ((), (), ())

@@ -210,6 +210,15 @@ def test_language_and_quality_on_held_out_documents(spark):
     assert sum(r.predicted == good[r.doc_id] for r in rows) > 0.93 * len(rows)
 
 
+def test_long_texts_keep_their_language(spark):
+    rng = random.Random(3)
+    words = {lang: ["".join(rng.choices(letters, k=6)) for _ in range(2000)] for lang, letters in (("aa", "abcdefgh"), ("bb", "mnopqrst"))}
+    dictionaries = {lang: " ".join(own).encode() for lang, own in words.items()}
+    texts = [(n, " ".join(rng.choices(words["aa"], k=n))) for n in (50, 500_000)]
+    rows = language.identify_languages(spark.createDataFrame(texts, "n long, text string"), dictionaries).collect()
+    assert [(r.lang_pred, r.score > 0.01) for r in rows] == [("aa", True)] * 2
+
+
 def test_odd_texts_have_a_language_and_a_quality(docs, empty):
     rows = {r.doc_id: r for r in language.identify_languages(docs, {"aa": b"ab cd", "bb": b"xyz"}).collect()}
     assert all(rows[doc].lang_pred == "und" and rows[doc].rejected for doc in (302, 303, 304))
