@@ -212,7 +212,7 @@ def test_language_and_quality_on_held_out_documents(spark):
 
 def test_long_texts_keep_their_language(spark):
     rng = random.Random(3)
-    words = {lang: ["".join(rng.choices(letters, k=6)) for _ in range(2000)] for lang, letters in (("aa", "abcdefgh"), ("bb", "mnopqrst"))}
+    words = {lang: ["".join(rng.choices(letters, k=14)) for _ in range(2000)] for lang, letters in (("aa", "abcdefgh"), ("bb", "mnopqrst"))}
     dictionaries = {lang: " ".join(own).encode() for lang, own in words.items()}
     texts = [(n, " ".join(rng.choices(words["aa"], k=n))) for n in (50, 500_000)]
     rows = language.identify_languages(spark.createDataFrame(texts, "n long, text string"), dictionaries).collect()
