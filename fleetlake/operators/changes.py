@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from fleetlake.model import DRIVE_FIELDS, DRIVE_PROTECTED, DRIVE_STATES
+from fleetlake.model import DRIVE_FIELDS, DRIVE_PROTECTED, DRIVE_STATES, VERSION_KEY_FIELDS
 from fleetlake.operators.current import latest
 
 STAMPING_OPS = ["patch", "set_fields", "add_tags", "remove_tags", "set_state"]
@@ -305,6 +305,31 @@ def update_versions(versions: DataFrame, requests: DataFrame, states: list[str])
                     F.when(F.col("_found"), F.coalesce("_last", "old_state")).alias("state"))
 
 
+def updated_versions(versions: DataFrame, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The new row of every version that accepted requests update, stamped and dated by the last one.
+
+    ``versions`` has one current row per id. Each field gets the value given last; key fields stay, names
+    that are no column become extras, and text that does not fit its column leaves the old value.
+    """
+    fixed = [*VERSION_KEY_FIELDS, "month"]
+    types = {f.name: f.dataType for f in versions.schema.fields if f.name not in [*fixed, "extra", "updated_at"]}
+    given = F.map_filter("fields", lambda name, value: ~name.isin(*fixed, "updated_at"))
+    ok = requests.join(outcomes.filter("outcome = 'ok'").select("seq"), "seq", "left_semi").select(
+        "doc_id", "seq", F.lit("patch").alias("op"), given.alias("fields"), "requested_at")
+    stamps = ok.groupBy("doc_id").agg(F.max_by("requested_at", "seq").alias("_stamp"))
+    values = stamps.join(last_values(field_events(ok, list(types))), "doc_id", "left")
+
+    def new(c: str) -> Column:
+        value = F.col("_set").getItem(c)
+        fits = F.map_contains_key("_set", F.lit(c)) & (value.isNull() | typed(value, types[c]).isNotNull())
+        return F.when(fits, typed(value, types[c])).otherwise(F.col(c))
+
+    v = versions.join(values.withColumnRenamed("doc_id", "sensorversion_id"), "sensorversion_id")
+    extra = F.when(F.size("_extra") > 0, put_extras(F.col("extra"), F.col("_extra"))).otherwise(F.col("extra"))
+    changed = {c: new(c) for c in types} | {"extra": extra, "updated_at": F.col("_stamp"), "month": F.date_format("_stamp", "yyyy-MM")}
+    return v.withColumns(changed).select(versions.columns)
+
+
 def weight_value(text: Column) -> Column:
     """A weight from text: a finite number >= 0, else null."""
     v = text.try_cast("double")

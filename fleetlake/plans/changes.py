@@ -139,11 +139,17 @@ def delete_where(spark: SparkSession, base: str, cluster_id: str = "nlx-cl04", o
     return r.withColumn("rows_after", F.col("rows_before") - F.col("rows_deleted"))
 
 
-def update_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Sensor version updates in order: states checked, key fields ignored, stamped."""
-    reqs = _requests(spark, base).filter(F.col("entity") == "sensor_version")
+def update_versions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Sensor version updates in order: states checked, key fields ignored, stamped.
+
+    With ``out``, a later row of every updated version is written to ``out/sensor_versions``.
+    """
+    reqs = _requests(spark, base).filter((F.col("entity") == "sensor_version") & (F.col("op") == "update_version"))
     v = current_of(read_table(spark, base, "sensor_versions"), "sensorversion_id", reqs)
-    return C.update_versions(v, _requests(spark, base), VERSION_STATES)
+    outcomes = C.update_versions(v, reqs, VERSION_STATES)
+    if out:
+        write_table(C.updated_versions(v, reqs, outcomes), os.path.join(out, "sensor_versions"), ["month"])
+    return outcomes
 
 
 def update_clusters(spark: SparkSession, base: str) -> DataFrame:

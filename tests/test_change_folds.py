@@ -1,5 +1,6 @@
 """Ordered change application checked against a request-by-request Python replay."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -123,3 +124,26 @@ def test_update_usb_readers_matches_replay(spark, base):
     for r in rows:
         doc = state[r.reader_id]
         assert (r.mount_state, r.ingest_state) == (doc["mount_state"], doc["ingest_state"]), r.reader_id
+
+
+def test_version_updates_write_a_later_row_of_each_version(spark, tmp_path):
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 5)
+    base, out = str(tmp_path / "base"), str(tmp_path / "out")
+    spark.createDataFrame(
+        [(f"s{i}_0300", f"s{i}", "0300", "requested", "/perm", old, ["t"], {"a": "1"}, "2024-01") for i in range(4)],
+        "sensorversion_id string, sensor_id string, version string, state string, perm_path string, updated_at timestamp, "
+        "tags array<string>, extra map<string,string>, month string").write.parquet(f"{base}/sensor_versions.parquet")
+    requests = [(1, "s0_0300", {"state": "started", "sensor_id": "other"}), (2, "s0_0300", {"perm_path": "/new", "note": "x"}),
+                (3, "s1_0300", {"state": "lost"}), (4, "gone", {"state": "failed"}), (5, "s2_0300", {"perm_path": None, "tags": "no list"}),
+                (6, "s0_0300", {"state": "completed"})]
+    spark.createDataFrame([(seq, "sensor_version", i, "update_version", f, new + dt.timedelta(days=seq)) for seq, i, f in requests],
+                          "seq long, entity string, doc_id string, op string, fields map<string,string>, requested_at timestamp"
+                          ).write.parquet(f"{base}/change_requests.parquet")
+    outcomes = {r.seq: r.outcome for r in P.update_versions(spark, base, out=out).collect()}
+    assert outcomes == {1: "ok", 2: "ok", 3: "invalid", 4: "not_found", 5: "ok", 6: "ok"}
+    rows = {r.sensorversion_id: r for r in spark.read.parquet(f"{out}/sensor_versions").collect()}
+    assert set(rows) == {"s0_0300", "s2_0300"}
+    r = rows["s0_0300"]
+    assert (r.sensor_id, r.state, r.perm_path, r.extra, r.month) == ("s0", "completed", "/new", {"a": "1", "note": "x"}, "2024-03")
+    assert r.updated_at == new + dt.timedelta(days=6)
+    assert (rows["s2_0300"].perm_path, rows["s2_0300"].tags, rows["s2_0300"].state) == (None, ["t"], "requested")
