@@ -112,11 +112,12 @@ def test_ready_drives_ship_exactly_their_sensor_files(spark, tmp_path):
             # made-up sensor recording for the test
             (perm / f"{seg}_FLC.dat").write_bytes(b"x" * 32)
             segments.append((seg, drive_id))
-            sensors.append((f"{seg}_FLC", seg, "FLC", drive_id, str(perm), "created"))
+            sensors.append((f"{seg}_FLC", seg, "FLC", drive_id, str(perm), "created", NOW))
     _write(base, "drives", _drive_table(drives))
     _write(base, "segments", pa.table(list(zip(*segments)), names=["segment_id", "drive_id"]))
     _write(base, "sensors", pa.table(list(zip(*sensors)),
-                                     names=["sensor_id", "segment_id", "sensor_type", "drive_id", "perm_path", "state"]))
+                                     names=["sensor_id", "segment_id", "sensor_type", "drive_id", "perm_path", "state",
+                                            "updated_at"]))
     _write(base, "file_entries", _listing(str(ifs)))
     plan = PS.plan_egest(spark, base).collect()
     assert len(plan) == 20 and {r.status for r in plan} == {"ok"} and {r.found_count for r in plan} == {20}
