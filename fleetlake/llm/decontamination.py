@@ -22,6 +22,7 @@ from fleetlake.llm.text import ALPHANUMERIC, by_size, split_words
 from fleetlake.sources.tables import read_table
 
 SEGMENT_BYTES = 4 << 20
+SEGMENTS_PER_FILE = 8
 ITEM_BLOCK_WORDS = 2_000_000
 
 INDEX = "doc_ids array<long>, n_words array<long>, terms array<string>, term_ends binary, places binary"
@@ -49,7 +50,7 @@ def build_index(docs: DataFrame, slack: int = 0) -> DataFrame:
     """Store the postings of all words of ``docs`` (``doc_id``, ``text``) as index segments."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     segments = docs.mapInArrow(_segments(slack), INDEX)
-    return stored(segments.withColumn("segment", F.monotonically_increasing_id()), "postings")
+    return stored(segments.withColumn("segment", F.monotonically_increasing_id()), "postings", SEGMENTS_PER_FILE)
 
 
 def _phrases(items: list[tuple[int, str]], window: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

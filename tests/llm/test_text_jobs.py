@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.llm import (decontamination, language, near_duplicates, packing, quality, substring_trees, suffix_arrays,
                            token_files, tool_calls, vector_search)
@@ -88,6 +89,13 @@ def test_decontamination_matches_search_of_every_window(spark, docs, texts, empt
     assert decontamination.contamination(empty, benchmark).collect() == []
 
 
+def test_index_files_hold_few_of_the_large_segments(spark):
+    docs = spark.range(0, 10, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 900000)").alias("text"))
+    index = decontamination.build_index(docs)
+    files = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 10 and max(files) <= decontamination.SEGMENTS_PER_FILE
+
+
 def test_proximity_search_lets_words_stand_apart(spark):
     docs = spark.createDataFrame([(1, "red fox x runs"), (2, "red fox runs"), (3, "runs x x red fox")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "red fox runs")], "item_id long, text string")
