@@ -170,6 +170,7 @@ def _pieces(json: str, end_id: int, capacity: int):
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                              ["row", "doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder(json).forget()
     return run
 
 

@@ -67,6 +67,7 @@ def _encode(tokenizer: str, end_id: int, dictionary: bytes):
             frames = pa.array([pack.compress(_serialize(x)) for x in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), frames],
                                              ["doc_id", "n_tokens", "frame"])
+        encoder(tokenizer).forget()
     return run
 
 

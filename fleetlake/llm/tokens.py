@@ -1,7 +1,7 @@
 """Token ids of whole texts with a public tokenizer file, fast enough for a corpus.
 
 Byte-pair merges never cross from one word to the next, so a word's ids are the same wherever it
-stands. Each worker process remembers the words it has met, up to a limit, and encodes only new ones.
+stands. A task remembers the words it has met, up to a limit, and encodes only new ones.
 """
 
 from __future__ import annotations
@@ -58,6 +58,10 @@ class Encoder:
             for word, a, b in zip(part, cuts, cuts[1:]):
                 self.words[word] = data[a + 4 * skip:b]
 
+    def forget(self) -> None:
+        """Give back the memory of all words; the process may be kept for other work."""
+        self.words = {}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null has none."""
         split = [(text or "").split(" ") for text in texts]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm import (decontamination, language, near_duplicates, packing, quality, substring_trees, suffix_arrays,
                            token_files, tool_calls, vector_search)
 from fleetlake.llm.repeats import covered
-from fleetlake.llm.tokens import Encoder, tokenizer_json
+from fleetlake.llm.tokens import Encoder, encoder, tokenizer_json
 from tests.llm import plain
 
 RNG = random.Random(5)
@@ -96,6 +96,15 @@ def test_index_files_hold_few_of_the_large_segments(spark):
     assert sum(files) == 10 and max(files) <= decontamination.SEGMENTS_PER_FILE
 
 
+def test_tasks_keep_no_words_of_the_texts_they_encoded():
+    tokenizer = tokenizer_json("byte_bpe_50k.json")
+    texts = pa.array([prose(200)])
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([1]), texts], ["row", "doc_id", "text"])
+    for run in (packing._pieces(tokenizer, 0, 2048), token_files._encode(tokenizer, 1, b"")):
+        assert sum(part.num_rows for part in run(iter([batch]))) == 1
+        assert not encoder(tokenizer).words
+
+
 def test_proximity_search_lets_words_stand_apart(spark):
     docs = spark.createDataFrame([(1, "red fox x runs"), (2, "red fox runs"), (3, "runs x x red fox")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "red fox runs")], "item_id long, text string")
