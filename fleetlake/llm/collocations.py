@@ -34,7 +34,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PIECES = bytes(10 if c in BREAKS else 32 if c == 9 else LOWER[c] for c in range(256))
 BASES = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 FILTER_BLOCKS = 1 << 21  # of 8 bytes
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 class Pieces:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from fleetlake.llm import collocations, quality_rules, spelling
@@ -152,3 +153,10 @@ def test_documents_made_of_common_lines_are_rejected(spark):
     docs = spark.createDataFrame(pages, "doc_id long, source string, text string")
     kept = {r.doc_id for r in quality_rules.apply_quality_rules(docs, max_documents=3).collect() if r.kept}
     assert kept == {10, 11}
+
+
+def test_phrases_of_large_batches_are_counted_in_small_parts():
+    texts = pa.array(["two words " * 100_000] * 6)
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(["en"] * 6), pa.array(range(6))], ["text", "lang", "text_key"])
+    parts = list(collocations._count((0,), None, 64)(iter([batch])))
+    assert len(parts) == 3 and sum(sum(part["n"].to_pylist()) for part in parts) == 1_200_000
