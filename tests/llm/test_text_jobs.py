@@ -163,6 +163,26 @@ def test_remembered_words_give_the_tokenizer_s_ids(texts, name):
     assert encoder.encode(list(texts.values())) == [encoder.ids(text or "") for text in texts.values()]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_once_whatever_follows_them(name):
+    encoder = Encoder(tokenizer_json(name))
+    encoder.encode(["a word, a word. a word\na word! a word? (a word)"])
+    assert [piece for piece in encoder.words if "word" in piece] == [" word"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cut_texts_have_the_tokenizer_s_ids(name):
+    # Random strings made up for the test, of characters at which words may or may not end.
+    parts = ["a", "Word", "'", "'s", "'RE", "5", "42", "\u00b2", ".", "...", "_", "\u00c9", "\u00d7", "\u0130", "\u0416", "\u0438\u0306",
+             "H\u0331", "\u0301", "\u201c", "\u6f22", "\u304b", "\u0628", "\U0001f642", "\u03a3", "\u212a", "<|endoftext|>",
+             *" \n\t\r\v\0\x1c\x7f\x85\xa0\u2003\u3000", " ", " ", "  ", "\n\n"]
+    rng, content = random.Random(9), json.loads(tokenizer_json(name))
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5000)]
+    for pattern in (content["pre_tokenizer"], {"type": "Whitespace"}):
+        encoder = Encoder(json.dumps(content | {"pre_tokenizer": pattern}))
+        assert encoder.encode(texts) == [encoder.ids(text) for text in texts]
+
+
 def test_packing_places_every_token_once(docs, texts, empty):
     tokenizer = tokenizer_json("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, tokenizer, 512).collect()
