@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import json
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import (decontamination, language, near_duplicates, packing, quality, substring_trees, suffix_arrays,
                            token_files, tool_calls, vector_search)
-from fleetlake.llm.repeats import covered
+from fleetlake.llm.repeats import covered, sorted_groups
 from fleetlake.llm.tokens import Encoder, encoder, tokenizer_json
 from tests.llm import plain
 
@@ -152,6 +153,25 @@ def test_suffix_array_sorts_suffixes():
         assert all(len(os.path.commonprefix([data[a:], data[b:]])) == shared[b] for a, b in zip(order, order[1:]))
 
 
+def test_suffix_arrays_get_small_parts_of_large_batches():
+    keys = np.sort(np.random.default_rng(2).integers(0, 400, 3000))
+    batch = pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
+    tables = [table["key"].to_pylist() for table in sorted_groups(iter([batch]), "key", 100)]
+    assert sum(tables, []) == keys.tolist()
+    assert max(map(len, tables)) <= 200
+    assert all(a[-1] < b[0] for a, b in zip(tables, tables[1:]))
+
+
+def test_a_suffix_array_takes_little_memory():
+    text = np.random.default_rng(3).integers(97, 120, 200_000).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        suffix_arrays.common_prefixes(text, suffix_arrays.suffix_array(text))
+        assert tracemalloc.get_traced_memory()[1] < 60 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_internal_nodes_of_a_small_tree():
     suffixes = [s.split() for s in ("a b c", "a b d", "a e", "f g", "f g")]
     assert sorted(substring_trees.internal_nodes(suffixes)) == [(1, 0, 2), (2, 0, 1), (2, 3, 4)]
