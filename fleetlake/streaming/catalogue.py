stream_active_ingestion: track copying drives with a built-in aggregation

Symptom: The live copying breakdown took 7638 CPU seconds per GB of drive updates, nearly all of it in Python.
Evidence: One stage called a pandas state function once per drive, 25,926 times for 26,058 rows: 7420 of 7806 task seconds per GB were Python CPU, 187 JVM CPU and 17 GC.
Fix: The newest row of each drive is now kept by a streaming max aggregation, which also combines rows before the shuffle; each micro-batch updates the stored set of copying drives instead of a table of counts. An output folder begun with the earlier version cannot be resumed, since its checkpoint holds another kind of state.
Effect: at 1 GB of input CPU 1171 -> 225 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 5641 -> 304 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 68 -> 101 MB; with hot keys, at 1 GB of input CPU 1249 -> 250 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -4,18 +4,13 @@ breakdown and continuous cartridge ingest."""
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlake.operators import ingest as I
 from fleetlake.operators.current import latest
 from fleetlake.operators.ranking import top_terms
-from fleetlake.streaming.events import none_if_missing as _none
 from fleetlake.streaming.sources import batch_folder, newest_batch, read_batches, write_batch
 
 
@@ -33,47 +28,19 @@ def latest_batch_rows(batches: DataFrame, key: list[str]) -> DataFrame:
     return agg.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-DELTA_OUT = StructType([
-    StructField("cluster_id", StringType()), StructField("ingest_station", StringType()),
-    StructField("delta", LongType()),
-])
-CURRENT_STATE = StructType([
-    StructField("updated_us", LongType()), StructField("state", StringType()),
-    StructField("cluster_id", StringType()), StructField("ingest_station", StringType()),
-])
-
-
-def _copying_delta(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    rows = pd.concat(frames)
-    us = rows["updated_at"].map(lambda t: pd.Timestamp(t).value // 1000)
-    rows = rows.assign(_us=us).sort_values(["_us", "state"], kind="mergesort")
-    last = rows.iloc[-1]
-    new = (int(last["_us"]), _none(last["state"]), _none(last["cluster_id"]), _none(last["ingest_station"]))
-    out = []
-    if state.exists:
-        old = tuple(state.get)
-        if new[0] <= old[0]:
-            return
-        if old[1] == "copying":
-            out.append((old[2], old[3], -1))
-    if new[1] == "copying":
-        out.append((new[2], new[3], 1))
-    state.update(new)
-    if out:
-        yield pd.DataFrame(out, columns=["cluster_id", "ingest_station", "delta"])
-
-
 def copying_deltas(drives: DataFrame) -> DataFrame:
-    """Changes to the number of copying drives per (cluster, station) as drive updates
-    arrive: a drive's newest row replaces its older one, taking it out of its old count
-    and into its new one. The current row of every drive stays in the state store,
-    spread over the executors; a row older than the stored one changes nothing."""
-    d = drives.select("drive_id", "updated_at", "state", "cluster_id", "ingest_station")
-    return d.groupBy("drive_id").applyInPandasWithState(
-        _copying_delta, DELTA_OUT, CURRENT_STATE, "append", GroupStateTimeout.NoTimeout)
+    """Changes to the set of copying drives as drive updates arrive: every updated drive with the
+    state, cluster and station of its newest row.
+
+    The newest row of every drive stays in the state store, spread over the executors. Of rows with
+    the same ``updated_at`` the one from the earliest micro-batch stays, and within a micro-batch the
+    one with the greatest state (a missing state counts as greatest).
+    """
+    arrived = F.unix_micros(F.current_timestamp())  # the same for all rows of a micro-batch
+    d = drives.withColumn("_earlier", -arrived).withColumn("_stateless", F.col("state").isNull())
+    newest = F.max(F.struct("updated_at", "_earlier", "_stateless", "state", "cluster_id", "ingest_station"))
+    return d.groupBy("drive_id").agg(newest.alias("_d")).select(
+        "drive_id", "_d.state", "_d.cluster_id", "_d.ingest_station")
 
 
 def breakdown_from_counts(counts: DataFrame, clusters: int = 5, stations: int = 5) -> DataFrame:
@@ -91,20 +58,21 @@ def breakdown_from_counts(counts: DataFrame, clusters: int = 5, stations: int =
 
 
 def active_breakdown_batch(out: str):
-    """``foreachBatch`` function folding a micro-batch of count changes into the counts of
-    the previous batch (one row per cluster and station, a small table) and writing the
-    new counts and the breakdown; both are replaced if the batch runs again."""
+    """``foreachBatch`` function applying a micro-batch of updated drives to the drives that were
+    copying after the previous batch, and writing the drives copying now and their breakdown; both
+    are replaced if the batch runs again."""
     def run(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
-        counts_path = os.path.join(out, "counts")
-        prev = newest_batch(spark, counts_path, upto=batch_id - 1)
-        d = deltas.select("cluster_id", "ingest_station", F.col("delta").alias("n"))
+        copying_path = os.path.join(out, "copying")
+        prev = newest_batch(spark, copying_path, upto=batch_id - 1)
+        d = deltas
         if prev is not None:
-            d = d.unionByName(prev.select("cluster_id", "ingest_station", "n"))
-        counts = d.groupBy("cluster_id", "ingest_station").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
-        write_batch(counts, counts_path, batch_id)
-        cur = batch_folder(spark, counts_path, batch_id)
-        write_batch(breakdown_from_counts(cur), os.path.join(out, "breakdown"), batch_id)
+            d = latest_batch_rows(d.withColumn("batch_id", F.lit(batch_id)).unionByName(
+                prev.withColumn("batch_id", F.lit(batch_id - 1))), ["drive_id"])
+        write_batch(d.filter(F.col("state") == "copying"), copying_path, batch_id)
+        counts = batch_folder(spark, copying_path, batch_id).groupBy("cluster_id", "ingest_station").agg(
+            F.count("*").alias("n"))
+        write_batch(breakdown_from_counts(counts), os.path.join(out, "breakdown"), batch_id)
     return run
 
 
