@@ -50,3 +50,8 @@ def test_plan_shape(spark, base, name):
 def test_cluster_dimension_is_broadcast(spark, base, name):
     plan = JOBS[name](spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+
+
+def test_ship_plan_reads_the_catalogue_once(spark, base):
+    """What the admission found of the sensors and their files is not looked up again for the plan."""
+    assert not [f for f in JOBS["ship_sensors"](spark, base).inputFiles() if base in f]
