@@ -56,6 +56,33 @@ def test_capacity_rounds_equal_a_plain_fold(spark):
     assert S.admit_by_capacity(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_egest_sensors_of_odd_rows(spark):
+    """Repeated ids, missing values, folders named like files and sensors of other types."""
+    drives = spark.createDataFrame([("A", "ready"), ("B", None), (None, "ready")], "drive_id string, flc_state string")
+    segments = spark.createDataFrame(
+        [("a1", "A"), ("a2", "A"), ("a3", "A"), ("a4", "A"), ("a5", "A"), ("b1", "B"), (None, "A"), ("n1", None)],
+        "segment_id string, drive_id string")
+    sensors = spark.createDataFrame(
+        [("a1_FLC", "FLC", "/p/1", "created"), ("a1_FLR", "FLR", "/p/1", "created"), ("a2_FLC", "X", "/p/1", None),
+         ("a3_FLC", "FLC", None, "created"), ("a4_FLC", "FLC", "/p/4", "created"), ("a4_FLC", "FLC", "/p/none", "shipped"),
+         ("a5_FLC", None, "/p/1", "created"), ("b1_FLC", "FLC", "/p/1", "created"), (None, "FLC", "/p/1", "created"),
+         ("n1_FLC", "FLC", "/p/1", "created")],
+        "sensor_id string, sensor_type string, perm_path string, state string")
+    entries = spark.createDataFrame(
+        [("/p/1", "a1_FLC.dat", False, 5), ("/p/1", "a1_FLC.dat", False, 7), ("/p/1", "a2_FLC.dat", True, 1),
+         ("/p/1", "a2_X.dat", False, None), ("/p/1", "a5_FLC.txt", False, 3), ("/p/1", None, False, 3),
+         ("/p/4", "a4_FLC.dat", False, 9), (None, "a3_FLC.dat", False, 2)],
+        "parent string, name string, is_dir boolean, size bigint")
+    got = S.egest_sensors(drives, segments, sensors, entries).select(
+        "drive_id", "sensor_id", "perm_path", "state", "status", "file_name", "size").collect()
+    moved = [("A", "a4_FLC", path, state, status, name, size) for path, state in (("/p/4", "created"), ("/p/none", "shipped"))
+             for status, name, size in (("ok", "a4_FLC.dat", 9), ("no_dir", "a4_FLC.dat", 9))]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        ("A", "a1_FLC", "/p/1", "created", "ok", "a1_FLC.dat", 7), ("A", "a2_FLC", "/p/1", None, "ok", "a2_X.dat", None),
+        ("A", "a3_FLC", None, "created", "no_dir", None, None), ("A", "a5_FLC", "/p/1", "created", "no_file", None, None),
+        *moved]))
+
+
 def test_copy_files_copies_skips_and_reports_missing(spark, tmp_path):
     # made-up recording files for the test
     src = tmp_path / "src"

@@ -55,3 +55,8 @@ def test_cluster_dimension_is_broadcast(spark, base, name):
 def test_ship_plan_reads_the_catalogue_once(spark, base):
     """What the admission found of the sensors and their files is not looked up again for the plan."""
     assert not [f for f in JOBS["ship_sensors"](spark, base).inputFiles() if base in f]
+
+
+def test_listing_is_cut_to_names_of_sensor_files_at_the_scan(spark, base):
+    plan = JOBS["resolve_sensor_files"](spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "EndsWith(name" in plan
