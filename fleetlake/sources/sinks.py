admit_by_capacity: join sensors with the segments of ready drives once

Symptom: Admission still shuffled 45 MB for 60 MB of input and read 2.9 million rows.
Evidence: The plan joined sensors, segments and drives again for each lookup of directories and files, each time from a full scan.
Fix: The joined sensors, few of all, are written to the scratch folder once and the lookups read them there. They are stored uncompressed: compressed, Spark took them for small and broadcast 7 MB instead of 2.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 360 -> 306 s, shuffle 1.13 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 247 -> 247 MB; at 6 GB of input CPU 1075 -> 718 s, shuffle 6.92 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.84 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 491 -> 428 MB; with hot keys, at 1 GB of input CPU 417 -> 319 s, shuffle 1.11 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.26 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 246 -> 246 MB.

@@ -26,7 +26,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return write_table(df, path, partition_by, mode="append")
 
 
-def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0, compression: str = "zstd") -> DataFrame:
     """Write a step to the shared scratch folder and read it back.
 
     This cuts the lineage: a lost executor repeats only what follows, from files that every
@@ -36,9 +36,12 @@ def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
 
     Spark's Parquet reader holds thousands of rows of a file at once, whatever their size. Steps with
     rows of megabytes say how many a file may have (0: any number).
+
+    Spark broadcasts what it takes for small by the size of its files. Steps full of similar paths are
+    many times larger in memory than compressed; if they are joined, store them with ``none``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
+    df.write.option("compression", compression).option("maxRecordsPerFile", rows_per_file).parquet(path)
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)

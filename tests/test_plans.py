@@ -60,3 +60,9 @@ def test_ship_plan_reads_the_catalogue_once(spark, base):
 def test_listing_is_cut_to_names_of_sensor_files_at_the_scan(spark, base):
     plan = JOBS["resolve_sensor_files"](spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "EndsWith(name" in plan
+
+
+def test_egest_plan_joins_sensors_and_segments_once(spark, base):
+    """The lookups of their files read the joined sensors instead of joining them again."""
+    files = JOBS["plan_egest"](spark, base).inputFiles()
+    assert not [f for f in files if "/sensors.parquet" in f or "/segments.parquet" in f]
